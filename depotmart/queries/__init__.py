@@ -2,4 +2,7 @@
 
 A query never changes the data folder. One that has to write tables does so in a new warehouse under
 ``spark.checkpoint.dir`` and returns what it reads back from there.
+
+Beside each module, ``<module>_sql`` states in plain DuckDB SQL what its queries return, wherever
+SQL can say it. The tests hold every query to that statement.
 """

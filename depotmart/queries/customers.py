@@ -15,7 +15,7 @@ def customer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different customers who get the same short key, with wider keys to use instead."""
-    return customers.key_collisions(ledger.readable_rows(Dataset(spark, data_dir).ledger))
+    return customers.key_collisions(ledger.clean(Dataset(spark, data_dir).ledger))
 
 
 def customer_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
