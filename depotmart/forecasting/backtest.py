@@ -37,7 +37,7 @@ def holdout_scores(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.count_if(~tested).alias("n_train"),
         F.count_if(tested).alias("n_test"),
         test_weeks["y"].alias("test_y"),
-        test_weeks["yhat"].alias("test_yhat"),
+        F.when(F.col("status").isin("ok", "constant"), test_weeks["yhat"]).alias("test_yhat"),
         round_measure(metrics.mae(y, yhat, tested)).alias("mae"),
         round_measure(metrics.mape_plus_one(y, yhat, tested)).alias("mape"),
         metrics.log_rmse(y, F.log1p(yhat), ~tested).alias("train_rmse"),
@@ -96,6 +96,28 @@ def rolling_origin(
     )
 
 
+def accuracy_by_horizon(
+    replayed: DataFrame, weeks: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Errors of a ``rolling_origin`` per number of weeks ahead, beside repeating the last week.
+
+    ``bias`` is positive where the model forecasts too much. Cutoffs without a model are left out.
+    """
+    at_cutoff = weeks.select(*keys, F.col("ds").alias("cutoff"), F.col("y").alias("last_week"))
+    actual, predicted = F.col("actual"), F.col("forecast")
+    return (
+        replayed.where(F.col("status").isin("ok", "constant"))
+        .join(at_cutoff, [*keys, "cutoff"])
+        .groupBy(*keys, "horizon")
+        .agg(
+            F.count("*").alias("cutoffs"),
+            metrics.mae(actual, predicted).alias("mae"),
+            metrics.bias(actual, predicted).alias("bias"),
+            metrics.mae(actual, F.col("last_week")).alias("naive_mae"),
+        )
+    )
+
+
 def prior_scale_search(
     weeks: DataFrame,
     keys: Sequence[str] = (),

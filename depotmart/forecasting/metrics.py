@@ -15,6 +15,11 @@ def mae(actual: Column, predicted: Column, counted: Column | None = None) -> Col
     return _mean_of_all(F.abs(actual - predicted), counted)
 
 
+def bias(actual: Column, predicted: Column, counted: Column | None = None) -> Column:
+    """Mean of the predictions less the actual values."""
+    return _mean_of_all(predicted - actual, counted)
+
+
 def mape_plus_one(actual: Column, predicted: Column, counted: Column | None = None) -> Column:
     """Mean percentage error relative to ``actual + 1``, so that weeks without sales count."""
     return _mean_of_all(100 * F.abs(F.try_divide(actual - predicted, actual + 1)), counted)

@@ -1,6 +1,6 @@
-"""Forecasts shaped for planning: by service within a total, and in litres and money."""
+"""Forecasts shaped for planning: by service within a total, by day, and in litres and money."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotmart.forecasting.forecast import forecast, forecast_table
@@ -17,9 +17,8 @@ def reconciled_forecast(
     """Share the whole business's forecast among the series of ``key`` by their own forecasts.
 
     Every series is run on to the business's last day, so that all forecast the same weeks. The
-    total is fitted along with them, as the series whose key is null.
+    total is fitted along with them, as the series whose key is null. Reads ``daily`` several times.
     """
-    daily = cut_lineage(daily)
     last_day = daily.agg(F.max("ds")).scalar()
     run_on = (
         daily.groupBy(key)
@@ -53,6 +52,28 @@ def reconciled_forecast(
     )
 
 
+def daily_plan(weekly: DataFrame, daily: DataFrame, key: str) -> DataFrame:
+    """Spread each weekly ``forecast`` over its seven days, as the series' past sales were spread.
+
+    Days of net returns are ignored, and a series that never sold anything is spread evenly. The
+    days of a week add up to its forecast.
+    """
+    by_weekday = daily.groupBy(key, F.weekday("ds").alias("weekday"))
+    weights = by_weekday.agg(F.sum(F.greatest("y", F.lit(0.0))).alias("weight"))
+    weight = F.coalesce("weight", F.lit(0.0))
+    share = F.try_divide(weight, F.sum(weight).over(Window.partitionBy(key, "minggu")))
+    return (
+        weekly.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
+        .join(weights, [key, "weekday"], "left")
+        .select(
+            key,
+            "minggu",
+            F.date_add("minggu", F.col("weekday") - 6).alias("ds"),
+            (F.col("forecast") * F.coalesce(share, F.lit(1 / 7))).alias("gallons"),
+        )
+    )
+
+
 def stock_and_revenue_forecast(
     dated: DataFrame, settings: ForecastSettings = DEFAULTS
 ) -> DataFrame:

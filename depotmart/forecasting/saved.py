@@ -10,16 +10,15 @@ from depotmart.forecasting.settings import DEFAULTS, REGRESSORS, YEARLY_TERMS, F
 from depotmart.forecasting.timeline import future_frame
 from depotmart.functions.numeric import finite_or_null, inverse_log_clip, is_finite, round_measure
 from depotmart.operators.series import by_series
+from depotmart.tables import BY_CUSTOMER as KEYS
 
-KEYS = ["id_pelanggan"]
 _LAG = REGRESSORS.index("lag_1")
 
 
 def is_usable() -> Column:
     """Whether a stored model is complete and finite. Null, for a failed model, counts as false."""
-    numbers = F.concat(
-        F.array("y_scale", "k", "m", "sigma"), "changepoints", "delta", "beta", "reg_mean", "reg_std"
-    )
+    scalars = F.array("y_scale", "k", "m", "sigma")
+    numbers = F.concat(scalars, "changepoints", "delta", "beta", "reg_mean", "reg_std")
     return (
         F.forall(numbers, is_finite)
         & (F.size("beta") == YEARLY_TERMS + len(REGRESSORS))
@@ -74,8 +73,8 @@ def accuracy(models: DataFrame, weeks: DataFrame) -> DataFrame:
 
 def anomalies(models: DataFrame, weeks: DataFrame) -> DataFrame:
     """The weeks after the newest model's range in which demand left its prediction band."""
-    judged = _after_range(score_newest(models, weeks)).where("direction IS NOT NULL")
-    return judged.select(*KEYS, "ds", "y", "forecast_lower", "forecast_upper", "direction")
+    outside = _after_range(score_newest(models, weeks)).where("direction IS NOT NULL")
+    return outside.select(*KEYS, "ds", "y", "forecast_lower", "forecast_upper", "direction")
 
 
 def closure_scenarios(

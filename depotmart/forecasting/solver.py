@@ -55,7 +55,12 @@ def fit_batch(problems: pa.Array) -> pa.Array:
 
 
 def posterior_mode(t, z, x, changepoints, changepoint_scale, beta_scales) -> dict:
-    """Minimise the negative log posterior. A search that does not settle keeps its best point."""
+    """Minimise the negative log posterior. A search that does not settle keeps its best point.
+
+    A feature that never varies keeps a weight of zero. It could only rescale the trend, and the
+    search would use that to shrink the trend out of reach of its prior, leaving it meaningless.
+    """
+    x = x * (np.ptp(x, axis=0) > 0)
     basis = np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - changepoints, 0.0)])
     ridge = np.r_[np.full(2, TREND_SCALE**-2), np.zeros(len(changepoints))]
     lasso = np.r_[np.zeros(2), np.full(len(changepoints), 1 / changepoint_scale)]

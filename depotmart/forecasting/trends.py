@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotmart.forecasting.fitting import fit_models
 from depotmart.forecasting.settings import REGRESSORS, YEAR_DAYS, ForecastSettings
+from depotmart.functions.dates import add_weeks
 
 # Looser than a forecast's prior, which is set to ignore all but enormous turns.
 TREND_SETTINGS = ForecastSettings(changepoint_scale=0.25)
@@ -35,42 +36,50 @@ def trend_breaks(
 ) -> DataFrame:
     """One row per turn of a fitted trend that stands out from the noise.
 
-    A fit spreads one turn over neighbouring changepoints, so bends in the same direction with no
-    other between them count as one, dated at their centre of weight. Slopes are in log demand per
-    year, about the relative growth. ``strength`` is the change in standard errors of a single bend.
+    Slopes are in log demand per year, about the relative growth. ``strength`` is the change of
+    slope in standard errors, as estimated from the weeks between the neighbouring turns.
     """
-    order = Window.partitionBy(*keys).orderBy("changepoints")
-    delta, at = F.col("delta"), F.col("at")
-    reverses = F.coalesce(F.signum(delta) != F.signum(F.lag(delta).over(order)), F.lit(False))
-    model = [*keys, "first_week", "span_days", "n_weeks", "y_scale", "sigma"]
-    turns = (
-        models.select(*model, "k", F.inline(F.arrays_zip("changepoints", "delta")))
-        .where(delta != 0)
-        .withColumns({"reverses": reverses, "slope": F.col("k") + F.sum(delta).over(order)})
-        .withColumn("turn", F.count_if("reverses").over(order))
-        .groupBy(*model, "turn")
-        .agg(
-            F.sum(delta).alias("change"),
-            (F.sum(delta * F.col("changepoints")) / F.sum(delta)).alias("at"),
-            F.max_by("slope", "changepoints").alias("after"),
-        )
-    )
-    change, after = F.col("change"), F.col("after")
+    change, after, at = F.col("change"), F.col("after"), F.col("at")
     before, per_year = after - change, F.col("y_scale") * YEAR_DAYS / F.col("span_days")
-    standard_error = F.col("sigma") * F.sqrt(3 / (F.col("n_weeks") * F.pow(at * (1 - at), 3)))
     kind = (
         F.when((before > 0) & (after < 0), "peak")
         .when((before < 0) & (after > 0), "trough")
         .when(change > 0, "upturn")
         .otherwise("downturn")
     )
-    days = F.rint(at * F.col("span_days") / 7).cast("int") * 7
-    return turns.select(
+    order = Window.partitionBy(*keys).orderBy(at)
+    left, right = at - F.lag(at, 1, 0.0).over(order), F.lead(at, 1, 1.0).over(order) - at
+    standard_error = F.col("sigma") * F.sqrt(3 * F.pow(1 / left + 1 / right, 3) / F.col("n_weeks"))
+    breaks = _turns(models, keys).select(
         *keys,
-        F.date_add("first_week", days).alias("break_week"),
+        add_weeks(F.col("first_week"), F.rint(at * F.col("span_days") / 7)).alias("break_week"),
         kind.alias("kind"),
         (before * per_year).alias("slope_before"),
         (after * per_year).alias("slope_after"),
         (change * per_year).alias("slope_change"),
         (F.abs(change) / standard_error).alias("strength"),
-    ).where(F.col("strength") >= min_strength)
+    )
+    return breaks.where(F.col("strength") >= min_strength)
+
+
+def _turns(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each turn's time ``at``, its ``change`` of slope and the slope ``after`` it.
+
+    A fit spreads one turn over neighbouring changepoints, so bends in the same direction with no
+    other between them count as one, dated at their centre of weight.
+    """
+    order, delta = Window.partitionBy(*keys).orderBy("changepoints"), F.col("delta")
+    reverses = F.signum(delta) != F.signum(F.lag(delta).over(order))
+    model = [*keys, "first_week", "span_days", "n_weeks", "y_scale", "sigma"]
+    return (
+        models.select(*model, "k", F.inline(F.arrays_zip("changepoints", "delta")))
+        .where(delta != 0)
+        .withColumns({"reverses": reverses, "slope": F.col("k") + F.sum(delta).over(order)})
+        .withColumn("turn", F.count_if("reverses").over(order))
+        .groupBy(*model, "turn")
+        .agg(
+            F.sum(delta).alias("change"),
+            (F.sum(delta * F.col("changepoints")) / F.sum(delta)).alias("at"),
+            F.max_by("slope", "changepoints").alias("after"),
+        )
+    )

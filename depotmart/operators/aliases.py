@@ -5,7 +5,7 @@ characters. A folded name is then a typo of another if one slip of the finger se
 other is much more common. Two regulars with similar names therefore stay apart.
 
 No two names are ever compared. Each name lists the patterns that its slips would give, and takes
-the commonest name that shares one, so the work is linear in the length of all names.
+the commonest name that shares one, so the shuffle grows only with the length of all names.
 """
 
 import unicodedata
@@ -70,11 +70,7 @@ def fold_name(name: Column) -> Column:
 
 
 def slip_patterns(name: Column) -> Column:
-    """Hashes that two names share if one character is changed, added or dropped, or two swapped.
-
-    Words with a digit are part of every hash, because ``blok a12`` and ``blok a13`` are two homes.
-    """
-    addresses = F.xxhash64(F.filter(F.split(name, " "), lambda word: word.rlike("[0-9]")))
+    """Hashes that two names share if one character is added, dropped or changed, or two swapped."""
 
     def at(position: Column) -> Column:
         before = F.left(name, position)
@@ -86,15 +82,20 @@ def slip_patterns(name: Column) -> Column:
             F.xxhash64(before, F.least(first, second), F.greatest(first, second), after[2]),
         )
 
-    slips = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), at)))
-    return F.struct(addresses.alias("addresses"), slips.alias("slips"))
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), at)))
 
 
 def _typo_links(forms: DataFrame) -> DataFrame:
-    """Each mistyped ``form`` with its ``parent``: the commonest form one slip away."""
-    patterns = forms.select("form", "uses", F.length("folded").alias("size"), "folded")
-    patterns = patterns.withColumn("patterns", slip_patterns(F.col("folded"))).select(
-        "form", "uses", "size", "patterns.addresses", F.explode("patterns.slips").alias("slip")
+    """Each mistyped ``form`` with its ``parent``: the commonest form one slip away.
+
+    Words with a digit must agree exactly, because ``blok a12`` and ``blok a13`` are two homes.
+    """
+    name = F.col("folded")
+    addresses = F.filter(F.split(name, " "), lambda word: word.rlike("[0-9]"))
+    patterns = (
+        forms.where(name != "")
+        .withColumns({"size": F.length(name), "addresses": F.xxhash64(addresses)})
+        .select("form", "uses", "size", "addresses", F.explode(slip_patterns(name)).alias("slip"))
     )
     leaders = (
         patterns.groupBy("addresses", "slip")

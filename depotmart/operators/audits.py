@@ -10,6 +10,7 @@ from depotmart.functions.parsing import parse_currency, parse_day_first_date
 from depotmart.functions.text import null_to_blank, strip
 from depotmart.operators import ledger
 from depotmart.operators.frames import named
+from depotmart.operators.skew import lookup
 from depotmart.tables import MONEY, REQUIRED
 
 
@@ -75,16 +76,48 @@ def amount_mismatches(sales: DataFrame) -> DataFrame:
     return gaps.where("NOT (revenue_gap <=> 0 AND profit_gap <=> 0)")
 
 
+def price_outliers(sales: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Sales priced over ``factor`` times above or below their service's usual price that month.
+
+    The usual price is the commonest positive one, the lowest on a tie. This finds blank prices, a
+    slipped zero, and decimals that were read as thousands. Reads ``sales`` twice.
+    """
+    group, price = ["jenis_layanan", "month"], F.col("harga_satuan")
+    sales = sales.withColumn("month", F.trunc("tanggal", "month"))
+    usual = (
+        sales.where(price > 0)
+        .groupBy(*group, price)
+        .count()
+        .groupBy(group)
+        .agg(F.min_by(price, F.struct(-F.col("count"), price)).alias("usual_price"))
+    )
+    return (
+        lookup(sales, usual, group, spread_by=["row_id"], how="inner")
+        .where(~(price / F.col("usual_price")).between(1 / factor, factor))
+        .select("row_id", "tanggal", "jenis_layanan", price, "usual_price")
+    )
+
+
+def suspect_dates(raw: DataFrame, max_delay_days: int = 365) -> DataFrame:
+    """Sales dated after the day they were typed, or more than ``max_delay_days`` before it.
+
+    Such a date loads like any other, and one mistyped year pads a demand series with decades of
+    empty weeks. ``likely_date`` is the same day and month in the year up to the day of entry.
+    """
+    years_off = F.year("entry_date") - F.year("tanggal")
+    this_year, last_year = (F.add_months("tanggal", (years_off - back) * 12) for back in (0, 1))
+    likely = F.when(this_year <= F.col("entry_date"), this_year).otherwise(last_year)
+    return (
+        _sales_with_entry_date(raw)
+        .where(~F.datediff("entry_date", "tanggal").between(0, max_delay_days))
+        .select("row_id", "tanggal", "entry_date", likely.alias("likely_date"), "jumlah_galon")
+    )
+
+
 def late_entries(raw: DataFrame) -> DataFrame:
     """Per week of sale, the rows and gallons that were typed in after the week had ended."""
-    firsts = (
-        ledger.drop_null_keys(raw)
-        .groupBy(ledger.cell_columns(raw))
-        .agg(F.min_by(F.col("entered_at").cast("date"), "row_id").alias("entered"))
-    )
-    sales = ledger.read_cells(firsts).where(ledger.is_readable())
-    sales = sales.withColumn("ds", week_end(F.col("tanggal")))
-    delay = F.greatest(F.datediff("entered", "ds"), F.lit(0))
+    sales = _sales_with_entry_date(raw).withColumn("ds", week_end(F.col("tanggal")))
+    delay = F.greatest(F.datediff("entry_date", "ds"), F.lit(0))
     return sales.groupBy("ds").agg(
         total("jumlah_galon").alias("gallons"),
         F.count_if(delay > 0).alias("late_rows"),
@@ -104,3 +137,14 @@ def entry_quality(raw: DataFrame) -> DataFrame:
         "readable": F.count_if(keyed & ledger.is_readable()),
     }
     return typed.groupBy(F.col("entered_at").cast("date").alias("entry_date")).agg(*named(counts))
+
+
+def _sales_with_entry_date(raw: DataFrame) -> DataFrame:
+    """The clean sales, each with the day on which its first copy was typed."""
+    entered = F.min_by(F.col("entered_at").cast("date"), "row_id")
+    firsts = (
+        ledger.drop_null_keys(raw)
+        .groupBy(ledger.cell_columns(raw))
+        .agg(F.min("row_id").alias("row_id"), entered.alias("entry_date"))
+    )
+    return ledger.read_cells(firsts).where(ledger.is_readable())

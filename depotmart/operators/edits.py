@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depotmart.functions.parsing import parse_day_first_date
 from depotmart.functions.text import normalize_text
+from depotmart.operators.skew import lookup
 from depotmart.tables import CELLS, FACTS
 
 
@@ -20,9 +21,14 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     return winners.select("row_id", "winner.*")
 
 
+def edited_ids(edits: DataFrame) -> DataFrame:
+    """Each edited ``row_id`` once, so that a row with very many edits cannot skew a join."""
+    return edits.select("row_id").distinct()
+
+
 def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """The raw ledger after its edits: rows replaced, inserted or removed by their winning edit."""
-    untouched = ledger.join(edits, "row_id", "left_anti")
+    untouched = ledger.join(edited_ids(edits), "row_id", "left_anti")
     written = latest_edits(edits).where("NOT is_deleted")
     return untouched.select("row_id", *CELLS).union(written.select("row_id", *CELLS))
 
@@ -38,7 +44,7 @@ def newer_versions(stored: DataFrame, edits: DataFrame) -> DataFrame:
 
     A deletion is stored as a version too, so that an older edit arriving later revives nothing.
     """
-    known = stored.join(edits, "row_id", "left_semi").select(
+    known = stored.join(edited_ids(edits), "row_id", "left_semi").select(
         "row_id",
         F.when(F.col("origin") != "inserted", F.col("entered_at")).alias("typed_at"),
         F.when(F.col("edit_id").isNotNull(), version()).alias("stored_version"),
@@ -63,12 +69,22 @@ def id_scope(day: Column, name: Column) -> Column:
     return F.xxhash64(day, F.substring_index(name, "_", 1))
 
 
-def rows_near_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
-    """The raw rows whose facts the edits can change, through renumbering or a revived repeat."""
-    day, name = parse_day_first_date(F.col("tanggal")), normalize_text(F.col("nama_pelanggan"))
-    scope = id_scope(day, name).alias("scope")
-    touched = ledger.join(edits, "row_id", "left_semi").select(scope).union(edits.select(scope))
-    return ledger.select("*", scope).join(touched.distinct(), "scope", "left_semi").drop("scope")
+def raw_id_scope() -> Column:
+    """The ``id_scope`` of a row that has not been cleaned."""
+    return id_scope(parse_day_first_date(F.col("tanggal")), normalize_text(F.col("nama_pelanggan")))
+
+
+def edited_scopes(ledger: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each ``scope`` that an edit takes a row out of or puts one into."""
+    scope = raw_id_scope().alias("scope")
+    replaced = ledger.join(edited_ids(edits), "row_id", "left_semi")
+    return replaced.select(scope).union(edits.select(scope)).distinct()
+
+
+def within_scopes(rows: DataFrame, scope: Column, scopes: DataFrame) -> DataFrame:
+    """The rows whose ``scope`` is among ``scopes``."""
+    scoped = rows.withColumn("scope", scope)
+    return lookup(scoped, scopes, ["scope"], spread_by=["row_id"], how="left_semi").drop("scope")
 
 
 def fact_changes(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:

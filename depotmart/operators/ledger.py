@@ -4,6 +4,10 @@ A ledger has a unique ``row_id`` giving sheet order, the ten required cells as t
 ``entered_at``, and any number of extra cells.
 """
 
+from collections.abc import Iterable
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +52,7 @@ def dedup_rows(rows: DataFrame, order: str = "row_id") -> DataFrame:
 def validate(ledger: DataFrame) -> DataFrame:
     """Raw rows that have their keys, without exact repeats.
 
-    Repeats are judged before any cleaning, so ``Budi`` and ``budi`` are two sales.
+    Repeats are found before any cleaning, so ``Budi`` and ``budi`` are two sales.
     """
     return dedup_rows(drop_null_keys(ledger).drop("entered_at"))
 
@@ -58,16 +62,8 @@ def read_cells(rows: DataFrame) -> DataFrame:
 
     The text of a row with such a cell is kept in the struct ``raw``, which is otherwise null.
     """
-    values = {
-        "tanggal": parse_day_first_date(F.col("tanggal")),
-        "nama_pelanggan": normalize_text(F.col("nama_pelanggan")),
-        "jenis_pelanggan": blank_to_default(normalize_text(F.col("jenis_pelanggan"))),
-        "jenis_layanan": normalize_text(F.col("jenis_layanan")),
-        "jumlah_galon": parse_integer(F.col("jumlah_galon")),
-        "liter_terpakai": parse_decimal(F.col("liter_terpakai")),
-        **{name: parse_currency(F.col(name)) for name in MONEY},
-    }
-    typed = computed_once(rows.withColumn("raw", F.struct(*REQUIRED)), values)
+    readers = _cell_readers(rows.sparkSession.sparkContext)
+    typed = computed_once(rows.withColumn("raw", F.struct(*REQUIRED)), readers)
     return typed.withColumn("raw", F.when(~is_readable(), F.col("raw")))
 
 
@@ -133,9 +129,23 @@ def rejects(ledger: DataFrame) -> DataFrame:
     return union_all(part.select(columns) for part in (keyless, repeats, unreadable))
 
 
-def _any_null(columns) -> Column:
+@lru_cache(maxsize=1)
+def _cell_readers(context: SparkContext) -> dict[str, Column]:
+    """Built once per context, since that takes several hundred calls to its JVM."""
+    return {
+        "tanggal": parse_day_first_date(F.col("tanggal")),
+        "nama_pelanggan": normalize_text(F.col("nama_pelanggan")),
+        "jenis_pelanggan": blank_to_default(normalize_text(F.col("jenis_pelanggan"))),
+        "jenis_layanan": normalize_text(F.col("jenis_layanan")),
+        "jumlah_galon": parse_integer(F.col("jumlah_galon")),
+        "liter_terpakai": parse_decimal(F.col("liter_terpakai")),
+        **{name: parse_currency(F.col(name)) for name in MONEY},
+    }
+
+
+def _any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
-def _null_names(columns) -> Column:
+def _null_names(columns: Iterable[str]) -> Column:
     return F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in columns)))

@@ -82,12 +82,16 @@ def key_checks(star: Star) -> list[DataFrame]:
     ]
 
 
-def enforce(checks: Iterable[DataFrame]) -> dict[str, int]:
-    """Finish every check, then fail if any has a violation. Returns the violations by check."""
-    report = dict(union_all(checks).collect())
+def violations(checks: Iterable[DataFrame]) -> dict[str, int]:
+    """Run the checks as one action, and return the violations of each."""
+    return dict(union_all(checks).collect())
+
+
+def enforce(checks: Iterable[DataFrame]) -> None:
+    """Finish every check, then fail if any has a violation."""
+    report = violations(checks)
     if any(report.values()):
         raise ChecksFailedError(report)
-    return report
 
 
 def require_non_empty(rows: DataFrame, what: str) -> None:

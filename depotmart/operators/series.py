@@ -46,7 +46,7 @@ def daily_demand(
     """Gallons ``y`` per day that has a fact, null if all its gallons are; and any ``measures``."""
     summed = {"y": F.col("jumlah_galon"), **(measures or {})}
     return dated.groupBy(*keys, "ds").agg(
-        *(F.sum(value).cast("double").alias(name) for name, value in summed.items())
+        *(F.sum(value.cast("double")).alias(name) for name, value in summed.items())
     )
 
 

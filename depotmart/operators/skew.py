@@ -2,6 +2,9 @@
 
 The walk-in customer alone holds a large share of a ledger, so no step may give a customer, or a
 customer's day, to a single task.
+
+Numbering and lagging first run one light count to find the hot groups, and so should be given
+staged rows. Where there are none, what remains is a plain window.
 """
 
 from collections.abc import Sequence
@@ -9,38 +12,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROW_BLOCK_BITS = 22
+ROW_BLOCK_BITS = 20
 SALTS = 16
 
+# A group is split if it has more than this many rows and more than this share of all rows.
+HOT_ROWS = 20_000
+HOT_SHARE = 1 / 8192
+_BUCKETS = 65_536
+
 
 def row_block() -> Column:
-    """A run of consecutive ``row_id`` values. Ids are unique, so it holds at most 4.2M rows."""
+    """A run of consecutive ``row_id`` values. Ids are unique, so it holds about 1M rows at most."""
     return F.shiftright("row_id", ROW_BLOCK_BITS)
 
 
+def in_hot_group(rows: DataFrame, by: Sequence[str]) -> Column:
+    """A condition that holds in every hot group, and in the few that share a bucket with one.
+
+    Groups are counted by hash bucket, which shuffles and collects a fixed number of counters.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > HOT_ROWS).collect())
+    fair_size = HOT_SHARE * sum(sizes.values())
+    hot = [number for number, size in sizes.items() if size > fair_size]
+    return bucket.isin(hot) if hot else F.lit(False)
+
+
 def occurrence_number(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], block: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the zero-based position of each row in its group, by ``block`` then ``order``.
 
-    Each block of a group is numbered on its own and shifted by the sizes of the blocks before it,
-    so only one count per block meets in a task. Neither ``by`` nor ``block`` may be null.
+    Each block of a hot group is numbered on its own and shifted by the sizes of the blocks before
+    it, so only one count per block meets in a task. Neither ``by`` nor ``block`` may be null.
     """
-    rows = rows.withColumn("_block", block)
-    part = [*by, "_block"]
+    hot, part = in_hot_group(rows, by), [*by, "_block"]
+    split = rows.withColumn("_block", F.when(hot, block))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*part)
-        .count()
-        .select(*part, F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    position = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
+    offsets = split.where(hot).groupBy(*part).count()
+    offsets = offsets.select(*part, F.sum("count").over(earlier).alias("_offset"))
+    within = Window.partitionBy(*part).orderBy(block, *order)
     return (
-        rows.withColumn(name, position)
+        split.withColumn(name, F.row_number().over(within) - 1)
         .join(offsets, part, "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_block", "_offset")
+        .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
     )
 
 
@@ -49,23 +64,19 @@ def previous_value(
 ) -> DataFrame:
     """Add ``name``: ``column`` of the group's previous row, by ``block`` then ``order``.
 
-    Each block is lagged on its own, and its first row takes the last value of the block before.
-    None of ``by``, ``block`` and ``column`` may be null.
+    Each block of a hot group is lagged on its own, and its first row takes the last value of the
+    block before. None of ``by``, ``block`` and ``column`` may be null.
     """
-    rows = rows.withColumn("_block", block)
-    part = [*by, "_block"]
-    across_blocks = Window.partitionBy(*by).orderBy("_block")
-    carried = (
-        rows.groupBy(*part)
-        .agg(F.max_by(column, F.struct(*order)).alias("_last"))
-        .select(*part, F.lag("_last").over(across_blocks).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
+    hot, part = in_hot_group(rows, by), [*by, "_block"]
+    split = rows.withColumn("_block", F.when(hot, block))
+    across = Window.partitionBy(*by).orderBy("_block")
+    carried = split.where(hot).groupBy(*part).agg(F.max_by(column, F.struct(*order)).alias("_last"))
+    carried = carried.select(*part, F.lag("_last").over(across).alias("_carried"))
+    within = Window.partitionBy(*part).orderBy(block, *order)
     return (
-        rows.withColumn(name, F.lag(column).over(Window.partitionBy(*part).orderBy(*order)))
+        split.withColumn(name, F.lag(column).over(within))
         .join(carried, part, "left")
-        .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_block", "_carried")
+        .select(*rows.columns, F.coalesce(name, "_carried").alias(name))
     )
 
 
@@ -76,7 +87,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Attach the other columns of ``members`` to ``rows``; null keys match each other.
+    """Join ``rows`` to ``members``, which has each key once; null keys match each other.
 
     Spark broadcasts ``members`` when it finds them small enough. Otherwise a hash of ``spread_by``
     salts the rows of a hot key over several tasks, and adaptive execution splits those further.
@@ -85,6 +96,6 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     theirs = {key: f"_member_{key}" for key in [*on, "_salt"]}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     joined = salted.join(copies.withColumnsRenamed(theirs), matches, how)
     return joined.drop("_salt", *theirs.values())

@@ -1,13 +1,17 @@
 """Jobs that carry sheet corrections into stored tables without a full reload."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS
 from depotmart.operators import edits as edit_ops
 from depotmart.operators import ledger, star
+from depotmart.session import run_together
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import Warehouse
-from depotmart.tables import CELLS, DIMENSIONS, EDITED_LEDGER, FACT_CHANGES, FACTS, LABELS
+from depotmart.tables import CELLS, DIMENSIONS, EDITED_LEDGER, FACT_CHANGES, FACTS, LABELS, Table
 
 
 def store_ledger(raw: DataFrame, target: Warehouse) -> None:
@@ -37,23 +41,36 @@ def correct_star(
     difference is written to ``fact_changes`` for consumers downstream, then merged into the facts.
     """
     with Scratch(target.spark) as scratch:
+        scopes = scratch.stage(edit_ops.edited_scopes(raw, edits))
+        before = scratch.stage(edit_ops.within_scopes(raw, edit_ops.raw_id_scope(), scopes))
+        # Whether a member lost its last sale shows only in the whole ledger, but needs no dedup.
+        remaining = ledger.readable_rows(edit_ops.apply_edits(raw, edits))
 
         def facts_of(rows: DataFrame) -> DataFrame:
             return star.fact_sales(star.number_sales(scratch.stage(ledger.clean(rows))), key_digits)
 
-        before = scratch.stage(edit_ops.rows_near_edits(raw, edits))
-        after = edit_ops.apply_edits(before, edits)
-        target.overwrite(FACT_CHANGES, edit_ops.fact_changes(facts_of(before), facts_of(after)))
+        old_facts, new_facts, members = run_together(
+            target.spark,
+            lambda: facts_of(before),
+            lambda: facts_of(edit_ops.apply_edits(before, edits)),
+            lambda: scratch.stage(remaining.select("tanggal", *LABELS)),
+        )
+        changes = scratch.stage(edit_ops.fact_changes(old_facts, new_facts))
+        target.overwrite(FACT_CHANGES, changes)
+        write_dimensions(members, target.overwrite, key_digits)
+        merge_fact_changes(changes, target)
 
-        # Whether a member lost its last sale shows only in the whole ledger, but needs no shuffle.
-        remaining = ledger.readable_rows(edit_ops.apply_edits(raw, edits))
-        members = scratch.stage(remaining.select("tanggal", *LABELS))
-        for table, rows in zip(DIMENSIONS, star.dimensions(members, key_digits), strict=True):
-            target.overwrite(table, rows)
-        merge_fact_changes(target.read(FACT_CHANGES), target)
+
+def write_dimensions(
+    sales: DataFrame, write: Callable[[Table, DataFrame], None], key_digits: int
+) -> None:
+    """Hand the three dimensions of ``sales`` to a warehouse's ``write`` method, all at once."""
+    members = zip(DIMENSIONS, star.dimensions(sales, key_digits), strict=True)
+    run_together(sales.sparkSession, *(partial(write, table, rows) for table, rows in members))
 
 
 def merge_fact_changes(changes: DataFrame, target: Warehouse) -> None:
     """Apply inserts, updates and deletes to the stored facts; applying them twice is harmless."""
     written = changes.where("change_kind != 'delete'").select("new.*")
-    target.merge(FACTS, written, removed=changes.where("change_kind = 'delete'"))
+    removed = changes.where("change_kind = 'delete'").select("old.*")
+    target.merge(FACTS, written, removed, key_fixes_period=True)

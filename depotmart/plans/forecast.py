@@ -16,6 +16,7 @@ from depotmart.operators import quality, series
 from depotmart.plans.load import load_star_from_sheets
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import Warehouse
+from depotmart.tables import BY_CUSTOMER
 
 Scores = dict[str, float | None]
 
@@ -77,13 +78,13 @@ def publish_customer_forecast(
     settings: ForecastSettings = CUSTOMER_DEFAULTS,
 ) -> None:
     """Fit every customer and replace their forecast table. A bad series only gets a status."""
-    scored = forecast(required_weeks(facts, dates, saved.KEYS), saved.KEYS, settings)
-    target.overwrite(tables.CUSTOMER_FORECAST, forecast_table(scored, saved.KEYS, ["status"]))
+    scored = forecast(required_weeks(facts, dates, BY_CUSTOMER), BY_CUSTOMER, settings)
+    target.overwrite(tables.CUSTOMER_FORECAST, forecast_table(scored, BY_CUSTOMER, ["status"]))
 
 
 def publish_saved_forecast(
     models: DataFrame, weeks: DataFrame, target: Warehouse, settings: ForecastSettings = DEFAULTS
 ) -> None:
     """Replace the forecast table that comes from each customer's newest model, with no refit."""
-    scored = saved.score_newest(models, future_frame(weeks, saved.KEYS, settings), settings)
-    target.overwrite(tables.SAVED_MODEL_FORECAST, forecast_table(scored, saved.KEYS))
+    scored = saved.score_newest(models, future_frame(weeks, BY_CUSTOMER, settings), settings)
+    target.overwrite(tables.SAVED_MODEL_FORECAST, forecast_table(scored, BY_CUSTOMER))

@@ -6,7 +6,8 @@ again.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from depotmart.errors import ChecksFailedError, PublishError
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS
 from depotmart.operators import ledger, quality, sheets, star
 from depotmart.operators.headers import require_columns
+from depotmart.session import run_together
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import REQUIRED, STAR_TABLES, Star
@@ -27,12 +29,13 @@ def load_star(
     raw: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KEY_DIGITS
 ) -> dict[str, int]:
     """Replace the star with that of a ledger, quarantining unreadable rows. Returns row counts."""
+    quality.require_non_empty(raw, "ledger rows")
     with Scratch(target.spark) as scratch:
         typed = stage_ledger(raw, target, scratch)
-        built = _build(ledger.sales_of(typed), scratch, key_digits)
-        quality.enforce(quality.star_checks(built))
+        built = _build(ledger.sales_of(typed), star.number_sales, scratch, key_digits)
+        counts = _audit(built, quality.star_checks(built), {"extracted": raw, "validated": typed})
         publish_star(built, target)
-        return _report_counts({"extracted": raw, "validated": typed}, built)
+    return counts
 
 
 def load_star_strictly(
@@ -42,19 +45,21 @@ def load_star_strictly(
 
     The table ``load_checks`` receives the outcome of every check, whether or not the load fails.
     """
-    require_columns(raw, ["row_id", *REQUIRED])
     with Scratch(target.spark) as scratch:
-        typed = scratch.stage(ledger.read_cells(ledger.validate(raw)))
-        built = _build(ledger.sales_of(typed), scratch, key_digits)
-        checks = [quality.check_non_empty("empty_input", raw), quality.check_readable(typed)]
-        try:
-            passed = quality.enforce([*checks, *quality.key_checks(built)])
-        except ChecksFailedError as failure:
-            _write_checks(failure.report, target, published=False)
-            raise
+        typed = stage_ledger(raw, target, scratch)
+        built = _build(ledger.sales_of(typed), star.number_sales, scratch, key_digits)
+        checks = [
+            quality.check_non_empty("empty_input", raw),
+            quality.check_readable(typed),
+            *quality.key_checks(built),
+        ]
+        report = quality.violations(checks)
+        if any(report.values()):
+            _write_checks(report, target, published=False)
+            raise ChecksFailedError(report)
         publish_star(built, target)
-        _write_checks(passed, target, published=True)
-        return _report_counts({"extracted": raw, "validated": typed}, built)
+        _write_checks(report, target, published=True)
+        return _report_counts(built, {"extracted": raw, "validated": typed})
 
 
 def load_star_from_sheets(
@@ -71,17 +76,17 @@ def load_star_from_sheets(
         accepted = verdicts.where("verdict = 'ok'")
         quality.require_non_empty(accepted, "sheet export that can be loaded")
 
-        sales = typed.join(accepted, "file_id", "left_semi")
-        built = _build(sales, scratch, key_digits, sheets.RECORD_ORDER, sheets.file_block())
-        quality.enforce(quality.star_checks(built))
+        number = partial(star.number_sales, order=sheets.RECORD_ORDER, block=sheets.file_block())
+        built = _build(typed.join(accepted, "file_id", "left_semi"), number, scratch, key_digits)
+        stages = {"files": verdicts, "accepted_files": accepted}
+        counts = _audit(built, quality.star_checks(built), stages)
         publish_star(built, target)
-        return _report_counts({"files": verdicts, "accepted_files": accepted}, built)
+    return counts
 
 
 def stage_ledger(raw: DataFrame, target: Warehouse, scratch: Scratch) -> DataFrame:
     """Validate and type a ledger into scratch space, and quarantine its unreadable rows."""
     require_columns(raw, ["row_id", *REQUIRED])
-    quality.require_non_empty(raw, "ledger rows")
     typed = scratch.stage(ledger.read_cells(ledger.validate(raw).select("row_id", *REQUIRED)))
     target.overwrite(tables.LEDGER_QUARANTINE, ledger.unreadable_of(typed))
     return typed
@@ -96,19 +101,29 @@ def publish_star(built: Star, target: Warehouse) -> None:
             raise PublishError([pending.name for pending in STAR_TABLES[position:]]) from error
 
 
-def _build(sales: DataFrame, scratch: Scratch, key_digits: int, *sheet_order) -> Star:
-    facts = scratch.stage(star.fact_sales(star.number_sales(sales, *sheet_order), key_digits))
-    return Star(*map(scratch.cache, star.dimensions(sales, key_digits)), facts)
+def _build(
+    sales: DataFrame, number: Callable[[DataFrame], DataFrame], scratch: Scratch, key_digits: int
+) -> Star:
+    def stage_facts() -> DataFrame:
+        return scratch.stage(star.fact_sales(number(sales), key_digits))
 
+    stage_members = (partial(scratch.stage, rows) for rows in star.dimensions(sales, key_digits))
+    return Star(*run_together(scratch.spark, *stage_members, stage_facts))
 
-def _write_checks(report: Mapping[str, int], target: Warehouse, *, published: bool) -> None:
-    checks = F.create_map(*(F.lit(part) for check in report.items() for part in check))
-    rows = target.spark.tvf.explode(checks).toDF("check_name", "violations")
-    target.overwrite(tables.LOAD_CHECKS, rows.withColumn("published", F.lit(published)))
+
+def _audit(built: Star, checks: list[DataFrame], stages: Mapping[str, DataFrame]) -> dict[str, int]:
+    steps = partial(_report_counts, built, stages), partial(quality.enforce, checks)
+    return run_together(built.facts.sparkSession, *steps)[0]
 
 
-def _report_counts(stages: Mapping[str, DataFrame], built: Star) -> dict[str, int]:
+def _report_counts(built: Star, stages: Mapping[str, DataFrame]) -> dict[str, int]:
     written = {table.name: rows for table, rows in zip(STAR_TABLES, built, strict=True)}
     counts = dict(quality.row_counts({**stages, **written}).collect())
     log.info("row counts: %s", counts)
     return counts
+
+
+def _write_checks(report: Mapping[str, int], target: Warehouse, *, published: bool) -> None:
+    checks = F.create_map(*(F.lit(part) for check in report.items() for part in check))
+    rows = target.spark.tvf.explode(checks).toDF("check_name", "violations")
+    target.overwrite(tables.LOAD_CHECKS, rows.withColumn("published", F.lit(published)))

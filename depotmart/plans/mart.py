@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS, date_key
 from depotmart.operators import ledger, mart, quality, star
+from depotmart.plans.corrections import write_dimensions
 from depotmart.plans.load import stage_ledger
 from depotmart.sources.scratch import Scratch, cut_lineage
 from depotmart.sources.warehouse import Warehouse
@@ -35,8 +36,7 @@ def merge_ledger(raw: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KE
     """
     with Scratch(target.spark) as scratch:
         sales = ledger.sales_of(stage_ledger(raw, target, scratch))
-        for table, members in zip(DIMENSIONS, star.dimensions(sales, key_digits), strict=True):
-            target.insert_missing(table, members)
+        write_dimensions(sales, target.insert_missing, key_digits)
 
         dates, customers, services = map(target.read, DIMENSIONS)
         date_keys = dates.groupBy("tanggal").agg(F.min("id_waktu").alias("id_waktu"))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from depotmart.forecasting import metrics, saved
 from depotmart.forecasting.fitting import fit_models
-from depotmart.forecasting.saved import KEYS
 from depotmart.forecasting.settings import DEFAULTS, ForecastSettings
 from depotmart.operators.skew import occurrence_number
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import Warehouse
-from depotmart.tables import FITTED_MODELS, MODEL_REFRESH, SAVED_MODELS
+from depotmart.tables import BY_CUSTOMER, FITTED_MODELS, MODEL_REFRESH, SAVED_MODELS
 
 _NUMBERING_BLOCKS = 4096
 
@@ -19,7 +18,7 @@ def fit_customer_models(
     weeks: DataFrame, target: Warehouse, settings: ForecastSettings = DEFAULTS
 ) -> None:
     """Replace ``customer_models`` with one row per customer: a status and, if ``ok``, a model."""
-    target.overwrite(FITTED_MODELS, fit_models(weeks, KEYS, settings))
+    target.overwrite(FITTED_MODELS, fit_models(weeks, BY_CUSTOMER, settings))
 
 
 def refresh_models(
@@ -36,16 +35,16 @@ def refresh_models(
     with Scratch(target.spark) as scratch:
         weeks = scratch.stage(weeks)
         plan = scratch.stage(saved.plan_refresh(models, weeks))
-        due = weeks.join(plan.where(saved.gets_new_model()), KEYS, "left_semi")
-        fitted = _with_ids(scratch.stage(fit_models(due, KEYS, settings)), highest_id + 1)
+        due = weeks.join(plan.where(saved.gets_new_model()), BY_CUSTOMER, "left_semi")
+        fitted = _with_ids(scratch.stage(fit_models(due, BY_CUSTOMER, settings)), highest_id + 1)
         target.append(SAVED_MODELS, fitted)
 
         error = metrics.log_rmse(F.col("y"), F.col("prediction")).alias("fit_rmse")
-        errors = saved.score_newest(fitted, weeks).groupBy(KEYS).agg(error)
-        target.overwrite(MODEL_REFRESH, plan.join(errors, KEYS, "left"))
+        errors = saved.score_newest(fitted, weeks).groupBy(BY_CUSTOMER).agg(error)
+        target.overwrite(MODEL_REFRESH, plan.join(errors, BY_CUSTOMER, "left"))
 
 
 def _with_ids(models: DataFrame, first_id: int) -> DataFrame:
-    block = F.pmod(F.hash(*KEYS), F.lit(_NUMBERING_BLOCKS))
-    numbered = occurrence_number(models, [], KEYS, block, "model_id")
+    block = F.pmod(F.hash(*BY_CUSTOMER), F.lit(_NUMBERING_BLOCKS))
+    numbered = occurrence_number(models, [], BY_CUSTOMER, block, "model_id")
     return numbered.withColumn("model_id", F.col("model_id") + first_id)

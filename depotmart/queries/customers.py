@@ -21,7 +21,8 @@ def customer_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that one name passes through as its customer type changes."""
     sales = ledger.clean(Dataset(spark, data_dir).ledger)
-    return customers.type_changes(cut_lineage(sales.select("row_id", *SALE_KEYS, "jenis_pelanggan")))
+    sales = cut_lineage(sales.select("row_id", *SALE_KEYS, "jenis_pelanggan"))
+    return customers.type_changes(sales)
 
 
 def customer_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

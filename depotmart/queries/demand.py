@@ -1,30 +1,11 @@
 """Demand series and sales reports from the stored mart."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from depotmart.operators import quality, reports, series, sketches
+from depotmart.queries.inputs import dated_facts, days_by, weeks_by
 from depotmart.sources.dataset import Dataset
-
-BY_CUSTOMER = ["id_pelanggan"]
-BY_SERVICE = ["id_layanan"]
-
-
-def dated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts that have a known date, with that date."""
-    data = Dataset(spark, data_dir)
-    return series.dated_facts(data.facts, data.dates)
-
-
-def days_by(keys: Sequence[str], spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gallons per series and day with a fact."""
-    return series.daily_demand(dated_facts(spark, data_dir), keys)
-
-
-def weeks_by(keys: Sequence[str], spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free weekly demand with regressors, per series."""
-    return series.weekly_features(days_by(keys, spark, data_dir), keys)
+from depotmart.tables import BY_CUSTOMER, BY_SERVICE
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:

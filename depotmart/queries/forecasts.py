@@ -6,11 +6,11 @@ from depotmart.forecasting import backtest, design, planning, pooled, timeline,
 from depotmart.forecasting.forecast import forecast, forecast_table
 from depotmart.forecasting.settings import REGRESSORS
 from depotmart.plans import forecast as jobs
-from depotmart.queries.demand import BY_CUSTOMER, BY_SERVICE, dated_facts, days_by, weeks_by
+from depotmart.queries.inputs import dated_facts, days_by, weeks_by
 from depotmart.sources.dataset import Dataset
 from depotmart.sources.scratch import cut_lineage
 from depotmart.sources.warehouse import Warehouse
-from depotmart.tables import CUSTOMER_FORECAST, FORECAST
+from depotmart.tables import BY_CUSTOMER, BY_SERVICE, CUSTOMER_FORECAST, FORECAST
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,14 @@ def forecast_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business's forecast shared among services, so that their plans add up to it."""
-    return planning.reconciled_forecast(days_by(BY_SERVICE, spark, data_dir), *BY_SERVICE)
+    daily = cut_lineage(days_by(BY_SERVICE, spark, data_dir))
+    return planning.reconciled_forecast(daily, *BY_SERVICE)
+
+
+def daily_delivery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next eight weeks as gallons per service and day, adding up to the published total."""
+    daily = cut_lineage(days_by(BY_SERVICE, spark, data_dir))
+    return planning.daily_plan(planning.reconciled_forecast(daily, *BY_SERVICE), daily, *BY_SERVICE)
 
 
 def backtest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +96,13 @@ def backtest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.rolling_origin(weeks_by(BY_SERVICE, spark, data_dir), BY_SERVICE)
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's true error and bias one to eight weeks ahead, beside a naive forecast's."""
+    weeks = cut_lineage(weeks_by(BY_SERVICE, spark, data_dir))
+    replayed = backtest.rolling_origin(weeks, BY_SERVICE)
+    return backtest.accuracy_by_horizon(replayed, weeks, BY_SERVICE)
+
+
 def prior_scale_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's holdout errors over a grid of prior scales, with the best one marked."""
     return backtest.prior_scale_search(weeks_by(BY_SERVICE, spark, data_dir), BY_SERVICE)

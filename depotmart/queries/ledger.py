@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotmart.operators import audits, ledger, sketches
 from depotmart.plans import corrections
 from depotmart.sources.dataset import Dataset
+from depotmart.sources.scratch import cut_lineage
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import LEDGER_REJECTS
 
@@ -46,6 +47,18 @@ def ledger_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.amount_mismatches(ledger_clean(spark, data_dir))
 
 
+def ledger_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose unit price is far from their service's usual price in that month."""
+    sales = ledger_clean(spark, data_dir)
+    priced = sales.select("row_id", "tanggal", "jenis_layanan", "harga_satuan")
+    return audits.price_outliers(cut_lineage(priced))
+
+
+def ledger_suspect_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose date reads but cannot be right, with the date that was probably meant."""
+    return audits.suspect_dates(Dataset(spark, data_dir).ledger)
+
+
 def late_entry_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each week's demand was restated by rows typed after it had ended."""
     return audits.late_entries(Dataset(spark, data_dir).ledger)

@@ -130,6 +130,25 @@ SELECT row_id, tanggal,
 FROM ({LEDGER_CLEAN})
 WHERE revenue_gap IS DISTINCT FROM 0 OR profit_gap IS DISTINCT FROM 0"""
 
+LEDGER_PRICE_OUTLIERS = f"""
+WITH sales AS (SELECT *, strftime(tanggal, '%Y-%m') AS month FROM ({LEDGER_CLEAN})), usual AS (
+    SELECT DISTINCT ON (jenis_layanan, month) jenis_layanan, month, harga_satuan AS usual_price
+    FROM sales WHERE harga_satuan > 0
+    GROUP BY jenis_layanan, month, harga_satuan ORDER BY count(*) DESC, harga_satuan
+)
+SELECT row_id, tanggal, jenis_layanan, harga_satuan, usual_price
+FROM sales JOIN usual USING (jenis_layanan, month)
+WHERE harga_satuan / usual_price NOT BETWEEN 0.5 AND 2"""
+
+LEDGER_SUSPECT_DATES = f"""
+SELECT row_id, clean.tanggal, entered_at::DATE AS entry_date,
+    list_max(list_filter(
+        list_transform(range(-200, 200), lambda n: (clean.tanggal + to_years(n::INT))::DATE),
+        lambda day: day <= entered_at::DATE)) AS likely_date,
+    clean.jumlah_galon
+FROM ({LEDGER_CLEAN}) clean JOIN ledger_rows USING (row_id)
+WHERE entered_at::DATE - clean.tanggal NOT BETWEEN 0 AND 365"""
+
 LATE_ENTRY_RESTATEMENT = f"""
 WITH sales AS (
     SELECT {sunday_of("clean.tanggal")} AS ds, clean.jumlah_galon, entered_at::DATE - ds AS delay

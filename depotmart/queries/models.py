@@ -6,10 +6,16 @@ from depotmart.forecasting import saved
 from depotmart.forecasting.timeline import future_frame
 from depotmart.plans.forecast import publish_saved_forecast
 from depotmart.plans.models import fit_customer_models, refresh_models
-from depotmart.queries.demand import BY_CUSTOMER, weeks_by
+from depotmart.queries.inputs import weeks_by
 from depotmart.sources.dataset import Dataset
 from depotmart.sources.warehouse import Warehouse
-from depotmart.tables import FITTED_MODELS, MODEL_REFRESH, SAVED_MODEL_FORECAST, SAVED_MODELS
+from depotmart.tables import (
+    BY_CUSTOMER,
+    FITTED_MODELS,
+    MODEL_REFRESH,
+    SAVED_MODEL_FORECAST,
+    SAVED_MODELS,
+)
 
 
 def forecast_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotmart import tables
 from depotmart.sources import files
+from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import Star, Table
 
 # What the four tables of the star are called in a data folder.
 MART_NAMES = ("mart_waktu", "mart_pelanggan", "mart_layanan", "mart_penjualan")
+_CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
@@ -21,35 +23,35 @@ class Dataset:
 
     @property
     def ledger(self) -> DataFrame:
-        return self._read(tables.LEDGER)
+        return self.read(tables.LEDGER)
 
     @property
     def edits(self) -> DataFrame:
-        return self._read(tables.EDITS)
+        return self.read(tables.EDITS)
 
     @property
     def exports(self) -> DataFrame:
-        return self._read(tables.EXPORTS)
+        return self.read(tables.EXPORTS)
 
     @property
     def models(self) -> DataFrame:
-        return self._read(tables.SAVED_MODELS)
+        return self.read(tables.SAVED_MODELS)
 
     @property
     def dates(self) -> DataFrame:
-        return self._read(tables.DATES)
+        return self.read(tables.DATES)
 
     @property
     def customers(self) -> DataFrame:
-        return self._read(tables.CUSTOMERS)
+        return self.read(tables.CUSTOMERS)
 
     @property
     def services(self) -> DataFrame:
-        return self._read(tables.SERVICES)
+        return self.read(tables.SERVICES)
 
     @property
     def facts(self) -> DataFrame:
-        return self._read(tables.FACTS)
+        return self.read(tables.FACTS)
 
     @property
     def mart(self) -> Star:
@@ -59,10 +61,19 @@ class Dataset:
         """Whether the folder holds the table."""
         return files.exists(self.spark, self._path(table))
 
-    def _read(self, table: Table) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows."""
         return self.spark.read.schema(table.ddl).parquet(self._path(table))
 
     def _path(self, table: Table) -> str:
         in_star = table in tables.STAR_TABLES
         name = MART_NAMES[tables.STAR_TABLES.index(table)] if in_star else table.name
         return f"{self.folder}/{name}.parquet"
+
+
+def read_mart(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """A table of the star at ``location``: a warehouse, a data folder or ``catalog:<database>``."""
+    if location.startswith(_CATALOG):
+        return table.conform(spark.table(f"{location.removeprefix(_CATALOG)}.{table.name}"))
+    data = Dataset(spark, location)
+    return data.read(table) if data.exists(table) else Warehouse(spark, location).read(table)

@@ -48,7 +48,6 @@ class Scratch:
         self.spark = spark
         self._folder = new_folder(spark, "scratch")
         self._numbers = count()
-        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Self:
         return self
@@ -66,14 +65,7 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep small ``rows`` on the executors; a lost part is computed again from its source."""
-        self._cached.append(rows.persist())
-        return rows
-
     def discard(self) -> None:
-        """Release everything staged or cached through this object."""
-        while self._cached:
-            self._cached.pop().unpersist()
+        """Remove everything staged through this object."""
         storage, location = files.resolve(self.spark, self._folder)
         storage.delete(location, True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotmart.sources import files
 
-_NAME = r"/([0-9]+)@((?:[^/]|/\+)*+)(?<=\.csv)$"
+_NAME = r"/(-?[0-9]+)@((?:[^/]|/\+)*+)(?<=\.csv)$"
 _OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -39,7 +39,9 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _identified(texts).unionByName(_empty_among(texts))
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The exports as a stream. Files of zero bytes trigger a batch but give no row in it."""
     options = {**_OPTIONS, "maxFilesPerTrigger": files_per_batch} if files_per_batch else _OPTIONS
     return _identified(_texts(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)))

@@ -22,11 +22,16 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The tables under ``root``, one folder each, partitioned by period where they declare one."""
+    """The tables under ``root``, one folder each, partitioned by period where they declare one.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``database``, every table that is written is also listed there in Spark's catalog, so
+    that SQL users and dashboards can query it by name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = files.absolute(spark, str(root))
+        self.database = database
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -54,36 +59,47 @@ class Warehouse:
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._writer(table, rows).parquet(self.path(table), mode="overwrite")
+        self._list_in_catalog(table)
         log.info("replaced %s", self.path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         self._writer(table, rows).parquet(self.path(table), mode="append")
+        self._list_in_catalog(table)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet; stored rows never change."""
         stored = self.read(table, missing_ok=True)
         self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
-    def merge(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Replace all stored rows that share a key with ``rows``; delete the keys in ``removed``.
-
-        Only periods that lose a row are rewritten; the others are appended to. Both inputs are
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        *,
+        key_fixes_period: bool = False,
+    ) -> None:
+        """Replace all stored rows that share a key with ``rows``, and delete those of ``removed``.
+
+        Only periods that lose a row are rewritten; the others are appended to. If a key can only
+        ever be in one period, ``key_fixes_period`` also spares reading the others. Both inputs are
         read more than once, so pass staged rows that do not depend on the table.
         """
         self.recover(table)
+        rows = table.conform(rows)
         if self.exists(table):
-            keys = rows.select(*table.key)
-            if removed is not None:
-                keys = keys.union(removed.select(*table.key))
+            changed = rows if removed is None else rows.union(table.conform(removed))
+            keys = changed.select(*table.key).distinct()
             stored = self._scan(table, self.path(table))
+            if key_fixes_period:
+                stored = stored.where(F.col(PERIOD).isin(_periods(changed, table.period)))
             periods = _periods(stored.join(keys, list(table.key), "left_semi"), PERIOD)
             if periods:
                 kept = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
                 kept = kept.join(keys, list(table.key), "left_anti")
                 rewritten = F.expr(table.period).isin(periods)
-                incoming = table.conform(rows.where(rewritten))
-                self._replace_periods(table, periods, kept.unionByName(incoming))
+                self._replace_periods(table, periods, kept.unionByName(rows.where(rewritten)))
                 rows = rows.where(~rewritten)
         self.append(table, rows)
 
@@ -106,11 +122,18 @@ class Warehouse:
         """Store one micro-batch of a log; a replay of that batch replaces it."""
         self._writer(table, rows).parquet(f"{self.path(table)}/{BATCH}={batch_id}", "overwrite")
 
-    def read_batches(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """A log with each row's ``batch_id``; with ``near``, only the periods of those rows."""
+    def read_batches(
+        self, table: Table, *, before: int | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """A log with each row's ``batch_id``.
+
+        ``before`` keeps the batches before that one, and ``near`` the periods those rows fall in.
+        """
         if not self.exists(table):
             return self._no_rows(f"{table.ddl}, {BATCH} bigint")
         rows = self._scan(table, self.path(table), BATCH)
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
         if near is not None:
             rows = rows.where(F.col(PERIOD).isin(_periods(near, table.period)))
         return rows.drop(PERIOD)
@@ -124,6 +147,19 @@ class Warehouse:
         self.recover(table)
         scratch.discard()
 
+    def _list_in_catalog(self, table: Table) -> None:
+        if not self.database:
+            return
+        name, location = f"{self.database}.{table.name}", self.path(table).replace("'", "\\'")
+        partitions = f"PARTITIONED BY ({PERIOD} bigint)" if table.period else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {partitions} "
+            f"LOCATION '{location}'"
+        )
+        if table.period:
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(name)
+
     def _pending_note(self, table: Table) -> str:
         return f"{self.path(table)}/_PENDING_MERGE"
 

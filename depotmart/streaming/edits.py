@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from depotmart.functions.keys import row_digest
 from depotmart.functions.numeric import total
 from depotmart.operators import ledger
-from depotmart.operators.edits import as_unedited, latest_edits
+from depotmart.operators.edits import as_unedited, edited_ids, latest_edits
+from depotmart.operators.skew import lookup
 from depotmart.sources import files
 from depotmart.sources.warehouse import BATCH, Warehouse
 from depotmart.streaming.runner import checkpoint_of, start
@@ -38,8 +39,8 @@ def keep_edited_demand(
 
 def apply_batch(edits: DataFrame, batch_id: int, target: Warehouse) -> None:
     """Displace each edited row's version by the winner. For a stale edit the two cancel out."""
-    history = target.read_batches(ROW_VERSION_LOG).where(f"{BATCH} < {batch_id} AND weight = 1")
-    current = latest_edits(history.drop(BATCH).join(edits, "row_id", "left_semi"))
+    history = target.read_batches(ROW_VERSION_LOG, before=batch_id).where("weight = 1").drop(BATCH)
+    current = latest_edits(history.join(edited_ids(edits), "row_id", "left_semi"))
     winners = latest_edits(current.unionByName(_versions(edits)))
     _record(winners.unionByName(current.withColumn("weight", F.lit(-1))), batch_id, target)
 
@@ -66,11 +67,11 @@ def _record(versions: DataFrame, batch_id: int, target: Warehouse) -> None:
 
 
 def _demand_changes(target: Warehouse, batch_id: int) -> DataFrame:
-    """Per day, the sales that got their first copy in this batch less those that lost their last."""
+    """Per day, the sales that this batch gave a first copy, less those that lost their last."""
     sales = target.read_batches(ROW_VERSION_LOG).where("digest IS NOT NULL")
     if batch_id != _BEFORE_ANY_EDIT:
         touched = sales.where(F.col(BATCH) == batch_id).select("digest").distinct()
-        sales = sales.join(touched, "digest", "left_semi")
+        sales = lookup(sales, touched, ["digest"], spread_by=["row_id"], how="left_semi")
     counted_before = total(F.when(F.col(BATCH) < batch_id, F.col("weight"))) > 0
     counts_now = F.sum("weight") > 0
     return (

@@ -6,9 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from depotmart.operators import series
 from depotmart.sources.warehouse import Warehouse
 from depotmart.streaming.runner import start
-from depotmart.tables import SERVICE_WEEKS
-
-_KEYS = ["id_layanan"]
+from depotmart.tables import BY_SERVICE, SERVICE_WEEKS
 
 
 def keep_service_weeks(
@@ -21,8 +19,8 @@ def keep_service_weeks(
     """
 
     def rebuild(daily: DataFrame, batch_id: int) -> None:
-        target.overwrite(SERVICE_WEEKS, series.weekly_features(daily, _KEYS))
+        target.overwrite(SERVICE_WEEKS, series.weekly_features(daily, BY_SERVICE))
 
-    daily = series.daily_demand(series.dated_facts(facts, dates), _KEYS)
+    daily = series.daily_demand(series.dated_facts(facts, dates), BY_SERVICE)
     writer = daily.writeStream.outputMode("complete").foreachBatch(rebuild)
     return start(writer, target, SERVICE_WEEKS, every)

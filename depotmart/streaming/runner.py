@@ -7,6 +7,7 @@ declared too late. State therefore lives in RocksDB rather than on the heap.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from depotmart.session import configured
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import Table
 
@@ -43,12 +44,6 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint_of(target, table)).trigger(**trigger)
-    conf = target.spark.conf
-    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, _STATE_DEFAULTS[name])
+    chosen = {name: target.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    with configured(target.spark, chosen):
         return writer.start()
-    finally:
-        for name in unset:
-            conf.unset(name)

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS, row_digest
 from depotmart.operators import edits, ledger, star
-from depotmart.plans.corrections import merge_fact_changes
+from depotmart.plans.corrections import merge_fact_changes, write_dimensions
+from depotmart.session import run_together
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import BATCH, Warehouse
 from depotmart.streaming.runner import start
-from depotmart.tables import CELLS, DIMENSIONS, FACTS, QUARANTINE_LOG, SALE_KEYS, SALES_LOG
+from depotmart.tables import CELLS, FACTS, QUARANTINE_LOG, REQUIRED, SALE_KEYS, SALES_LOG
 
 
 def keep_star(
@@ -35,28 +36,33 @@ def load_batch(rows: DataFrame, batch_id: int, target: Warehouse, key_digits: in
     """
     with Scratch(target.spark) as scratch:
         distinct = ledger.validate(rows).withColumn("digest", row_digest(CELLS))
-        typed = scratch.stage(ledger.read_cells(distinct))
-        arrived = typed.where(ledger.is_readable())
-        target.write_batch(QUARANTINE_LOG, batch_id, ledger.unreadable_of(typed))
-        target.write_batch(SALES_LOG, batch_id, arrived)
-
-        scope = edits.id_scope(*map(F.col, SALE_KEYS)).alias("scope")
-        sales = scratch.stage(
-            target.read_batches(SALES_LOG, near=arrived)
-            .select("*", scope)
-            .join(arrived.select(scope).distinct(), "scope", "left_semi")
-            .groupBy([name for name in SALES_LOG.columns if name != "row_id"])
-            .agg(
-                F.min(F.when(F.col(BATCH) < batch_id, F.col("row_id"))).alias("row_before"),
-                F.min("row_id").alias("row_after"),
-            )
+        typed = scratch.stage(ledger.read_cells(distinct.select(SALES_LOG.columns)))
+        arrived = SALES_LOG.conform(typed.where(ledger.is_readable()))
+        earlier = target.read_batches(SALES_LOG, before=batch_id, near=arrived)
+        changes, *_ = run_together(
+            target.spark,
+            lambda: _stage_changes(earlier.drop(BATCH), arrived, scratch, key_digits),
+            lambda: target.write_batch(SALES_LOG, batch_id, arrived),
+            lambda: target.write_batch(QUARANTINE_LOG, batch_id, ledger.unreadable_of(typed)),
+            lambda: write_dimensions(arrived, target.insert_missing, key_digits),
         )
+        merge_fact_changes(changes, target)
 
-        def facts_by(first_copy: str) -> DataFrame:
-            known = sales.withColumnRenamed(first_copy, "row_id").where("row_id IS NOT NULL")
-            return star.fact_sales(star.number_sales(known), key_digits)
 
-        changes = scratch.stage(edits.fact_changes(facts_by("row_before"), facts_by("row_after")))
-        for table, members in zip(DIMENSIONS, star.dimensions(arrived, key_digits), strict=True):
-            target.insert_missing(table, members)
-        merge_fact_changes(changes, target)
+def _stage_changes(
+    earlier: DataFrame, arrived: DataFrame, scratch: Scratch, key_digits: int
+) -> DataFrame:
+    scope = edits.id_scope(*map(F.col, SALE_KEYS))
+    nearby = edits.within_scopes(earlier, scope, arrived.select(scope.alias("scope")).distinct())
+    sales = scratch.stage(
+        nearby.withColumn("row_before", F.col("row_id"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("digest", *REQUIRED)
+        .agg(F.min("row_before").alias("row_before"), F.min("row_id").alias("row_after"))
+    )
+
+    def facts_by(first_copy: str) -> DataFrame:
+        known = sales.withColumnRenamed(first_copy, "row_id").where("row_id IS NOT NULL")
+        return star.fact_sales(star.number_sales(known), key_digits)
+
+    return scratch.stage(edits.fact_changes(facts_by("row_before"), facts_by("row_after")))

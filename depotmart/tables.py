@@ -18,6 +18,10 @@ CELLS = (*REQUIRED, "no_nota", "catatan")
 # A row without one of these is not a sale. Together they also scope the numbering of sales.
 SALE_KEYS = ("tanggal", "nama_pelanggan")
 
+# The keys of the usual demand series.
+BY_CUSTOMER = ["id_pelanggan"]
+BY_SERVICE = ["id_layanan"]
+
 # Every accepted sheet header, aliases included, and the ledger column it fills.
 SHEET_HEADERS = {
     "Tanggal": "tanggal",
