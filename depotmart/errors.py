@@ -1,4 +1,4 @@
-"""Failures that stop a job because of its data rather than because of the cluster."""
+"""Failures that stop a job because of its input rather than because of the cluster."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,10 @@ class DepotMartError(Exception):
     """Base class of every failure raised by this package."""
 
 
+class SettingError(DepotMartError, ValueError):
+    """A setting is missing or out of range."""
+
+
 class EmptyInputError(DepotMartError):
     """A job found nothing to work on and refuses to replace its tables with nothing."""
 

@@ -22,7 +22,7 @@ def bias(actual: Column, predicted: Column, counted: Column | None = None) -> Co
 
 def mape_plus_one(actual: Column, predicted: Column, counted: Column | None = None) -> Column:
     """Mean percentage error relative to ``actual + 1``, so that weeks without sales count."""
-    return _mean_of_all(100 * F.abs(F.try_divide(actual - predicted, actual + 1)), counted)
+    return 100 * _mean_of_all(F.abs(F.try_divide(actual - predicted, actual + 1)), counted)
 
 
 def log_rmse(actual: Column, log_predicted: Column, counted: Column | None = None) -> Column:

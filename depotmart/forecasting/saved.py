@@ -9,7 +9,7 @@ from depotmart.forecasting.scoring import prepare, score, to_demand
 from depotmart.forecasting.settings import DEFAULTS, REGRESSORS, YEARLY_TERMS, ForecastSettings
 from depotmart.forecasting.timeline import future_frame
 from depotmart.functions.numeric import finite_or_null, inverse_log_clip, is_finite, round_measure
-from depotmart.operators.series import by_series
+from depotmart.operators.frames import spread
 from depotmart.tables import BY_CUSTOMER as KEYS
 
 _LAG = REGRESSORS.index("lag_1")
@@ -45,7 +45,7 @@ def score_all(
     """
     week = F.struct(*(name for name in frame.columns if name not in KEYS))
     histories = frame.groupBy(KEYS).agg(F.collect_list(week).alias("weeks"))
-    paired = by_series(prepare(models.where(is_usable())).join(histories, KEYS), ["model_id"])
+    paired = spread(prepare(models.where(is_usable())).join(histories, KEYS), ["model_id"])
     return score(paired.select("*", F.inline("weeks")).drop("weeks"), settings)
 
 

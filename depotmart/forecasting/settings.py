@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from statistics import NormalDist
 
+from depotmart.errors import SettingError
+
 REGRESSORS = ("is_libur", "is_buka", "is_weekend", "lag_1")
 REGRESSOR_SCALE = 10.0
 YEAR_DAYS = 365.25
@@ -32,11 +34,11 @@ class ForecastSettings:
 
     def __post_init__(self):
         if min(self.changepoint_scale, self.seasonality_scale, self.horizon) <= 0:
-            raise ValueError("the prior scales and the horizon must be positive")
+            raise SettingError("the prior scales and the horizon must be positive")
         if not (0 < self.interval_width < 1 and 0 < self.train_fraction < 1):
-            raise ValueError("interval_width and train_fraction must lie between 0 and 1")
+            raise SettingError("interval_width and train_fraction must lie between 0 and 1")
         if self.closed_days not in (None, *range(8)):
-            raise ValueError("closed_days must be None or 0 to 7")
+            raise SettingError("closed_days must be None or 0 to 7")
 
     @property
     def interval_sigmas(self) -> float:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from depotmart.errors import SettingError
+
 # Eight hex digits are 32 bits: two of 77,000 members share a key with even odds. 32 is the most.
 DEFAULT_KEY_DIGITS = 8
 
@@ -17,7 +19,7 @@ def date_key(day: Column) -> Column:
 def short_hash_key(prefix: str, parts: Sequence[Column], digits: int) -> Column:
     """``prefix`` and the first ``digits`` hex digits of the MD5 of the parts joined by ``_``."""
     if not 1 <= digits <= 32:
-        raise ValueError(f"a key has 1 to 32 hex digits, not {digits}")
+        raise SettingError(f"a key has 1 to 32 hex digits, not {digits}")
     return F.concat(F.lit(prefix), F.substring(F.md5(F.concat_ws("_", *parts)), 1, digits))
 
 

@@ -10,10 +10,11 @@ the commonest name that shares one, so the shuffle grows only with the length of
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotmart.operators.customers import customer_sales
+from depotmart.operators.frames import spread
 from depotmart.sources.scratch import cut_lineage
 
 # How many times more common the right spelling must be. Among short names one letter often makes
@@ -88,24 +89,19 @@ def slip_patterns(name: Column) -> Column:
 def _typo_links(forms: DataFrame) -> DataFrame:
     """Each mistyped ``form`` with its ``parent``: the commonest form one slip away.
 
-    Words with a digit must agree exactly, because ``blok a12`` and ``blok a13`` are two homes.
+    Words with a digit must agree exactly, because ``blok a12`` and ``blok a13`` are two homes. The
+    forms that share a pattern differ in one character, so the alphabet bounds their number.
     """
     name = F.col("folded")
     addresses = F.filter(F.split(name, " "), lambda word: word.rlike("[0-9]"))
-    patterns = (
-        forms.where(name != "")
-        .withColumns({"size": F.length(name), "addresses": F.xxhash64(addresses)})
-        .select("form", "uses", "size", "addresses", F.explode(slip_patterns(name)).alias("slip"))
-    )
-    leaders = (
-        patterns.groupBy("addresses", "slip")
-        .agg(F.max(F.struct("uses", "size", "form")).alias("leader"), F.count("*").alias("names"))
-        .where("names > 1")
-    )
+    leader = F.max(F.struct("uses", "size", "form")).over(Window.partitionBy("slip", "addresses"))
     short = F.col("leader.size") < SHORT_NAME_LENGTH
     needed = F.when(short, SHORT_NAME_DOMINANCE).otherwise(DOMINANCE)
     return (
-        patterns.join(leaders, ["addresses", "slip"])
+        spread(forms.where(name != ""), ["form"])
+        .withColumns({"size": F.length(name), "addresses": F.xxhash64(addresses)})
+        .select("form", "uses", "size", "addresses", F.explode(slip_patterns(name)).alias("slip"))
+        .withColumn("leader", leader)
         .where(F.col("leader.uses") >= needed * F.col("uses"))
         .groupBy("form")
         .agg(F.max("leader")["form"].alias("parent"))

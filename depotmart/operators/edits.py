@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from depotmart.functions.parsing import parse_day_first_date
 from depotmart.functions.text import normalize_text
+from depotmart.operators.headers import require_columns
 from depotmart.operators.skew import lookup
-from depotmart.tables import CELLS, FACTS
+from depotmart.tables import CELLS, FACTS, LEDGER
 
 
 def version() -> Column:
@@ -28,6 +29,7 @@ def edited_ids(edits: DataFrame) -> DataFrame:
 
 def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """The raw ledger after its edits: rows replaced, inserted or removed by their winning edit."""
+    require_columns(ledger, ["row_id", *CELLS])
     untouched = ledger.join(edited_ids(edits), "row_id", "left_anti")
     written = latest_edits(edits).where("NOT is_deleted")
     return untouched.select("row_id", *CELLS).union(written.select("row_id", *CELLS))
@@ -35,6 +37,7 @@ def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
 
 def as_unedited(ledger: DataFrame) -> DataFrame:
     """A raw ledger in the stored form that remembers each row's last edit."""
+    require_columns(ledger, LEDGER.columns)
     no_edit = dict.fromkeys(("edited_at", "edit_id"), F.lit(None))
     return ledger.withColumns({**no_edit, "is_deleted": F.lit(False), "origin": F.lit("original")})
 

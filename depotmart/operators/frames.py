@@ -1,11 +1,13 @@
 """Small DataFrame idioms shared by the operators."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotmart.session import is_local
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its name in the mapping."""
@@ -17,6 +19,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` over the whole cluster, ahead of work that outweighs the rows' size.
+
+    The number of partitions is fixed, or adaptive execution would merge them into a few tasks. A
+    cluster may still be growing, so there it is never below the configured number.
+    """
+    spark = rows.sparkSession
+    configured = 0 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but a later filter reads the results instead of computing them again.
 

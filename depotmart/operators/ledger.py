@@ -18,7 +18,7 @@ from depotmart.functions.parsing import (
     parse_integer,
 )
 from depotmart.functions.text import blank_to_default, normalize_text
-from depotmart.operators.frames import computed_once, union_all
+from depotmart.operators.frames import computed_once, named
 from depotmart.operators.skew import lookup
 from depotmart.tables import LABELS, MONEY, QUANTITIES, REQUIRED, SALE_KEYS
 
@@ -84,11 +84,7 @@ def sales_of(typed: DataFrame) -> DataFrame:
 
 def unreadable_of(typed: DataFrame) -> DataFrame:
     """The other typed rows, back in their own words, with a ``reason`` and ``bad_columns``."""
-    reason = F.coalesce(*(F.when(found, fault) for fault, found in faults().items()))
-    others = [name for name in typed.columns if name not in (*REQUIRED, "raw")]
-    return typed.where(F.col("raw").isNotNull()).select(
-        *others, "raw.*", reason.alias("reason"), _null_names(_PARSED).alias("bad_columns")
-    )
+    return typed.where(~is_readable()).select("row_id", *_fault_report(), "raw.*")
 
 
 def clean(ledger: DataFrame) -> DataFrame:
@@ -107,26 +103,26 @@ def rejects(ledger: DataFrame) -> DataFrame:
     A ``repeat`` names the row it copies in ``first_row_id``; other reasons name ``bad_columns``.
     """
     cells = cell_columns(ledger)
-    validated = validate(ledger)
-    no_original = F.lit(None).cast("bigint")
-
-    keyless = ledger.where(~has_keys()).withColumns(
-        {
-            "reason": F.lit("null_key"),
-            "first_row_id": no_original,
-            "bad_columns": _null_names(SALE_KEYS),
-        }
+    # Rows are matched on their cells; the hash in front only makes the join quick to sort.
+    content = {"fingerprint": F.xxhash64(*cells), "cells": F.struct(*cells)}
+    distinct = dedup_rows(ledger.drop("entered_at"))
+    typed = read_cells(distinct.withColumns({**content, "null_keys": _null_names(SALE_KEYS)}))
+    keyless = F.size("null_keys") > 0
+    doubtful = typed.where(keyless | (F.col("copies") > 1) | ~is_readable()).select(
+        *content, "null_keys", F.col("row_id").alias("first_copy"), *_fault_report()
     )
-    originals = validated.where("copies > 1").select(*cells, F.col("row_id").alias("first_row_id"))
-    repeats = (
-        lookup(drop_null_keys(ledger), originals, cells, spread_by=["row_id"], how="inner")
-        .where(F.col("row_id") != F.col("first_row_id"))
-        .withColumns({"reason": F.lit("repeat"), "bad_columns": F.array().cast("array<string>")})
+    rows = ledger.select("row_id", *named(content))
+    repeat = ~keyless & (F.col("row_id") != F.col("first_copy"))
+    verdict = {
+        "reason": F.when(keyless, "null_key").when(repeat, "repeat").otherwise(F.col("reason")),
+        "first_row_id": F.when(repeat, F.col("first_copy")),
+        "bad_columns": F.when(keyless | repeat, F.col("null_keys")).otherwise(F.col("bad_columns")),
+    }
+    return (
+        lookup(rows, doubtful, list(content), spread_by=["row_id"], how="inner")
+        .select("row_id", *named(verdict), "cells.*")
+        .where("reason IS NOT NULL")
     )
-    unreadable = unreadable_of(read_cells(validated)).withColumn("first_row_id", no_original)
-
-    columns = ["row_id", "reason", "first_row_id", "bad_columns", *cells]
-    return union_all(part.select(columns) for part in (keyless, repeats, unreadable))
 
 
 @lru_cache(maxsize=1)
@@ -143,6 +139,11 @@ def _cell_readers(context: SparkContext) -> dict[str, Column]:
     }
 
 
+def _fault_report() -> list[Column]:
+    reason = F.coalesce(*(F.when(found, fault) for fault, found in faults().items()))
+    return [reason.alias("reason"), _null_names(_PARSED).alias("bad_columns")]
+
+
 def _any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 

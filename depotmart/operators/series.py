@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotmart.functions.dates import week_end, weekend_flag
 from depotmart.functions.numeric import activity_flags, total, zero_non_finite
-from depotmart.operators.frames import named
+from depotmart.operators.frames import named, spread
 
 DAY_COUNTS = ("is_libur", "is_buka", "is_weekend")
 
@@ -23,16 +23,8 @@ def in_time_order(keys: Sequence[str]) -> WindowSpec:
 
 
 def by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each series into one partition, for all the windows and aggregates that follow.
-
-    The number of partitions is fixed because the rows are small but the work on them is not, and
-    adaptive execution would otherwise merge them into a few tasks.
-    """
-    if not keys:
-        return rows
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    """Bring each series into one partition, for all the windows and aggregates that follow."""
+    return spread(rows, keys) if keys else rows
 
 
 def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:

@@ -89,13 +89,23 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which has each key once; null keys match each other.
 
-    Spark broadcasts ``members`` when it finds them small enough. Otherwise a hash of ``spread_by``
-    salts the rows of a hot key over several tasks, and adaptive execution splits those further.
-    The salt is not random, so a retried task sends each row where it went before.
+    ``members`` are broadcast if their size allows it. Otherwise a hash of ``spread_by`` salts the
+    rows of a hot key over several tasks, and adaptive execution splits those further. The salt is
+    not random, so a retried task sends each row where it went before.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    theirs = {key: f"_member_{key}" for key in [*on, "_salt"]}
+    if fits_broadcast(members):
+        members = F.broadcast(members)
+    else:
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+        members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        on = [*on, "_salt"]
+    theirs = {key: f"_member_{key}" for key in on}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
-    joined = salted.join(copies.withColumnsRenamed(theirs), matches, how)
+    joined = rows.join(members.withColumnsRenamed(theirs), matches, how)
     return joined.drop("_salt", *theirs.values())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimiser puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

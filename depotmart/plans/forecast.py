@@ -31,9 +31,9 @@ def required_weeks(facts: DataFrame, dates: DataFrame, keys: Sequence[str] = ())
 
 def report_scores(holdout: DataFrame) -> Scores:
     """Log and return ``mae`` and ``mape`` of the whole business's holdout."""
-    scores = backtest.holdout_scores(holdout).select("mae", "mape").first().asDict()
-    log.info("backtest scores: %s", scores)
-    return scores
+    result = backtest.holdout_scores(holdout).select("n_train", "n_test", "mae", "mape").first()
+    log.info("backtest on %d training and %d test weeks: mae %s, mape %s", *result)
+    return {"mae": result.mae, "mape": result.mape}
 
 
 def with_scores(rows: DataFrame, scores: Scores) -> DataFrame:

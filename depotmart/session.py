@@ -22,6 +22,11 @@ def get_session(name: str = "depotmart", conf: Mapping[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map={**TUNING, **(conf or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block, and put back what was there before."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotmart import tables
 from depotmart.sources import files
+from depotmart.sources.ledger_source import read_ledger
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import Star, Table
 
@@ -23,7 +24,8 @@ class Dataset:
 
     @property
     def ledger(self) -> DataFrame:
-        return self.read(tables.LEDGER)
+        """The hand-kept table, so its columns are checked rather than assumed."""
+        return read_ledger(self.spark, self._path(tables.LEDGER))
 
     @property
     def edits(self) -> DataFrame:

@@ -31,7 +31,9 @@ def read_ledger(
         sheet = spark.read.table(source) if fmt == "table" else spark.read.load(source, fmt)
         ledger = resolve_headers(sheet)
         require_columns(ledger, ["row_id", *REQUIRED])
-        ledger = ledger.withColumns({name: _as_text(ledger.schema[name]) for name in REQUIRED})
+        for name, kind in ledger.dtypes:
+            if name in REQUIRED and kind != "string":
+                ledger = ledger.withColumn(name, _as_text(ledger.schema[name]))
     if blank_as_null:
         ledger = ledger.withColumns({name: F.nullif(name, F.lit("")) for name in REQUIRED})
     return ledger

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotmart.errors import SettingError
+from depotmart.session import is_local
 from depotmart.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -18,8 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
+    if not is_local(spark):
+        raise SettingError(f"set {_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="depotmart-"))
     return context.getCheckpointDir()
 

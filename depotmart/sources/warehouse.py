@@ -90,14 +90,15 @@ class Warehouse:
         rows = table.conform(rows)
         if self.exists(table):
             changed = rows if removed is None else rows.union(table.conform(removed))
-            keys = changed.select(*table.key).distinct()
+            keys = changed.select(F.struct(*table.key).alias("_key")).distinct()
+            same_key = F.struct(*table.key).eqNullSafe(F.col("_key"))
             stored = self._scan(table, self.path(table))
             if key_fixes_period:
                 stored = stored.where(F.col(PERIOD).isin(_periods(changed, table.period)))
-            periods = _periods(stored.join(keys, list(table.key), "left_semi"), PERIOD)
+            periods = _periods(stored.join(keys, same_key, "left_semi"), PERIOD)
             if periods:
                 kept = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
-                kept = kept.join(keys, list(table.key), "left_anti")
+                kept = kept.join(keys, same_key, "left_anti")
                 rewritten = F.expr(table.period).isin(periods)
                 self._replace_periods(table, periods, kept.unionByName(rows.where(rewritten)))
                 rows = rows.where(~rewritten)
@@ -111,7 +112,7 @@ class Warehouse:
         pending = json.loads(note)
         writer = self._scan(table, pending["path"]).write.partitionBy(PERIOD)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
-        for period in pending["periods"]:
+        for period in map(int, pending["periods"]):
             # A dynamic overwrite skips periods that have no rows left.
             if not files.exists(self.spark, f"{pending['path']}/{PERIOD}={period}"):
                 emptied = f"{self.path(table)}/{PERIOD}={period}"

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from depotmart.queries.index import QUERIES
+from depotmart.session import configured
 from tests.support import assert_same_table, data_dir, run_sql
 
 STATEMENTS = {
@@ -21,7 +22,8 @@ def test_on_the_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
+def test_on_awkward_rows_as_if_nothing_could_be_broadcast(spark, awkward_dir, name):
     expected = run_sql(STATEMENTS[name], awkward_dir)
     assert expected.num_rows
-    assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_table(QUERIES[name](spark, awkward_dir), expected)

@@ -65,6 +65,15 @@ def test_lookup_equals_a_plain_join_and_spreads_a_hot_key(spark, rows):
         assert largest_share(found, "label") < 0.3
 
 
+def test_only_members_of_a_checked_size_are_broadcast(spark, rows):
+    def plan_with(size):
+        members = spark.range(size).toDF("key")
+        return plan_of(skew.lookup(rows, members, ["key"], spread_by=["row_id"]))
+
+    assert "Broadcast" in plan_with(1000) and "_salt" not in plan_with(1000)
+    assert "Broadcast" not in plan_with(10**7) and "_salt" in plan_with(10**7)
+
+
 def test_adaptive_execution_can_split_a_lookup_further(spark, rows):
     tiny_limits = {
         "spark.sql.shuffle.partitions": 64,

@@ -9,6 +9,7 @@ from depotmart import tables
 from depotmart.errors import ChecksFailedError, EmptyInputError, MissingColumnsError, PublishError
 from depotmart.operators import ledger, quality, star
 from depotmart.plans.load import load_star, load_star_strictly
+from depotmart.queries.star import star_load
 from depotmart.sources.scratch import shared_folder
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import CUSTOMERS, DATES, FACTS, SERVICES
@@ -85,6 +86,12 @@ def test_a_failed_check_leaves_the_old_star_and_no_scratch(spark, loaded):
     assert set(Path(shared_folder(spark)).glob("*scratch*")) == scratch_before
 
 
+def test_a_ledger_file_without_a_required_column_is_not_read_as_nulls(spark, tmp_path):
+    ledger_of(spark, sale(1)).drop("total_laba").write.parquet(f"{tmp_path}/ledger_rows.parquet")
+    with pytest.raises(MissingColumnsError, match="total_laba"):
+        star_load(spark, str(tmp_path))
+
+
 def test_empty_or_incomplete_ledgers_are_refused(spark, warehouse):
     with pytest.raises(EmptyInputError):
         load_star(ledger_of(spark), warehouse)
