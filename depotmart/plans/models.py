@@ -40,7 +40,7 @@ def refresh_models(
         target.append(SAVED_MODELS, fitted)
 
         error = metrics.log_rmse(F.col("y"), F.col("prediction")).alias("fit_rmse")
-        errors = saved.score_newest(fitted, weeks).groupBy(BY_CUSTOMER).agg(error)
+        errors = saved.score_all(fitted, weeks).groupBy(BY_CUSTOMER).agg(error)
         target.overwrite(MODEL_REFRESH, plan.join(errors, BY_CUSTOMER, "left"))
 
 

@@ -12,7 +12,9 @@ TUNING = {
     "spark.ui.enabled": "false",
     # A load or a micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line of every column expression triples the time to build a plan.
+    # By default a batch of exports is listed with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Recording the Python line of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,6 +6,7 @@ time; plain Parquet has no locks.
 
 import json
 import logging
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -64,7 +65,9 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._writer(table, rows).parquet(self.path(table), mode="append")
+        # Under the default attempt id, the commit would also publish what a killed job left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**30) + 1}
+        self._writer(table, rows).options(**own_attempt).parquet(self.path(table), mode="append")
         self._list_in_catalog(table)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:

@@ -16,9 +16,8 @@ from depotmart.functions.numeric import total
 from depotmart.operators import ledger
 from depotmart.operators.edits import as_unedited, edited_ids, latest_edits
 from depotmart.operators.skew import lookup
-from depotmart.sources import files
 from depotmart.sources.warehouse import BATCH, Warehouse
-from depotmart.streaming.runner import checkpoint_of, start
+from depotmart.streaming.runner import has_started, start
 from depotmart.tables import CELLS, DEMAND_CHANGE_LOG, EDITED_DEMAND, ROW_VERSION_LOG
 
 _BEFORE_ANY_EDIT = -1
@@ -31,7 +30,7 @@ def keep_edited_demand(
 
     The ledger is read only when the stream is started for the first time.
     """
-    if not files.exists(target.spark, checkpoint_of(target, EDITED_DEMAND)):
+    if not has_started(target, EDITED_DEMAND):
         _record(_versions(as_unedited(raw)), _BEFORE_ANY_EDIT, target)
     writer = edits.writeStream.foreachBatch(partial(apply_batch, target=target))
     return start(writer, target, EDITED_DEMAND, every)

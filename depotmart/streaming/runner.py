@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from depotmart.session import configured
+from depotmart.sources import files
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import Table
 
@@ -34,6 +35,11 @@ def checkpoint_of(target: Warehouse, table: Table) -> str:
     return f"{target.root}/_streams/{table.name}"
 
 
+def has_started(target: Warehouse, table: Table) -> bool:
+    """Whether the stream that writes ``table`` has ever run against this warehouse."""
+    return files.exists(target.spark, checkpoint_of(target, table))
+
+
 def start(
     writer: DataStreamWriter, target: Warehouse, table: Table, every: str | None = None
 ) -> StreamingQuery:

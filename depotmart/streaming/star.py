@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from depotmart.errors import SettingError
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS, row_digest
 from depotmart.operators import edits, ledger, star
 from depotmart.plans.corrections import merge_fact_changes, write_dimensions
 from depotmart.session import run_together
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import BATCH, Warehouse
-from depotmart.streaming.runner import start
+from depotmart.streaming.runner import has_started, start
 from depotmart.tables import CELLS, FACTS, QUARANTINE_LOG, REQUIRED, SALE_KEYS, SALES_LOG
 
 
@@ -22,7 +23,12 @@ def keep_star(
     every: str | None = None,
     key_digits: int = DEFAULT_KEY_DIGITS,
 ) -> StreamingQuery:
-    """Load ledger rows into the star as they arrive, in any order."""
+    """Load ledger rows into the star as they arrive, in any order.
+
+    The stream numbers sales from its own log, so it must have built the star from the start.
+    """
+    if target.exists(FACTS) and not has_started(target, FACTS):
+        raise SettingError(f"{target.root} holds a star that this stream did not build")
     load = partial(load_batch, target=target, key_digits=key_digits)
     return start(rows.writeStream.foreachBatch(load), target, FACTS, every)
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from depotmart import tables
+from depotmart.errors import SettingError
 from depotmart.operators import audits, series
 from depotmart.operators.edits import apply_edits
 from depotmart.operators.ledger import clean, validate
@@ -110,6 +111,12 @@ def test_the_star_stream_stops_when_two_facts_would_share_an_id(spark, warehouse
     assert rows_of(warehouse.read(tables.FACTS)) == before
 
 
+def test_the_star_stream_refuses_a_star_it_did_not_build(spark, data, warehouse, tmp_path):
+    warehouse.overwrite(tables.FACTS, data.facts)
+    with pytest.raises(SettingError):
+        star.keep_star(watch(spark, str(tmp_path), tables.LEDGER), warehouse)
+
+
 def test_sheets(warehouse, tmp_path):
     def land(*exports):
         for export in exports:

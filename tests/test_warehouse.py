@@ -58,6 +58,14 @@ def test_a_merge_that_dies_between_dropping_and_replacing_a_month_loses_nothing(
     assert stored(filled)[:3] == [("a", JANUARY, 7), ("b", JANUARY, 1), ("c", FEBRUARY, 1)]
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, filled):
+    rows = frame(spark, FACTS, fact("e", MARCH))
+    month = month_folder(filled, MARCH)
+    rows.write.parquet(str(month.parent / "_temporary/0/task_1_0001_m_000000" / month.name))
+    filled.merge(FACTS, rows)
+    assert stored(filled).count(("e", MARCH, 1)) == 1
+
+
 def test_overwrite_keeps_no_old_month_whatever_the_session_prefers(spark, filled):
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         filled.overwrite(FACTS, frame(spark, FACTS, fact("z", MARCH)))
