@@ -177,11 +177,10 @@ def _apply_edits(spark, args):
     corrections.merge_edits(_edits(spark, args), _target(spark, args))
 
 
-@_command("correct", *_LEDGER, "edits", *_TARGET, "key-digits")
+@_command("correct", "edits", *_TARGET, "key-digits")
 def _correct(spark, args):
-    """Carry a ledger's edits into the star that was loaded from it."""
-    raw, target = _ledger(spark, args), _target(spark, args)
-    corrections.correct_star(raw, _edits(spark, args), target, args.key_digits)
+    """Merge edits into the target's stored ledger and into the star loaded from it."""
+    corrections.merge_edits_into_star(_edits(spark, args), _target(spark, args), args.key_digits)
 
 
 @_command("stream-star", "source", *_STREAM, "key-digits")

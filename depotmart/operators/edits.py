@@ -29,7 +29,6 @@ def edited_ids(edits: DataFrame) -> DataFrame:
 
 def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """The raw ledger after its edits: rows replaced, inserted or removed by their winning edit."""
-    require_columns(ledger, ["row_id", *CELLS])
     untouched = ledger.join(edited_ids(edits), "row_id", "left_anti")
     written = latest_edits(edits).where("NOT is_deleted")
     return untouched.select("row_id", *CELLS).union(written.select("row_id", *CELLS))

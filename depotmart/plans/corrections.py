@@ -21,10 +21,21 @@ def store_ledger(raw: DataFrame, target: Warehouse) -> None:
 
 def merge_edits(edits: DataFrame, target: Warehouse) -> None:
     """Merge edits into the stored ledger. They may come in any order, in parts, and repeatedly."""
-    target.recover(EDITED_LEDGER)
     with Scratch(target.spark) as scratch:
-        versions = edit_ops.newer_versions(target.read(EDITED_LEDGER), edits)
-        target.merge(EDITED_LEDGER, scratch.stage(versions))
+        target.merge(EDITED_LEDGER, _unapplied(edits, target, scratch))
+
+
+def merge_edits_into_star(
+    edits: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KEY_DIGITS
+) -> None:
+    """Like ``merge_edits``, but also keep the star that was loaded from the stored ledger in step.
+
+    The ledger is written last, so after a failure the same edits still count as unapplied.
+    """
+    with Scratch(target.spark) as scratch:
+        unapplied = _unapplied(edits, target, scratch)
+        correct_star(edited_ledger(target), unapplied, target, key_digits)
+        target.merge(EDITED_LEDGER, unapplied)
 
 
 def edited_ledger(target: Warehouse) -> DataFrame:
@@ -35,15 +46,16 @@ def edited_ledger(target: Warehouse) -> DataFrame:
 def correct_star(
     raw: DataFrame, edits: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KEY_DIGITS
 ) -> None:
-    """Turn the stored star of the ledger ``raw`` into that of the edited ledger.
+    """Turn the stored star, which must be that of the ledger ``raw``, into the edited ledger's.
 
     Only the customer days that the edits touch are cleaned and numbered, before and after. The
     difference is written to ``fact_changes`` for consumers downstream, then merged into the facts.
     """
+    raw = raw.select("row_id", *CELLS)
     with Scratch(target.spark) as scratch:
         scopes = scratch.stage(edit_ops.edited_scopes(raw, edits))
         before = scratch.stage(edit_ops.within_scopes(raw, edit_ops.raw_id_scope(), scopes))
-        # Whether a member lost its last sale shows only in the whole ledger, but needs no dedup.
+        # Only the whole ledger shows whether a member has lost its last sale.
         remaining = ledger.readable_rows(edit_ops.apply_edits(raw, edits))
 
         def facts_of(rows: DataFrame) -> DataFrame:
@@ -74,3 +86,8 @@ def merge_fact_changes(changes: DataFrame, target: Warehouse) -> None:
     written = changes.where("change_kind != 'delete'").select("new.*")
     removed = changes.where("change_kind = 'delete'").select("old.*")
     target.merge(FACTS, written, removed, key_fixes_period=True)
+
+
+def _unapplied(edits: DataFrame, target: Warehouse, scratch: Scratch) -> DataFrame:
+    target.recover(EDITED_LEDGER)
+    return scratch.stage(edit_ops.newer_versions(target.read(EDITED_LEDGER), edits))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotmart.forecasting import backtest, design, planning, pooled, timeline, trends
 from depotmart.forecasting.forecast import forecast, forecast_table
-from depotmart.forecasting.settings import REGRESSORS
+from depotmart.forecasting.settings import REGRESSORS, ForecastSettings
 from depotmart.plans import forecast as jobs
 from depotmart.queries.inputs import dated_facts, days_by, weeks_by
 from depotmart.sources.dataset import Dataset
@@ -86,9 +86,14 @@ def forecast_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_delivery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next eight weeks as gallons per service and day, adding up to the published total."""
+    """The next eight weeks as gallons per service and day, adding up to a forecast of the total.
+
+    Each series keeps its own average of open days, so a service sold now and then is not planned as
+    if it sold every day.
+    """
     daily = cut_lineage(days_by(BY_SERVICE, spark, data_dir))
-    return planning.daily_plan(planning.reconciled_forecast(daily, *BY_SERVICE), daily, *BY_SERVICE)
+    weekly = planning.reconciled_forecast(daily, *BY_SERVICE, ForecastSettings(closed_days=None))
+    return planning.daily_plan(weekly, daily, *BY_SERVICE)
 
 
 def backtest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:

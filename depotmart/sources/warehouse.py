@@ -1,7 +1,7 @@
 """A folder of named Parquet tables, with the write modes that the jobs need.
 
-Every write can be repeated after a failure and leaves the same table. One job writes a table at a
-time; plain Parquet has no locks.
+Every write but a plain append can be repeated after a failure and leaves the same table. One job
+writes a table at a time; plain Parquet has no locks.
 """
 
 import json

@@ -56,9 +56,9 @@ def test_a_strict_load_signals_failure(run, warehouse, tmp_path):
 
 def test_loading_and_correcting(run, warehouse, inputs):
     source, edits = inputs
-    assert run("load", source=source) == run("correct", source=source, edits=edits) == 0
+    assert run("load", source=source) == run("store-ledger", source=source) == 0
+    assert run("correct", edits=edits) == run("apply-edits", edits=edits) == 0
     assert warehouse.read(FACTS).count() == 5
-    assert run("store-ledger", source=source) == run("apply-edits", edits=edits) == 0
     assert rows_of(warehouse.read(tables.EDITED_LEDGER).where("is_deleted"), "row_id") == [(9,)]
 
 

@@ -40,6 +40,21 @@ def test_a_corrected_star_equals_a_reload(spark, warehouse, tmp_path):
     assert kinds == [("delete",), ("insert",), ("update",), ("update",)]
 
 
+def test_a_growing_edit_log_can_take_earlier_corrections_back(spark, warehouse):
+    raw = ledger_of(spark, sale(1), sale(2, jumlah_galon="9"))
+    load_star(raw, warehouse)
+    corrections.store_ledger(raw, warehouse)
+    original = [rows_of(rows) for rows in warehouse.read_star()]
+
+    first = [edit(1, 1, deleted=True), edit(2, 3, nama_pelanggan="Baru", jumlah_galon="4")]
+    corrections.merge_edits_into_star(edits_of(spark, *first), warehouse)
+    assert rows_of(warehouse.read(FACTS), "jumlah_galon") == [(4,), (9,)]
+
+    undone = [edit(3, 1, day=2), edit(4, 3, day=2, deleted=True)]
+    corrections.merge_edits_into_star(edits_of(spark, *first, *undone), warehouse)
+    assert [rows_of(rows) for rows in warehouse.read_star()] == original
+
+
 def test_merging_a_ledger_keeps_stored_keys_and_doubles_nothing(spark, warehouse, awkward_dir):
     sale_id = "f5705e4e5d495456ebdbc71341bdb708"
     old_facts = [fact(sale_id, 20210104), fact(sale_id, 20210204), fact("old", 20210104)]

@@ -109,6 +109,14 @@ def test_service_plans_add_up_to_the_published_total(spark, folder):
     assert dict(shared.groupby("minggu").forecast.sum()) == pytest.approx(dict(total), abs=0.005)
 
 
+def test_the_daily_plan_stays_near_what_each_service_has_sold(spark, folder):
+    plan = forecasts.daily_delivery_plan(spark, folder).toPandas().groupby("id_layanan")
+    for service, weeks in weeks_of("id_layanan", folder).items():
+        days = plan.get_group(service)
+        assert days.ds.nunique() == len(days) == 56 and (days.gallons >= 0).all()
+        assert days.gallons.sum() / 8 <= max(weeks.y.max(), 0)
+
+
 def test_the_pooled_model_clearly_beats_last_week(spark, folder):
     predicted = forecasts.pooled_demand_model(spark, folder).toPandas()
     business = weeks_of("business", folder)["all"]
