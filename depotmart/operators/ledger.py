@@ -60,16 +60,18 @@ def validate(ledger: DataFrame) -> DataFrame:
 def read_cells(rows: DataFrame) -> DataFrame:
     """Normalise and type the ten required cells; an unreadable one becomes null.
 
-    The text of a row with such a cell is kept in the struct ``raw``, which is otherwise null.
+    A row with such a cell is not ``readable`` and keeps its text in the struct ``raw``. The flag
+    lets a pass over staged rows find the sales without reading all their values.
     """
     readers = _cell_readers(rows.sparkSession.sparkContext)
     typed = computed_once(rows.withColumn("raw", F.struct(*REQUIRED)), readers)
+    typed = typed.withColumn("readable", ~_any_null(_PARSED))
     return typed.withColumn("raw", F.when(~is_readable(), F.col("raw")))
 
 
 def is_readable() -> Column:
     """Whether every cell of a typed row could be read."""
-    return ~_any_null(_PARSED)
+    return F.col("readable")
 
 
 def faults() -> dict[str, Column]:

@@ -85,7 +85,8 @@ def merge_fact_changes(changes: DataFrame, target: Warehouse) -> None:
     """Apply inserts, updates and deletes to the stored facts; applying them twice is harmless."""
     written = changes.where("change_kind != 'delete'").select("new.*")
     removed = changes.where("change_kind = 'delete'").select("old.*")
-    target.merge(FACTS, written, removed, key_fixes_period=True)
+    # A transaction id hashes its date, so the stored fact it replaces is in the same month.
+    target.merge(FACTS, written, removed, near=written.union(removed))
 
 
 def _unapplied(edits: DataFrame, target: Warehouse, scratch: Scratch) -> DataFrame:

@@ -81,23 +81,22 @@ class Warehouse:
         rows: DataFrame,
         removed: DataFrame | None = None,
         *,
-        key_fixes_period: bool = False,
+        near: DataFrame | None = None,
     ) -> None:
         """Replace all stored rows that share a key with ``rows``, and delete those of ``removed``.
 
-        Only periods that lose a row are rewritten; the others are appended to. If a key can only
-        ever be in one period, ``key_fixes_period`` also spares reading the others. Both inputs are
-        read more than once, so pass staged rows that do not depend on the table.
+        Only periods that lose a row are rewritten; the others are appended to. With ``near``,
+        the keys are looked for only in the periods that those rows fall in. The inputs are read
+        more than once, so pass staged rows that do not depend on the table.
         """
         self.recover(table)
         rows = table.conform(rows)
         if self.exists(table):
             changed = rows if removed is None else rows.union(table.conform(removed))
             keys = changed.select(F.struct(*table.key).alias("_key")).distinct()
+            # Joined as one null-safe key, which lets adaptive execution split it if it is hot.
             same_key = F.struct(*table.key).eqNullSafe(F.col("_key"))
-            stored = self._scan(table, self.path(table))
-            if key_fixes_period:
-                stored = stored.where(F.col(PERIOD).isin(_periods(changed, table.period)))
+            stored = _in_periods_of(self._scan(table, self.path(table)), table, near)
             periods = _periods(stored.join(keys, same_key, "left_semi"), PERIOD)
             if periods:
                 kept = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
@@ -138,9 +137,7 @@ class Warehouse:
         rows = self._scan(table, self.path(table), BATCH)
         if before is not None:
             rows = rows.where(F.col(BATCH) < before)
-        if near is not None:
-            rows = rows.where(F.col(PERIOD).isin(_periods(near, table.period)))
-        return rows.drop(PERIOD)
+        return _in_periods_of(rows, table, near).drop(PERIOD)
 
     def _replace_periods(self, table: Table, periods: Sequence[int], rows: DataFrame) -> None:
         # Spark swaps partitions one at a time, so the new content is kept until all are in place.
@@ -185,6 +182,12 @@ class Warehouse:
         return rows.write.partitionBy(PERIOD).option("partitionOverwriteMode", "static")
 
 
+def _in_periods_of(stored: DataFrame, table: Table, near: DataFrame | None) -> DataFrame:
+    if near is None:
+        return stored
+    return stored.where(F.col(PERIOD).isin(_periods(near, table.period)))
+
+
 def _periods(rows: DataFrame, period: str) -> list[int]:
     """The distinct periods of ``rows``: a list bounded by the calendar."""
     return sorted(row[0] for row in rows.selectExpr(period).distinct().collect())

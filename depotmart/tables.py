@@ -266,7 +266,7 @@ SALES_LOG = Table(
     "sales_log", {"row_id": "bigint", "digest": "binary", **_SALE_TYPES}, period=_SALE_MONTH
 )
 QUARANTINE_LOG = Table("quarantine_log", LEDGER_QUARANTINE.types)
-EXPORT_LOG = Table("export_log", REFUSED_SHEETS.types)
+EXPORT_LOG = Table("export_log", {**REFUSED_SHEETS.types, "months": "array<date>"})
 ROW_VERSION_LOG = Table(
     "row_version_log",
     {

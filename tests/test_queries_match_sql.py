@@ -2,6 +2,8 @@
 
 from importlib import import_module
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from depotmart.queries.index import QUERIES
@@ -27,3 +29,11 @@ def test_on_awkward_rows_as_if_nothing_could_be_broadcast(spark, awkward_dir, na
     assert expected.num_rows
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_the_other_queries_give_only_finite_numbers_on_awkward_rows(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir).toArrow()
+    for column in result.columns:
+        if pa.types.is_floating(column.type):
+            assert pc.all(pc.is_finite(column), min_count=0).as_py()
