@@ -1,4 +1,8 @@
-"""The input of a fit: whether a series can be fitted, how it is scaled, and its features."""
+"""The input of a fit: whether a series can be fitted, how it is scaled, and its features.
+
+Formulas with dozens of terms are SQL text, which reads as the formula does and reaches the JVM in
+one call rather than one per operator.
+"""
 
 import math
 from collections.abc import Sequence

@@ -42,6 +42,7 @@ def hidden_duplicates(raw: DataFrame) -> DataFrame:
     """Groups of sales that share a receipt number and differ only in spelling.
 
     ``extra_gallons`` and ``extra_revenue`` are what all but the first of them add to the totals.
+    A group's ids are listed in one row, which is small because exact repeats are removed first.
     """
     sales = ledger.read_cells(ledger.validate(raw.where(strip(F.col("no_nota")) != "")))
     extra_copies = F.count("*") - 1

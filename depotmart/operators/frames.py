@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotmart.session import is_local
+from depotmart.session import parallelism
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -22,12 +22,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over the whole cluster, ahead of work that outweighs the rows' size.
 
-    The number of partitions is fixed, or adaptive execution would merge them into a few tasks. A
-    cluster may still be growing, so there it is never below the configured number.
+    The number of partitions is fixed, or adaptive execution would merge them into a few tasks.
     """
-    spark = rows.sparkSession
-    configured = 0 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sales reports from the star. Facts without a known date are dropped; repeated facts count."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +25,11 @@ def weekly_by_segment(star: Star) -> DataFrame:
     measures = {name: _measures()[name] for name in ("gallons", "litres", "revenue")}
     segment = ["jenis_pelanggan", "jenis_layanan"]
     facts = series.dated_facts(star.facts, star.dates)
-    facts = _labelled(facts, star.customers, "id_pelanggan", "jenis_pelanggan", "id_waktu")
+    facts = _labelled(facts, star.customers, "id_pelanggan", "jenis_pelanggan", salt="ds")
     weeks = facts.groupBy("jenis_pelanggan", "id_layanan", week_end(F.col("ds")).alias("ds")).agg(
         *named(measures)
     )
-    weeks = _labelled(weeks, star.services, "id_layanan", "jenis_layanan", "ds")
+    weeks = _labelled(weeks, star.services, "id_layanan", "jenis_layanan", salt="ds")
     weeks = weeks.groupBy(*segment, "ds").agg(*_sums(measures))
     return series.gap_fill(weeks, segment, dict.fromkeys(measures, 0), step_days=7)
 
@@ -45,7 +45,8 @@ def monthly_rollup(star: Star) -> DataFrame:
         .groupBy("id_layanan", F.trunc("ds", "month").alias("month"))
         .agg(*named(measures))
     )
-    months = _labelled(months, star.services, "id_layanan", "jenis_layanan", "month").withColumns(
+    months = _labelled(months, star.services, "id_layanan", "jenis_layanan", salt="month")
+    months = months.withColumns(
         {"year": F.date_format("month", "yyyy"), "month": F.date_format("month", "yyyy-MM")}
     )
     levels = [
@@ -140,10 +141,12 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _sums(names) -> list[Column]:
+def _sums(names: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _labelled(rows: DataFrame, dimension: DataFrame, key: str, label: str, spread: str):
-    found = lookup(rows, labels(dimension, key, label), [key], spread_by=[spread])
+def _labelled(
+    rows: DataFrame, dimension: DataFrame, key: str, label: str, *, salt: str
+) -> DataFrame:
+    found = lookup(rows, labels(dimension, key, label), [key], spread_by=[salt])
     return found.withColumn(label, F.coalesce(label, F.lit(MISSING_LABEL)))

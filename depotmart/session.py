@@ -29,6 +29,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a stage should have: one per core, and more on a cluster set up for more.
+
+    A cluster may still be growing, so its present cores are not the limit.
+    """
+    partitions = 0 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block, and put back what was there before."""
