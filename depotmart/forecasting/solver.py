@@ -7,6 +7,7 @@ only the trend weights are searched for, by Gauss-Newton steps with an L1 penalt
 The module is shipped to executors by value, so it must not import the rest of the package.
 """
 
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -92,12 +93,13 @@ def posterior_mode(t, z, x, changepoints, changepoint_scale, beta_scales) -> dic
         return _lasso_minimum(curvature, descent, at.weights, lasso) - at.weights
 
     best = evaluate(np.r_[z.mean(), np.zeros(len(ridge) - 1)], max(z.var(), MIN_SIGMA**2))
-    for _ in range(MAX_PASSES):
-        last, step = best, direction(best)
-        trials = (evaluate(last.weights + size * step, last.variance) for size in STEP_SIZES)
-        best = next((trial for trial in trials if trial.cost < last.cost), last)
-        if last.cost - best.cost < TOLERANCE:
-            break
+    with suppress(np.linalg.LinAlgError):
+        for _ in range(MAX_PASSES):
+            last, step = best, direction(best)
+            trials = (evaluate(last.weights + size * step, last.variance) for size in STEP_SIZES)
+            best = next((trial for trial in trials if trial.cost < last.cost), last)
+            if last.cost - best.cost < TOLERANCE:
+                break
     m, k, *delta = best.weights
     return {"k": k, "m": m, "sigma": np.sqrt(best.variance), "delta": delta, "beta": best.beta}
 

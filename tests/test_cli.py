@@ -34,7 +34,7 @@ def inputs(spark, tmp_path):
 def test_the_scheduled_run_from_sheets_to_forecast(run, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     drop_export(inbox, 1, "gerai", "")
-    assert run("run", source=inbox) == 1
+    assert run("load-sheets", source=inbox) == run("run", source=inbox) == 1
     assert not warehouse.exists(FACTS) and not warehouse.exists(FORECAST)
 
     days = [date(2024, 1, 1) + timedelta(3 * step) for step in range(70)]

@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 from datetime import date
 
 import pytest
@@ -119,3 +120,10 @@ def test_typed_cells_keep_their_value(spark, tmp_path, fmt):
         typed.write.save(source := str(tmp_path / "ledger"), fmt)
     expected = (1, date(1995, 2, 1), "budi", "kos", "antar", 20, 9.5, 12_000_000, 5000, 0, -1)
     assert rows_of(ledger.clean(read_ledger(spark, source, fmt))) == [expected]
+
+
+def test_a_json_ledger_with_sheet_headers(spark, tmp_path):
+    row = {"row_id": 1, **dict(zip(HEADER.split(","), record().split(",")))}
+    (tmp_path / "ledger.json").write_text(json.dumps(row))
+    sales = ledger.clean(read_ledger(spark, str(tmp_path), "json"))
+    assert rows_of(sales, "tanggal", "total_laba") == [(date(2025, 1, 3), 6000)]

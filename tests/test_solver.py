@@ -61,3 +61,9 @@ def test_a_search_that_is_cut_short_keeps_its_best_point(monkeypatch):
         model, problem = solve(SERIES["kinked"])
         costs.append(model_math.negative_log_posterior(model, *problem))
     assert costs == sorted(costs, reverse=True)
+
+
+def test_a_singular_step_ends_the_search_instead_of_the_job(monkeypatch):
+    monkeypatch.setattr(solver, "_lasso_minimum", lambda *_: np.linalg.inv(np.zeros((2, 2))))
+    model, _ = solve(SERIES["smooth"])
+    assert np.isfinite(np.hstack(list(model.values()))).all()

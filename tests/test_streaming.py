@@ -54,6 +54,20 @@ def test_distinct_rows(data, deliver):
     assert_same_table(stored, validate(data.ledger).select(*tables.CELLS))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    rows = watch(spark, str(inbox), tables.LEDGER)
+    stream = ledger.append_distinct_rows(rows, warehouse, every="200 milliseconds")
+    try:
+        for arrival in ([sale(1)], [sale(2), sale(3, no_nota="7")]):
+            ledger_of(spark, *arrival).write.parquet(str(inbox), "append")
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert rows_of(warehouse.read(tables.DISTINCT_ROWS), "no_nota") == [("",), ("7",)]
+
+
 def test_daily_sales(data, deliver):
     stored = deliver(data.ledger, tables.LEDGER, ledger.keep_daily_sales, tables.DAILY_SALES)
     totals = F.count("*"), F.sum("jumlah_galon"), F.sum("total_pendapatan")
