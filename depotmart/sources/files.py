@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop storage."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,3 +49,12 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file that appears whole or not at all. Fails if it is already there."""
+    draft = f"{path}.{uuid4().hex}"
+    write_note(spark, draft, text)
+    storage, location = resolve(spark, path)
+    if storage.exists(location) or not storage.rename(resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
