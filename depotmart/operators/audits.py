@@ -93,7 +93,7 @@ def price_outliers(sales: DataFrame, factor: float = 2.0) -> DataFrame:
         .agg(F.min_by(price, F.struct(-F.col("count"), price)).alias("usual_price"))
     )
     return (
-        lookup(sales, usual, group, spread_by=["row_id"], how="inner")
+        lookup(sales, usual, group, how="inner")
         .where(~(price / F.col("usual_price")).between(1 / factor, factor))
         .select("row_id", "tanggal", "jenis_layanan", price, "usual_price")
     )

@@ -86,7 +86,7 @@ def edited_scopes(ledger: DataFrame, edits: DataFrame) -> DataFrame:
 def within_scopes(rows: DataFrame, scope: Column, scopes: DataFrame) -> DataFrame:
     """The rows whose ``scope`` is among ``scopes``."""
     scoped = rows.withColumn("scope", scope)
-    return lookup(scoped, scopes, ["scope"], spread_by=["row_id"], how="left_semi").drop("scope")
+    return lookup(scoped, scopes, ["scope"], how="left_semi").drop("scope")
 
 
 def fact_changes(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:

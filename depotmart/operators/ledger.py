@@ -121,7 +121,7 @@ def rejects(ledger: DataFrame) -> DataFrame:
         "bad_columns": F.when(keyless | repeat, F.col("null_keys")).otherwise(F.col("bad_columns")),
     }
     return (
-        lookup(rows, doubtful, list(content), spread_by=["row_id"], how="inner")
+        lookup(rows, doubtful, list(content), how="inner")
         .select("row_id", *named(verdict), "cells.*")
         .where("reason IS NOT NULL")
     )

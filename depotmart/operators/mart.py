@@ -53,12 +53,12 @@ def diagnose_facts(star: Star) -> DataFrame:
     facts = star.facts.distinct()
     incomplete = F.greatest(*quality.missing_values(facts).values())
     conflicts = facts.groupBy("id_transaksi").agg(F.count("*").alias("versions"))
-    facts = lookup(facts, conflicts.where("versions > 1"), FACTS.key, spread_by=FACTS.columns)
+    facts = lookup(facts, conflicts.where("versions > 1"), FACTS.key)
 
     known = F.lit(True)
     for key, dimension in foreign_keys(star).items():
         members = dimension.select(key).distinct().withColumn(f"has_{key}", F.lit(True))
-        facts = lookup(facts, members, [key], spread_by=FACTS.columns)
+        facts = lookup(facts, members, [key])
         known &= F.col(f"has_{key}").isNotNull()
 
     reason = (

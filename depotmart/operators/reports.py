@@ -25,11 +25,11 @@ def weekly_by_segment(star: Star) -> DataFrame:
     measures = {name: _measures()[name] for name in ("gallons", "litres", "revenue")}
     segment = ["jenis_pelanggan", "jenis_layanan"]
     facts = series.dated_facts(star.facts, star.dates)
-    facts = _labelled(facts, star.customers, "id_pelanggan", "jenis_pelanggan", salt="ds")
+    facts = _labelled(facts, star.customers, "id_pelanggan", "jenis_pelanggan")
     weeks = facts.groupBy("jenis_pelanggan", "id_layanan", week_end(F.col("ds")).alias("ds")).agg(
         *named(measures)
     )
-    weeks = _labelled(weeks, star.services, "id_layanan", "jenis_layanan", salt="ds")
+    weeks = _labelled(weeks, star.services, "id_layanan", "jenis_layanan")
     weeks = weeks.groupBy(*segment, "ds").agg(*_sums(measures))
     return series.gap_fill(weeks, segment, dict.fromkeys(measures, 0), step_days=7)
 
@@ -45,7 +45,7 @@ def monthly_rollup(star: Star) -> DataFrame:
         .groupBy("id_layanan", F.trunc("ds", "month").alias("month"))
         .agg(*named(measures))
     )
-    months = _labelled(months, star.services, "id_layanan", "jenis_layanan", salt="month")
+    months = _labelled(months, star.services, "id_layanan", "jenis_layanan")
     months = months.withColumns(
         {"year": F.date_format("month", "yyyy"), "month": F.date_format("month", "yyyy-MM")}
     )
@@ -145,8 +145,6 @@ def _sums(names: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _labelled(
-    rows: DataFrame, dimension: DataFrame, key: str, label: str, *, salt: str
-) -> DataFrame:
-    found = lookup(rows, labels(dimension, key, label), [key], spread_by=[salt])
+def _labelled(rows: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
+    found = lookup(rows, labels(dimension, key, label), [key])
     return found.withColumn(label, F.coalesce(label, F.lit(MISSING_LABEL)))

@@ -94,7 +94,7 @@ def mark_superseded(inspected: DataFrame) -> DataFrame:
     newest = newest_sound(inspected).withColumnRenamed("file_id", "newest")
     outdated = (F.col("verdict") == "ok") & (F.col("file_id") < F.col("newest"))
     return (
-        lookup(inspected, newest, ["file_name"], spread_by=["file_id"])
+        lookup(inspected, newest, ["file_name"])
         .withColumn("verdict", F.when(outdated, "superseded").otherwise(F.col("verdict")))
         .select(inspected.columns)
     )

@@ -1,10 +1,9 @@
 """Numbering, lagging and joining that stay parallel when one key holds most of the rows.
 
 The walk-in customer alone holds a large share of a ledger, so no step may give a customer, or a
-customer's day, to a single task.
-
-Numbering and lagging first run one light count to find the hot groups, and so should be given
-staged rows. Where there are none, what remains is a plain window.
+customer's day, to a single task. Every group is therefore cut into blocks of bounded size, whatever
+the size of the group or of the table. Numbering and lagging read their rows twice, the second time
+only the key columns, and so should be given staged rows.
 """
 
 from collections.abc import Sequence
@@ -13,12 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_BLOCK_BITS = 20
-SALTS = 16
-
-# A group is split if it has more than this many rows and more than this share of all rows.
-HOT_ROWS = 20_000
-HOT_SHARE = 1 / 8192
-_BUCKETS = 65_536
 
 
 def row_block() -> Column:
@@ -26,35 +19,20 @@ def row_block() -> Column:
     return F.shiftright("row_id", ROW_BLOCK_BITS)
 
 
-def in_hot_group(rows: DataFrame, by: Sequence[str]) -> Column:
-    """A condition that holds in every hot group, and in the few that share a bucket with one.
-
-    Groups are counted by hash bucket, which shuffles and collects a fixed number of counters.
-    """
-    bucket = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > HOT_ROWS).collect())
-    fair_size = HOT_SHARE * sum(sizes.values())
-    hot = [number for number, size in sizes.items() if size > fair_size]
-    return bucket.isin(hot) if hot else F.lit(False)
-
-
 def occurrence_number(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], block: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the zero-based position of each row in its group, by ``block`` then ``order``.
 
-    Each block of a hot group is numbered on its own and shifted by the sizes of the blocks before
-    it, so only one count per block meets in a task. Neither ``by`` nor ``block`` may be null.
+    Each block of a group is numbered on its own and shifted by the sizes of the blocks before it,
+    so only one count per block meets in a task. Neither ``by`` nor ``block`` may be null.
     """
-    hot, part = in_hot_group(rows, by), [*by, "_block"]
-    split = rows.withColumn("_block", F.when(hot, block))
+    split, part = rows.withColumn("_block", block), [*by, "_block"]
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = split.where(hot).groupBy(*part).count()
-    offsets = offsets.select(*part, F.sum("count").over(earlier).alias("_offset"))
-    within = Window.partitionBy(*part).orderBy(block, *order)
+    offsets = split.groupBy(part).count().select(*part, F.sum("count").over(earlier).alias("_offset"))
     return (
-        split.withColumn(name, F.row_number().over(within) - 1)
-        .join(offsets, part, "left")
+        split.withColumn(name, F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1)
+        .join(offsets.where("_offset IS NOT NULL"), part, "left")
         .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
     )
 
@@ -64,48 +42,27 @@ def previous_value(
 ) -> DataFrame:
     """Add ``name``: ``column`` of the group's previous row, by ``block`` then ``order``.
 
-    Each block of a hot group is lagged on its own, and its first row takes the last value of the
-    block before. None of ``by``, ``block`` and ``column`` may be null.
+    Each block of a group is lagged on its own, and its first row takes the last value of the block
+    before. None of ``by``, ``block`` and ``column`` may be null.
     """
-    hot, part = in_hot_group(rows, by), [*by, "_block"]
-    split = rows.withColumn("_block", F.when(hot, block))
+    split, part = rows.withColumn("_block", block), [*by, "_block"]
     across = Window.partitionBy(*by).orderBy("_block")
-    carried = split.where(hot).groupBy(*part).agg(F.max_by(column, F.struct(*order)).alias("_last"))
+    carried = split.groupBy(part).agg(F.max_by(column, F.struct(*order)).alias("_last"))
     carried = carried.select(*part, F.lag("_last").over(across).alias("_carried"))
-    within = Window.partitionBy(*part).orderBy(block, *order)
     return (
-        split.withColumn(name, F.lag(column).over(within))
-        .join(carried, part, "left")
+        split.withColumn(name, F.lag(column).over(Window.partitionBy(part).orderBy(*order)))
+        .join(carried.where("_carried IS NOT NULL"), part, "left")
         .select(*rows.columns, F.coalesce(name, "_carried").alias(name))
     )
 
 
-def lookup(
-    rows: DataFrame,
-    members: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-) -> DataFrame:
+def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``members``, which has each key once; null keys match each other.
 
-    ``members`` are broadcast if their size allows it. Otherwise a hash of ``spread_by`` salts the
-    rows of a hot key over several tasks, and adaptive execution splits those further. The salt is
-    not random, so a retried task sends each row where it went before.
+    Spark broadcasts the members if their size allows it. Otherwise the null-safe keys give both
+    sides a shuffle of their own, even right after an aggregate, and that is what lets adaptive
+    execution split the rows of a hot key over many tasks. No member is copied for any other key.
     """
-    if fits_broadcast(members):
-        members = F.broadcast(members)
-    else:
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        on = [*on, "_salt"]
     theirs = {key: f"_member_{key}" for key in on}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
-    joined = rows.join(members.withColumnsRenamed(theirs), matches, how)
-    return joined.drop("_salt", *theirs.values())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimiser puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows.join(members.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

@@ -80,8 +80,8 @@ def fact_preview(sales: DataFrame, size: int = 5) -> DataFrame:
 
 def with_stored_keys(sales: DataFrame, customers: DataFrame, services: DataFrame) -> DataFrame:
     """Attach the keys that stored dimensions give each sale; null where there is no such member."""
-    sales = lookup(sales, customers, CUSTOMERS.key, spread_by=["row_id"])
-    return lookup(sales, services, SERVICES.key, spread_by=["row_id"])
+    sales = lookup(sales, customers, CUSTOMERS.key)
+    return lookup(sales, services, SERVICES.key)
 
 
 def _with_transaction_id(numbered: DataFrame) -> DataFrame:

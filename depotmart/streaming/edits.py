@@ -70,7 +70,7 @@ def _demand_changes(target: Warehouse, batch_id: int) -> DataFrame:
     sales = target.read_batches(ROW_VERSION_LOG).where("digest IS NOT NULL")
     if batch_id != _BEFORE_ANY_EDIT:
         touched = sales.where(F.col(BATCH) == batch_id).select("digest").distinct()
-        sales = lookup(sales, touched, ["digest"], spread_by=["row_id"], how="left_semi")
+        sales = lookup(sales, touched, ["digest"], how="left_semi")
     counted_before = total(F.when(F.col(BATCH) < batch_id, F.col("weight"))) > 0
     counts_now = F.sum("weight") > 0
     return (

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depotmart.functions.keys import row_digest
 from depotmart.operators import audits, ledger
-from depotmart.operators.skew import SALTS
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import Warehouse
 from depotmart.streaming.runner import start
 from depotmart.tables import CELLS, DAILY_SALES, DISTINCT_ROWS, ENTRY_QUALITY
 
+SALTS = 16
+
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """The cells of each distinct keyed row, the first time they arrive.

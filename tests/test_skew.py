@@ -19,7 +19,7 @@ SHUFFLED = {
 def rows(spark):
     """Key 0 holds half of the rows."""
     columns = "id * 1000 - 5000 AS row_id", "if(id % 2 = 0, 0, id % 997) AS key", "id % 7 AS value"
-    return spark.range(ROWS).selectExpr(*columns)
+    return spark.range(ROWS, numPartitions=8).selectExpr(*columns)
 
 
 def largest_share(frame, column) -> float:
@@ -27,11 +27,6 @@ def largest_share(frame, column) -> float:
     return max(size for _, size, _ in sizes) / ROWS
 
 
-def test_only_the_hot_group_is_split(rows):
-    hot = rows.where(skew.in_hot_group(rows, ["key"]))
-    assert [tuple(row) for row in hot.groupBy("key").count().collect()] == [(0, ROWS // 2 + 45)]
-
-
 def test_numbering_equals_a_plain_window(spark, rows):
     numbered = skew.occurrence_number(rows, ["key"], ["row_id"], skew.row_block(), "n")
     assert_same_table(numbered, rows.selectExpr("*", f"row_number() {WHOLE_GROUP} - 1 AS n"))
@@ -51,37 +46,34 @@ def test_numbering_all_rows_as_one_group(rows):
     assert numbered.where("n * 1000 - 5000 != row_id").isEmpty()
 
 
-def test_without_hot_groups_numbering_is_one_shuffle(rows):
-    calm = rows.where("key != 0")
-    plan = plan_of(skew.occurrence_number(calm, ["key"], ["row_id"], skew.row_block(), "n"))
-    assert plan.count("Exchange") == 1 and "Join" not in plan
-
-
-def test_lookup_equals_a_plain_join_and_spreads_a_hot_key(spark, rows):
-    members = rows.where("key < 500").groupBy("key").agg(F.max("row_id").alias("label"))
+def test_a_walk_in_name_is_split_on_every_day(spark):
+    """The name holds a tenth of the rows, yet none of its 1,096 days is a large share of them."""
+    columns = "id * 1000 AS row_id", "id DIV 10 % 1096 AS day", "if(id % 10 = 0, -1, id) AS name"
+    sales = spark.range(2 * ROWS).selectExpr(*columns)
+    numbered = skew.occurrence_number(sales, ["day", "name"], ["row_id"], skew.row_block(), "n")
     with configured(spark, SHUFFLED):
-        found = skew.lookup(rows, members, ["key"], spread_by=["row_id"])
-        assert_same_table(found, rows.join(members, "key", "left").select(found.columns))
-        assert largest_share(found, "label") < 0.3
+        placed = numbered.withColumn("task", F.spark_partition_id()).where("name = -1")
+        days = placed.groupBy("day").agg(F.count_distinct("task"), F.max("n") + 1 - F.count("*"))
+        days = days.collect()
+    assert len(days) == 1096 and all(tasks > 1 and not gaps for _, tasks, gaps in days)
 
 
-def test_only_members_of_a_checked_size_are_broadcast(spark, rows):
+def test_only_members_of_a_checked_size_are_broadcast_and_none_is_copied(spark, rows):
     def plan_with(size):
-        members = spark.range(size).toDF("key")
-        return plan_of(skew.lookup(rows, members, ["key"], spread_by=["row_id"]))
+        return plan_of(skew.lookup(rows, spark.range(size).toDF("key"), ["key"]))
 
-    assert "Broadcast" in plan_with(1000) and "_salt" not in plan_with(1000)
-    assert "Broadcast" not in plan_with(10**7) and "_salt" in plan_with(10**7)
+    assert "Broadcast" in plan_with(1000)
+    assert "Broadcast" not in plan_with(10**7) and "Generate" not in plan_with(10**7)
 
 
-def test_adaptive_execution_can_split_a_lookup_further(spark, rows):
+def test_lookup_equals_a_plain_join_and_its_hot_key_is_split(spark, rows):
     tiny_limits = {
         "spark.sql.shuffle.partitions": 64,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     }
+    members = rows.where("key < 500").groupBy("key").agg(F.max("row_id").alias("label"))
     with configured(spark, {**SHUFFLED, **tiny_limits}):
-        found = skew.lookup(rows, rows.groupBy("key").count(), ["key"], spread_by=["row_id"])
-        found.collect()
-        assert "skew=true" in plan_of(found)
+        found = skew.lookup(rows, members, ["key"])
+        assert_same_table(found, rows.join(members, "key", "left").select(found.columns))
+        assert "skew=true" in plan_of(found) and largest_share(found, "label") < 0.3
