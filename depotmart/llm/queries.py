@@ -3,11 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotmart.llm import packing, repeats, simhash
+from depotmart.llm import (
+    decontamination,
+    importance,
+    packing,
+    repeats,
+    reputation,
+    sharding,
+    simhash,
+    token_counts,
+)
 from depotmart.llm.corpus import read_table
 from depotmart.llm.tokenizing import tokenizer_file
+from depotmart.llm.urls import ALLOW, BLOCK, Rule
+from depotmart.sources.scratch import new_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+SHARDS = 8
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def target_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labelled documents. The target is those of good quality that are not marked toxic."""
+    target = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return read_table(spark, sf_dir, "labels").select("doc_id", target.alias("target"))
+
+
+def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's words, greedy word pieces and unknown tokens."""
+    vocabulary = token_counts.Vocabulary.load(tokenizer_file(COUNTING_VOCABULARY))
+    return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), vocabulary)
+
+
+def quality_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's importance weight, and whether resampling keeps it."""
+    docs = read_table(spark, sf_dir, "documents")
+    sample = importance.resample(docs, target_labels(spark, sf_dir))
+    return sample.select("doc_id", "keep", "log_weight", "n_grams")
 
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,8 +67,37 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and with how many edits."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's verdict: by ``URL_RULES``, or else by how often its host serves junk."""
+    pages = read_table(spark, sf_dir, "pages")
+    outcomes = pages.select("url", reputation.looks_like_junk(F.col("html")).alias("bad"))
+    return reputation.judge_urls(pages, reputation.host_reputation(outcomes), URL_RULES)
+
+
 def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def virtual_slot_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's shard, of eight that are even by bytes, and its place there as ``slot``."""
+    store = sharding.SlotMapStore(spark, new_folder(spark, "slot-maps"))
+    placed = sharding.shard_documents(read_table(spark, sf_dir, "documents"), store, SHARDS)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
