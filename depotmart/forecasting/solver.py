@@ -56,12 +56,7 @@ def fit_batch(problems: pa.Array) -> pa.Array:
 
 
 def posterior_mode(t, z, x, changepoints, changepoint_scale, beta_scales) -> dict:
-    """Minimise the negative log posterior. A search that does not settle keeps its best point.
-
-    A feature that never varies keeps a weight of zero. It could only rescale the trend, and the
-    search would use that to shrink the trend out of reach of its prior, leaving it meaningless.
-    """
-    x = x * (np.ptp(x, axis=0) > 0)
+    """Minimise the negative log posterior. A search that does not settle keeps its best point."""
     basis = np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - changepoints, 0.0)])
     ridge = np.r_[np.full(2, TREND_SCALE**-2), np.zeros(len(changepoints))]
     lasso = np.r_[np.zeros(2), np.full(len(changepoints), 1 / changepoint_scale)]
@@ -104,6 +99,24 @@ def posterior_mode(t, z, x, changepoints, changepoint_scale, beta_scales) -> dic
     return {"k": k, "m": m, "sigma": np.sqrt(best.variance), "delta": delta, "beta": best.beta}
 
 
+def turn_errors(weeks, times, sigma, year_weeks, yearly_order, season_scale):
+    """The standard error of each change of slope at ``times``, with the season unknown too.
+
+    The fitted noise is scaled up for the degrees of freedom that the fit has used.
+    """
+    t = np.linspace(0, 1, weeks)
+    angles = np.outer(np.arange(weeks) * 2 * np.pi / year_weeks, np.arange(yearly_order) + 1)
+    bends = np.maximum(t[:, None] - times, 0.0)
+    terms = np.column_stack([bends, np.ones_like(t), t, np.sin(angles), np.cos(angles)])
+    scales = np.r_[np.full(len(times) + 2, TREND_SCALE), np.full(2 * yearly_order, season_scale)]
+    products = terms.T @ terms
+    covariance = np.linalg.inv(products + np.diag((sigma / scales) ** 2))
+    free_weeks = weeks - np.trace(covariance @ products) - len(times)
+    if free_weeks <= 2:
+        return np.full(len(times), np.inf)
+    return sigma * np.sqrt(covariance.diagonal()[: len(times)] * weeks / (free_weeks - 2))
+
+
 def _lasso_minimum(curvature, descent, start, penalty):
     """Minimise the quadratic around ``start`` plus ``penalty @ abs(w)`` with an active set."""
     curvature = curvature + np.diag(DAMPING * (1 + curvature.diagonal()))

@@ -2,44 +2,47 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotmart.forecasting import solver
 from depotmart.forecasting.fitting import fit_models
-from depotmart.forecasting.settings import REGRESSORS, YEAR_DAYS, ForecastSettings
+from depotmart.forecasting.settings import REGRESSORS, YEAR_DAYS, YEARLY_ORDER, ForecastSettings
 from depotmart.functions.dates import add_weeks
 
-# Looser than a forecast's prior, which is set to ignore all but enormous turns.
-TREND_SETTINGS = ForecastSettings(changepoint_scale=0.25)
+# A forecast's priors ignore all but enormous turns, and would let the season take any shape instead.
+TREND_SETTINGS = ForecastSettings(changepoint_scale=0.25, seasonality_scale=0.025)
 
-# With less than two years, a turn of the trend cannot be told from the yearly season.
-MIN_WEEKS = 104
 MIN_STRENGTH = 3.0
 
+_MODEL = ("first_week", "span_days", "n_weeks", "y_scale", "sigma")
+
 
 def fit_trends(
     weeks: DataFrame, keys: Sequence[str] = (), settings: ForecastSettings = TREND_SETTINGS
 ) -> DataFrame:
-    """Models of trend and yearly season alone, for the series long enough to separate the two.
+    """Models of trend and yearly season alone, for every series, however short.
 
     The regressors are held at zero. A customer who comes less often would otherwise have that
     explained by their count of open days, and show no trend at all.
     """
-    length = F.count("*").over(Window.partitionBy(*keys))
-    long_enough = weeks.withColumn("length", length).where(F.col("length") >= MIN_WEEKS)
-    plain = long_enough.drop("length").withColumns(dict.fromkeys(REGRESSORS, F.lit(0)))
-    return fit_models(plain, keys, settings)
+    return fit_models(weeks.withColumns(dict.fromkeys(REGRESSORS, F.lit(0))), keys, settings)
 
 
 def trend_breaks(
-    models: DataFrame, keys: Sequence[str] = (), min_strength: float = MIN_STRENGTH
+    models: DataFrame,
+    keys: Sequence[str] = (),
+    settings: ForecastSettings = TREND_SETTINGS,
+    min_strength: float = MIN_STRENGTH,
 ) -> DataFrame:
     """One row per turn of a fitted trend that stands out from the noise.
 
     Slopes are in log demand per year, about the relative growth. ``strength`` is the change of
-    slope in standard errors, as estimated from the weeks between the neighbouring turns.
+    slope in standard errors. These allow for the other turns and for how little is known about the
+    season, so the shorter a series is, the sharper it has to turn.
     """
-    change, after, at = F.col("change"), F.col("after"), F.col("at")
+    change, after = F.col("turns.change"), F.col("turns.after")
     before, per_year = after - change, F.col("y_scale") * YEAR_DAYS / F.col("span_days")
     kind = (
         F.when((before > 0) & (after < 0), "peak")
@@ -47,21 +50,32 @@ def trend_breaks(
         .when(change > 0, "upturn")
         .otherwise("downturn")
     )
-    order = Window.partitionBy(*keys).orderBy(at)
-    left, right = at - F.lag(at, 1, 0.0).over(order), F.lead(at, 1, 1.0).over(order) - at
-    standard_error = F.col("sigma") * F.sqrt(3 * F.pow(1 / left + 1 / right, 3) / F.col("n_weeks"))
-    breaks = _turns(models, keys).select(
+    week = F.rint(F.col("turns.at") * F.col("span_days") / 7)
+    breaks = _with_errors(_turns(models, keys), [*keys, *_MODEL], settings).select(
         *keys,
-        add_weeks(F.col("first_week"), F.rint(at * F.col("span_days") / 7)).alias("break_week"),
+        add_weeks(F.col("first_week"), week).alias("break_week"),
         kind.alias("kind"),
         (before * per_year).alias("slope_before"),
         (after * per_year).alias("slope_after"),
         (change * per_year).alias("slope_change"),
-        (F.abs(change) / standard_error).alias("strength"),
+        (F.abs(change) / F.col("error")).alias("strength"),
     )
     return breaks.where(F.col("strength") >= min_strength)
 
 
+def _with_errors(turns: DataFrame, model: Sequence[str], settings: ForecastSettings) -> DataFrame:
+    """Each turn as the struct ``turns``, beside the standard ``error`` of its change."""
+    season = YEAR_DAYS / 7, YEARLY_ORDER, settings.seasonality_scale
+
+    def errors(weeks: pa.Array, times: pa.Array, sigmas: pa.Array) -> pa.Array:
+        series = zip(weeks.to_pylist(), times.to_pylist(), sigmas.to_pylist(), strict=True)
+        return pa.array((solver.turn_errors(*one, *season) for one in series), pa.list_(pa.float64()))
+
+    error = F.arrow_udf(errors, "array<double>")("n_weeks", "turns.at", "sigma").alias("error")
+    gathered = turns.groupBy(*model).agg(F.collect_list(F.struct("at", "change", "after")).alias("turns"))
+    return gathered.select(*model, F.inline(F.arrays_zip("turns", error)))
+
+
 def _turns(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each turn's time ``at``, its ``change`` of slope and the slope ``after`` it.
 
@@ -70,7 +84,7 @@ def _turns(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     order, delta = Window.partitionBy(*keys).orderBy("changepoints"), F.col("delta")
     reverses = F.signum(delta) != F.signum(F.lag(delta).over(order))
-    model = [*keys, "first_week", "span_days", "n_weeks", "y_scale", "sigma"]
+    model = [*keys, *_MODEL]
     return (
         models.select(*model, "k", F.inline(F.arrays_zip("changepoints", "delta")))
         .where(delta != 0)

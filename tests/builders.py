@@ -51,6 +51,19 @@ def frame(spark, table, *rows):
     return spark.createDataFrame(values, table.ddl).coalesce(1).checkpoint()
 
 
+def data_folder(spark, folder, **contents) -> str:
+    """Write each named pair of a table and its rows, as dicts or tuples, into a data folder."""
+    for name, (table, rows) in contents.items():
+        rows = (row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows)
+        frame(spark, table, *rows).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def date_rows(*keys: int) -> list[tuple]:
+    days = ((key, datetime.strptime(str(key), "%Y%m%d").date()) for key in keys)
+    return [(key, d, d.day, f"{d:%A}", d.month, f"{d:%B}", d.year) for key, d in days]
+
+
 def ledger_of(spark, *rows):
     return frame(spark, LEDGER, *rows)
 
@@ -99,6 +112,11 @@ def weeks(name: str | None, demand, closed=None) -> list[tuple]:
     ]
 
 
+def from_a_sunday(rows: list[tuple]) -> list[tuple]:
+    """The weeks of a series whose first day is a Sunday, so that its day counts are not constant."""
+    return [(*rows[0][:4], 1, 1, rows[0][6]), *rows[1:]]
+
+
 def planted(trend=lambda t: 4 + 0.5 * t, length=260, noise=0.02, seed=1) -> list[float]:
     """Demand whose logarithm is a trend times a yearly wave, plus noise."""
     rng = random.Random(seed)

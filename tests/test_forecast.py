@@ -17,15 +17,16 @@ from depotmart.operators import series
 from depotmart.plans.forecast import backtest_and_publish
 from depotmart.sources.dataset import Dataset
 from depotmart.tables import FORECAST
-from tests.builders import FIRST_SUNDAY, WEEK_SCHEMA, planted, weeks
+from tests.builders import FIRST_SUNDAY, WEEK_SCHEMA, from_a_sunday, planted, weeks
 from tests.support import rows_of
 
 KEYS = ["series"]
 PREDICTED = ["forecast", "forecast_lower", "forecast_upper", "trend"]
 CLOSED = [3 * (week % 7 == 3) for week in range(260)]
 SHAPES = {
-    "planted": weeks("planted", planted()),
-    "kink": weeks("kink", planted(lambda t: 5 - 2 * abs(t - 0.5))),
+    "planted": from_a_sunday(weeks("planted", planted())),
+    "whole weeks": weeks("whole weeks", planted()),
+    "kink": from_a_sunday(weeks("kink", planted(lambda t: 5 - 2 * abs(t - 0.5)))),
     "closures": weeks("closures", [y / (1 + shut) for y, shut in zip(planted(), CLOSED)], CLOSED),
     "flat": weeks("flat", [50] * 9),
     "zero": weeks("zero", [0] * 9),
@@ -79,6 +80,12 @@ def test_a_planted_signal_is_recovered_and_continued(tables):
     assert list(history.trend[[0, 259]]) == pytest.approx([4, 4.5], abs=0.1)
 
 
+def test_a_constant_regressor_rescales_the_trend_but_not_the_forecast(tables):
+    whole, usual = tables["whole weeks"], tables["planted"]
+    assert list(whole.forecast[1:]) == pytest.approx(list(usual.forecast[1:]), rel=0.03)
+    assert whole.trend.max() < 0.1 * usual.trend.min()
+
+
 def test_the_trend_follows_a_kink_and_closures_lower_the_forecast(tables):
     assert tables["kink"].trend.idxmax() == pytest.approx(130, abs=10)
     fitted, shut = tables["closures"].forecast[:260], np.array(CLOSED) > 0
@@ -144,7 +151,7 @@ def test_holdout_scores(shapes):
 
 
 def test_test_weeks_never_change_the_fit(spark):
-    changed = weeks("changed", planted()[:208] + [1.0] * 52)
+    changed = from_a_sunday(weeks("changed", planted()[:208] + [1.0] * 52))
     scored = by_series(backtest.holdout(frame_of(spark, SHAPES["planted"], changed), KEYS), "ds")
     assert list(scored["planted"].yhat[:208]) == list(scored["changed"].yhat[:208])
 
@@ -189,7 +196,7 @@ def test_prior_search_marks_one_best_point_and_includes_the_default(shapes):
     order = ["mae", "changepoint_scale", "seasonality_scale"]
     searched = by_series(backtest.prior_scale_search(shapes, KEYS), order)
     default = by_series(backtest.holdout_scores(backtest.holdout(shapes, KEYS), KEYS), "mae")
-    assert set(searched) == {"planted", "kink", "closures", "returns late"}
+    assert set(searched) == {"planted", "whole weeks", "kink", "closures", "returns late"}
     for name, grid in searched.items():
         assert list(grid.is_best) == [True] + [False] * 8 and grid.train_rmse.nunique() > 1
         usual = grid.query("changepoint_scale == 0.01 and seasonality_scale == 5")
@@ -215,6 +222,18 @@ def test_a_real_turn_is_found_and_noise_rarely_passes_for_one(spark):
     assert (turn.slope_before, turn.slope_after) == pytest.approx((0.6, -0.6), abs=0.1)
 
 
+def test_short_series_are_examined_too(spark):
+    lengths = [2, 3, 5, 8, 13, 20, 30, 45, 55, 70, 85, 100] * 20
+    noise = [weeks(f"noise {n}", planted(length=size, noise=0.4, seed=n)) for n, size in enumerate(lengths)]
+    peak = weeks("peak", planted(lambda t: 5 - 4 * abs(t - 0.5), length=70, noise=0.1))
+    models = trends.fit_trends(frame_of(spark, peak, *noise), KEYS).checkpoint()
+    assert models.where("sigma > 0").count() == len(noise) + 1
+    breaks = trends.trend_breaks(models, KEYS).collect()
+    (turn,) = [row for row in breaks if row.series == "peak"]
+    assert turn.kind == "peak" and len(breaks) - 1 <= 0.03 * len(noise)
+    assert (turn.break_week - FIRST_SUNDAY).days / 7 == pytest.approx(35, abs=5)
+
+
 def test_the_pooled_model_sees_only_earlier_weeks(spark):
     def predictions(last_two):
         known = weeks("known", planted(length=38, noise=0.3) + last_two)

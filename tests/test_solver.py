@@ -4,7 +4,7 @@ import pytest
 
 from depotmart.forecasting import solver
 from tests import model_math
-from tests.builders import planted, weeks
+from tests.builders import from_a_sunday, planted, weeks
 
 COLUMNS = ["series", "ds", "y", "is_libur", "is_buka", "is_weekend", "lag_1"]
 SERIES = {
@@ -15,19 +15,21 @@ SERIES = {
 }
 
 
-def solve(demand, scale=0.01):
-    t, target, x = model_math.design_of(pd.DataFrame(weeks("a", demand), columns=COLUMNS))
+def without_day_counts(rows):
+    return [(*row[:3], 0, 0, 0, row[6]) for row in rows]
+
+
+def solve(demand, scale=0.01, start=list):
+    t, target, x = model_math.design_of(pd.DataFrame(start(weeks("a", demand)), columns=COLUMNS))
     problem = t, target / target.max(), x, model_math.changepoints_of(t)
     return solver.posterior_mode(*problem, scale, model_math.BETA_SCALES), problem
 
 
 @pytest.mark.parametrize("scale", [0.001, 0.01, 0.5])
 @pytest.mark.parametrize("name", SERIES)
-def test_no_nudge_of_any_coefficient_improves_the_posterior(name, scale):
-    model, (t, z, x, changepoints) = solve(SERIES[name], scale)
-    constant = np.ptp(x, axis=0) == 0
-    assert constant.any() and not model["beta"][constant].any()
-    problem = t, z, np.where(constant, 0, x), changepoints
+@pytest.mark.parametrize("start", [list, from_a_sunday])
+def test_no_nudge_of_any_coefficient_improves_the_posterior(name, scale, start):
+    model, problem = solve(SERIES[name], scale, start)
     best = model_math.negative_log_posterior(model, *problem, scale)
     for field, value in model.items():
         for direction in np.eye(np.size(value)).reshape(-1, *np.shape(value)):
@@ -36,14 +38,26 @@ def test_no_nudge_of_any_coefficient_improves_the_posterior(name, scale):
                 assert model_math.negative_log_posterior(nudged, *problem, scale) > best - 1e-4
 
 
+@pytest.mark.parametrize("name", SERIES)
+def test_trading_the_trend_against_a_constant_regressor_gains_nothing(name):
+    model, problem = solve(SERIES[name])
+    best = model_math.negative_log_posterior(model, *problem)
+    for factor in (0.5, 0.9, 1.1, 2.0):
+        beta = model["beta"] * factor
+        beta[21] += (factor - 1) / 7
+        rescaled = {field: np.divide(model[field], factor) for field in ("k", "m", "delta")}
+        rescaled |= {"beta": beta, "sigma": model["sigma"]}
+        assert model_math.negative_log_posterior(rescaled, *problem) > best - 1e-3
+
+
 def test_a_straight_trend_bends_by_far_less_than_the_noise():
-    model, (t, _, x, changepoints) = solve(SERIES["smooth"])
+    model, (t, _, x, changepoints) = solve(SERIES["smooth"], start=without_day_counts)
     trend = model_math.mean_of(model, t, np.zeros_like(x), changepoints)
     assert model_math.least_squares_rmse(t, trend, t) < model["sigma"] / 4
 
 
 def test_a_kink_is_found_with_few_changepoints():
-    kinked, (*_, changepoints) = solve(SERIES["kinked"])
+    kinked, (*_, changepoints) = solve(SERIES["kinked"], start=without_day_counts)
     assert changepoints[np.argmin(kinked["delta"])] == pytest.approx(0.5, abs=0.04)
     assert np.count_nonzero(kinked["delta"]) <= 5
 
