@@ -13,15 +13,13 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotmart.errors import SettingError
 from depotmart.operators.customers import customer_sales
 from depotmart.operators.frames import spread
 from depotmart.sources.scratch import cut_lineage
 
-# How many times more common the right spelling must be. Among short names one letter often makes
-# another real name, so they need far more evidence.
-DOMINANCE = 3
-SHORT_NAME_DOMINANCE = 100
-SHORT_NAME_LENGTH = 8
+DOMINANCE = 3.0
+CROWDED_LENGTH = 10
 
 # Each accented Latin letter with its base letter.
 _BASE_LETTERS = {
@@ -31,18 +29,26 @@ _BASE_LETTERS = {
 }
 
 
-def resolve_aliases(sales: DataFrame) -> DataFrame:
+def resolve_aliases(
+    sales: DataFrame, dominance: float = DOMINANCE, crowded_length: int = CROWDED_LENGTH
+) -> DataFrame:
     """Every customer with the member that survives in their place, which may be themselves.
 
     Customer types stay apart, as in the star: the survivor is the member of the same type whose
     spelling is the commonest. ``match`` is ``self``, ``formatting`` or ``typo``.
+
+    The right spelling must be ``dominance * (1 + 2 ** (crowded_length - its length))`` times as
+    common as its typo, because the shorter a name is, the likelier one slip makes another real one.
     """
+    if dominance <= 1:
+        raise SettingError("dominance must be above 1")
     members = customer_sales(sales).withColumn("folded", fold_name(F.col("nama_pelanggan")))
     members = cut_lineage(members.withColumn("form", F.unhex(F.md5("folded"))))
     forms = members.groupBy("form", "folded").agg(F.sum("fact_rows").alias("uses"))
+    links = _typo_links(forms, dominance, crowded_length)
     clustered = cut_lineage(
         members.join(forms.drop("folded"), "form")
-        .join(_follow_to_root(_typo_links(forms)), "form", "left")
+        .join(_follow_to_root(links), "form", "left")
         .withColumn("cluster", F.coalesce("parent", "form"))
     )
     rank = F.struct("uses", "fact_rows", "nama_pelanggan", "id_pelanggan", "form")
@@ -86,7 +92,7 @@ def slip_patterns(name: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), at)))
 
 
-def _typo_links(forms: DataFrame) -> DataFrame:
+def _typo_links(forms: DataFrame, dominance: float, crowded_length: int) -> DataFrame:
     """Each mistyped ``form`` with its ``parent``: the commonest form one slip away.
 
     Words with a digit must agree exactly, because ``blok a12`` and ``blok a13`` are two homes. The
@@ -95,8 +101,7 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     name = F.col("folded")
     addresses = F.filter(F.split(name, " "), lambda word: word.rlike("[0-9]"))
     leader = F.max(F.struct("uses", "size", "form")).over(Window.partitionBy("slip", "addresses"))
-    short = F.col("leader.size") < SHORT_NAME_LENGTH
-    needed = F.when(short, SHORT_NAME_DOMINANCE).otherwise(DOMINANCE)
+    needed = dominance * (1 + F.pow(2.0, crowded_length - F.col("leader.size")))
     return (
         spread(forms.where(name != ""), ["form"])
         .withColumns({"size": F.length(name), "addresses": F.xxhash64(addresses)})
