@@ -1,8 +1,9 @@
-"""Who the ledger's customers are, behind their spellings and keys."""
+"""Who the customers are, behind their spellings and keys, and whether they keep buying."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotmart.operators import aliases, customers, ledger, sketches
+from depotmart.operators import aliases, customers, ledger, retention, sketches
+from depotmart.queries.inputs import dated_facts
 from depotmart.sources.dataset import Dataset
 from depotmart.sources.scratch import cut_lineage
 from depotmart.tables import SALE_KEYS
@@ -33,3 +34,13 @@ def customer_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that hold 0.2% of the ledger or more, such as catch-all walk-in entries."""
     return sketches.heavy_customers(Dataset(spark, data_dir).ledger)
+
+
+def customer_refill_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call list for deliveries: when each customer's next refill is due, and who has stopped."""
+    return retention.refills_due(dated_facts(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers still buy later, and the profit each has brought."""
+    return retention.cohort_retention(dated_facts(spark, data_dir))

@@ -33,3 +33,33 @@ FROM (
     FROM ({LEDGER_CLEAN})
 )
 WHERE old_type <> new_type"""
+
+CUSTOMER_REFILL_DUE = """
+WITH dated AS (FROM mart_penjualan JOIN mart_waktu USING (id_waktu)), bought AS (
+    SELECT id_pelanggan, tanggal, sum(jumlah_galon)::BIGINT AS gallons,
+        tanggal - lag(tanggal) OVER (PARTITION BY id_pelanggan ORDER BY tanggal) AS gap
+    FROM dated GROUP BY id_pelanggan, tanggal HAVING gallons > 0
+)
+SELECT id_pelanggan, count(*) AS purchases, max(tanggal) AS last_date,
+    quantile_disc(gallons, 0.5) AS usual_gallons, quantile_disc(gap, 0.5) AS usual_gap,
+    last_date + usual_gap::INT AS due_date,
+    CASE WHEN purchases = 1 THEN 'single' WHEN today - last_date > 2 * max(gap) THEN 'lapsed'
+        WHEN due_date <= today THEN 'due' ELSE 'stocked' END AS state
+FROM bought, (SELECT max(tanggal) AS today FROM dated) GROUP BY id_pelanggan, today"""
+
+CUSTOMER_COHORT_RETENTION = """
+WITH dated AS (
+    SELECT *, date_trunc('month', tanggal) AS month,
+        min(month) FILTER (jumlah_galon > 0) OVER (PARTITION BY id_pelanggan) AS joined
+    FROM mart_penjualan JOIN mart_waktu USING (id_waktu)
+), spine AS (
+    SELECT joined, count(DISTINCT id_pelanggan) AS cohort_size,
+        unnest(generate_series(joined, (SELECT max(month) FROM dated), INTERVAL 1 MONTH)) AS month
+    FROM dated WHERE joined IS NOT NULL GROUP BY joined
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, date_diff('month', joined, month) AS months_since,
+    cohort_size, count(DISTINCT id_pelanggan) FILTER (jumlah_galon > 0) AS active_customers,
+    active_customers / cohort_size AS retention, coalesce(sum(jumlah_galon), 0)::BIGINT AS gallons,
+    coalesce(sum(total_laba), 0)::BIGINT AS profit,
+    sum(profit) OVER (PARTITION BY joined ORDER BY month) / cohort_size AS profit_per_customer
+FROM spine LEFT JOIN dated USING (joined, month) GROUP BY joined, month, cohort_size"""
