@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from depotmart import tables
-from depotmart.errors import DepotMartError
+from depotmart.errors import DepotMartError, SettingError
 from depotmart.forecasting.settings import CUSTOMER_DEFAULTS, DEFAULTS, ForecastSettings
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS
 from depotmart.plans import corrections, forecast, load, mart, models
 from depotmart.queries.index import QUERIES
 from depotmart.session import get_session
+from depotmart.sources.catalog import CATALOG_PREFIX, Catalog, Target
 from depotmart.sources.dataset import read_mart
 from depotmart.sources.ledger_source import FORMATS, read_ledger
+from depotmart.sources.scratch import Scratch
 from depotmart.sources.sheet_folder import read_exports
 from depotmart.sources.warehouse import Warehouse
 from depotmart.streaming import edits, features, ledger, sheets, star
@@ -34,7 +36,8 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "publish nothing if any cell is unreadable"},
     "edits": {"required": True, "help": "Parquet files of ledger edits"},
     "mart": {"required": True, "help": "a warehouse, a data folder or catalog:<database>"},
-    "target": {"required": True, "help": "the warehouse folder to write to"},
+    "target": {"required": True, "help": "a warehouse folder to write to, or catalog:<database>"},
+    "into": {"required": True, "help": "the catalog database whose tables are replaced"},
     "database": {"help": "also list the written tables in this catalog database"},
     "horizon": {"type": int, "help": "weeks to forecast"},
     "closed-days": {"type": int, "help": "days without sales assumed per future week"},
@@ -63,8 +66,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("depotmart").setLevel(logging.INFO)
+    spark = get_session(f"depotmart {args.command}")
     try:
-        stream = args.run(get_session(f"depotmart {args.command}"), args)
+        with Scratch(spark) as args.scratch:
+            stream = args.run(spark, args)
     except DepotMartError as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
@@ -97,34 +102,41 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 def _run(spark, args):
     """Load a folder of sheet exports, then backtest and publish the forecast."""
     exports = read_exports(spark, args.source)
-    forecast.load_and_forecast(exports, _target(spark, args), _settings(args), args.key_digits)
+    forecast.load_and_forecast(exports, _replaced(spark, args), _settings(args), args.key_digits)
+
+
+@_command("refresh-catalog", "source", "into", "key-digits", *_FUTURE, *_PRIORS, "train-fraction")
+def _refresh_catalog(spark, args):
+    """Like run, but replace the managed tables of a catalog database."""
+    exports, target = read_exports(spark, args.source), Catalog(spark, args.into)
+    forecast.load_and_forecast(exports, target, _settings(args), args.key_digits)
 
 
 @_command("load", *_LEDGER, *_TARGET, "key-digits", "strict")
 def _load(spark, args):
     """Replace the star with that of a ledger."""
     job = load.load_star_strictly if args.strict else load.load_star
-    job(_ledger(spark, args), _target(spark, args), args.key_digits)
+    job(_ledger(spark, args), _replaced(spark, args), args.key_digits)
 
 
 @_command("load-sheets", "source", *_TARGET, "key-digits")
 def _load_sheets(spark, args):
     """Replace the star with that of a folder of sheet exports."""
     exports = read_exports(spark, args.source)
-    load.load_star_from_sheets(exports, _target(spark, args), args.key_digits)
+    load.load_star_from_sheets(exports, _replaced(spark, args), args.key_digits)
 
 
 @_command("forecast", "mart", *_TARGET, *_FUTURE, *_PRIORS, "train-fraction")
 def _forecast(spark, args):
     """Backtest and publish the whole business's weekly forecast."""
-    forecast.backtest_and_publish(*_demand(spark, args), _target(spark, args), _settings(args))
+    forecast.backtest_and_publish(*_demand(spark, args), _replaced(spark, args), _settings(args))
 
 
 @_command("forecast-customers", "mart", *_TARGET, *_FUTURE, *_PRIORS)
 def _forecast_customers(spark, args):
     """Fit and publish a forecast for every customer."""
     settings = _settings(args, CUSTOMER_DEFAULTS)
-    forecast.publish_customer_forecast(*_demand(spark, args), _target(spark, args), settings)
+    forecast.publish_customer_forecast(*_demand(spark, args), _replaced(spark, args), settings)
 
 
 @_command("fit-models", "mart", *_TARGET, *_PRIORS)
@@ -150,7 +162,7 @@ def _score_models(spark, args):
 @_command("copy-mart", "mart", *_TARGET)
 def _copy_mart(spark, args):
     """Copy a star into a warehouse, for ledgers to be merged into."""
-    load.publish_star(_star(spark, args), _target(spark, args))
+    load.publish_star(_star(spark, args), _replaced(spark, args))
 
 
 @_command("merge", *_LEDGER, *_TARGET, "key-digits")
@@ -241,11 +253,21 @@ def _query(spark, args):
 
 
 def _target(spark: SparkSession, args: Namespace) -> Warehouse:
+    if args.target.startswith(CATALOG_PREFIX):
+        raise SettingError(f"{args.command} needs a warehouse folder; --database lists its tables")
     return Warehouse(spark, args.target, args.database)
 
 
+def _replaced(spark: SparkSession, args: Namespace) -> Target:
+    """The target of a job that only replaces whole tables, which a catalog can be too."""
+    if args.target.startswith(CATALOG_PREFIX):
+        return Catalog(spark, args.target.removeprefix(CATALOG_PREFIX))
+    return _target(spark, args)
+
+
 def _ledger(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_ledger(spark, args.source, args.format, blank_as_null=args.blank_as_null)
+    options = {"blank_as_null": args.blank_as_null, "scratch": args.scratch}
+    return read_ledger(spark, args.source, args.format, **options)
 
 
 def _edits(spark: SparkSession, args: Namespace) -> DataFrame:

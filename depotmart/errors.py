@@ -23,6 +23,14 @@ class MissingColumnsError(DepotMartError):
         self.columns = list(columns)
 
 
+class MalformedCsvError(DepotMartError):
+    """A CSV file's quoting is broken, so its records cannot be told apart."""
+
+
+class PendingMergeError(DepotMartError):
+    """A table is read between the two halves of a merge that was cut short."""
+
+
 class ChecksFailedError(DepotMartError):
     """A quality gate failed; ``report`` holds the violations of every check, passed or not."""
 

@@ -9,8 +9,10 @@ from depotmart.functions.numeric import total
 from depotmart.functions.parsing import parse_currency, parse_day_first_date
 from depotmart.functions.text import null_to_blank, strip
 from depotmart.operators import ledger
+from depotmart.operators.edits import raw_id_scope, within_scopes
 from depotmart.operators.frames import named
 from depotmart.operators.skew import lookup
+from depotmart.sources.scratch import Scratch
 from depotmart.tables import MONEY, REQUIRED
 
 
@@ -43,8 +45,13 @@ def hidden_duplicates(raw: DataFrame) -> DataFrame:
 
     ``extra_gallons`` and ``extra_revenue`` are what all but the first of them add to the totals.
     A group's ids are listed in one row, which is small because exact repeats are removed first.
+    Only rows whose receipt, day and name occur twice are compared in full; a count finds them.
     """
-    sales = ledger.read_cells(ledger.validate(raw.where(strip(F.col("no_nota")) != "")))
+    receipts = raw.where(strip(F.col("no_nota")) != "")
+    occasion = F.xxhash64(strip(F.col("no_nota")), raw_id_scope())
+    repeated = receipts.groupBy(occasion.alias("scope")).count().where("count > 1").drop("count")
+    suspects = within_scopes(receipts, occasion, Scratch(raw.sparkSession).stage(repeated))
+    sales = ledger.read_cells(ledger.validate(suspects))
     extra_copies = F.count("*") - 1
     return (
         sales.where(ledger.is_readable())

@@ -37,33 +37,29 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphan_keys(star: Star) -> DataFrame:
     """Key values that facts use and their dimension lacks, with the sales each one hides."""
-    return union_all(
-        quality.orphan_keys(star.facts, dimension, key).select(
-            F.lit(key).alias("key_column"),
-            F.col(key).cast("string").alias("key_value"),
-            "fact_rows",
-            "gallons",
-        )
-        for key, dimension in foreign_keys(star).items()
-    )
+    return quality.orphan_keys(star.facts, foreign_keys(star))
 
 
-def diagnose_facts(star: Star) -> DataFrame:
-    """The distinct facts, each with the first ``reason`` to quarantine it, or null if sound."""
-    facts = star.facts.distinct()
-    incomplete = F.greatest(*quality.missing_values(facts).values())
-    conflicts = facts.groupBy("id_transaksi").agg(F.count("*").alias("versions"))
-    facts = lookup(facts, conflicts.where("versions > 1"), FACTS.key)
+def conflicting_ids(distinct_facts: DataFrame) -> DataFrame:
+    """The transaction ids that stand on different facts."""
+    return distinct_facts.groupBy(*FACTS.key).count().where("count > 1").drop("count")
 
-    known = F.lit(True)
-    for key, dimension in foreign_keys(star).items():
-        members = dimension.select(key).distinct().withColumn(f"has_{key}", F.lit(True))
-        facts = lookup(facts, members, [key])
-        known &= F.col(f"has_{key}").isNotNull()
 
+def diagnose_facts(distinct: Star, conflicts: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The distinct facts, each with the first ``reason`` to quarantine it, or null if sound.
+
+    They are joined only to the faulty keys, from ``conflicting_ids`` and ``orphan_keys``. Given
+    those staged, Spark sees how few they are and leaves the facts where they lie.
+    """
+    incomplete = F.greatest(*quality.missing_values(distinct.facts).values())
+    facts = lookup(distinct.facts, conflicts.withColumn("conflicting", F.lit(True)), FACTS.key)
+    for key in foreign_keys(distinct):
+        value = F.col("key_value").cast(FACTS.types[key]).alias(key)
+        unknown = orphans.where(F.col("key_column") == key)
+        facts = lookup(facts, unknown.select(value, F.lit(True).alias(f"unknown_{key}")), [key])
     reason = (
-        F.when(F.col("versions").isNotNull(), "conflicting_id")
+        F.when(F.col("conflicting"), "conflicting_id")
         .when(incomplete, "missing_value")
-        .when(~known, "unknown_key")
+        .when(F.coalesce(*(f"unknown_{key}" for key in foreign_keys(distinct))), "unknown_key")
     )
     return facts.select(*FACTS.columns, reason.alias("reason"))

@@ -1,6 +1,8 @@
 """Quality gates. Each check is a lazy one-row report; ``enforce`` runs several as one action."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +32,14 @@ def null_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that the dimension lacks, with the facts and gallons behind each.
-
-    Facts are counted per key before the join, so a hot key is one row by then.
-    """
-    used = facts.groupBy(key).agg(
-        F.count("*").alias("fact_rows"), total("jumlah_galon").alias("gallons")
-    )
-    return used.join(dimension, key, "left_anti")
-
-
-def check_non_empty(name: str, rows: DataFrame) -> DataFrame:
-    """One violation if there is no row."""
-    return _report(name, rows.limit(1), 1 - F.count("*"))
+def missing_count(rows: DataFrame) -> Column:
+    """Aggregate: the number of null or NaN values in all columns together."""
+    return reduce(add, map(F.count_if, missing_values(rows).values()))
 
 
 def check_no_nulls(name: str, rows: DataFrame) -> DataFrame:
     """One violation per null or NaN value."""
-    return _report(name, null_profile(rows), total("null_count"))
+    return _report(name, rows, missing_count(rows))
 
 
 def check_unique(name: str, rows: DataFrame, key: str) -> DataFrame:
@@ -56,20 +47,37 @@ def check_unique(name: str, rows: DataFrame, key: str) -> DataFrame:
     return _report(name, rows.groupBy(key).count(), total(F.col("count") - 1))
 
 
-def check_foreign_key(name: str, facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """One violation per fact whose key the dimension lacks."""
-    return _report(name, orphan_keys(facts, dimension, key), total("fact_rows"))
+def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The values of each key column that its dimension lacks, with the facts and gallons behind each.
 
+    One scan counts the facts per value of every key, so a hot key is one row before any join.
+    """
 
-def check_readable(typed: DataFrame) -> DataFrame:
-    """One report row per kind of fault, with a violation for each typed ledger row that has it."""
-    counts = {fault: F.count_if(found) for fault, found in ledger.faults().items()}
-    return typed.agg(*named(counts)).unpivot([], list(counts), "check_name", "violations")
+    def entry(key: str) -> Column:
+        return F.struct(F.lit(key).alias("key_column"), F.col(key).cast("string").alias("key_value"))
+
+    used = (
+        facts.select(F.inline(F.array(*map(entry, dimensions))), "jumlah_galon")
+        .groupBy("key_column", "key_value")
+        .agg(F.count("*").alias("fact_rows"), total("jumlah_galon").alias("gallons"))
+    )
+    known = union_all(rows.select(entry(key).alias("entry")) for key, rows in dimensions.items())
+    return used.join(known.select("entry.*"), ["key_column", "key_value"], "left_anti")
 
 
-def star_checks(star: Star) -> list[DataFrame]:
-    """What must hold before a star is published."""
-    return [check_no_nulls("missing_value", star.facts), *key_checks(star)]
+def check_foreign_keys(facts: DataFrame, **checks: tuple[str, DataFrame]) -> DataFrame:
+    """For each named key column and dimension, one violation per fact whose key is not in it."""
+    orphans = orphan_keys(facts, dict(checks.values()))
+    counts = {
+        name: total(F.when(F.col("key_column") == key, F.col("fact_rows")))
+        for name, (key, _) in checks.items()
+    }
+    return _reports(orphans, counts)
+
+
+def check_readable(typed: DataFrame) -> DataFrame:
+    """One report row per kind of fault, with a violation for each typed ledger row that has it."""
+    return _reports(typed, {fault: F.count_if(found) for fault, found in ledger.faults().items()})
 
 
 def key_checks(star: Star) -> list[DataFrame]:
@@ -77,8 +85,11 @@ def key_checks(star: Star) -> list[DataFrame]:
     return [
         check_unique("duplicate_transaction", star.facts, "id_transaksi"),
         check_unique("duplicate_date_key", star.dates, "id_waktu"),
-        check_foreign_key("unknown_customer", star.facts, star.customers, "id_pelanggan"),
-        check_foreign_key("unknown_service", star.facts, star.services, "id_layanan"),
+        check_foreign_keys(
+            star.facts,
+            unknown_customer=("id_pelanggan", star.customers),
+            unknown_service=("id_layanan", star.services),
+        ),
     ]
 
 
@@ -87,9 +98,9 @@ def violations(checks: Iterable[DataFrame]) -> dict[str, int]:
     return dict(union_all(checks).collect())
 
 
-def enforce(checks: Iterable[DataFrame]) -> None:
-    """Finish every check, then fail if any has a violation."""
-    report = violations(checks)
+def enforce(checks: Iterable[DataFrame], **counted: int) -> None:
+    """Finish every check, then fail if any has a violation, or if any was ``counted`` earlier."""
+    report = counted | violations(checks)
     if any(report.values()):
         raise ChecksFailedError(report)
 
@@ -128,3 +139,7 @@ def stage_row_counts(raw: DataFrame) -> DataFrame:
 
 def _report(name: str, rows: DataFrame, violations: Column) -> DataFrame:
     return rows.agg(F.lit(name).alias("check_name"), violations.alias("violations"))
+
+
+def _reports(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    return rows.agg(*named(counts)).unpivot([], list(counts), "check_name", "violations")

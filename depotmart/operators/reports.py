@@ -24,11 +24,13 @@ def weekly_by_segment(star: Star) -> DataFrame:
     """Gap-free weekly gallons, litres and revenue per customer type and service."""
     measures = {name: _measures()[name] for name in ("gallons", "litres", "revenue")}
     segment = ["jenis_pelanggan", "jenis_layanan"]
-    facts = series.dated_facts(star.facts, star.dates)
-    facts = _labelled(facts, star.customers, "id_pelanggan", "jenis_pelanggan")
-    weeks = facts.groupBy("jenis_pelanggan", "id_layanan", week_end(F.col("ds")).alias("ds")).agg(
-        *named(measures)
+    weeks = (
+        series.dated_facts(star.facts, star.dates)
+        .groupBy("id_pelanggan", "id_layanan", week_end(F.col("ds")).alias("ds"))
+        .agg(*named(measures))
     )
+    weeks = _labelled(weeks, star.customers, "id_pelanggan", "jenis_pelanggan")
+    weeks = weeks.groupBy("jenis_pelanggan", "id_layanan", "ds").agg(*_sums(measures))
     weeks = _labelled(weeks, star.services, "id_layanan", "jenis_layanan")
     weeks = weeks.groupBy(*segment, "ds").agg(*_sums(measures))
     return series.gap_fill(weeks, segment, dict.fromkeys(measures, 0), step_days=7)

@@ -6,18 +6,25 @@ native patterns instead, and each is read under its own header. The input has on
 size of one export; the number of exports is what grows.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotmart.errors import MissingColumnsError
 from depotmart.functions.text import null_to_blank, strip
 from depotmart.operators import ledger
 from depotmart.operators.frames import computed_once, named
 from depotmart.operators.skew import lookup
-from depotmart.tables import REQUIRED, SHEET_HEADERS
-
-# Possessive quantifiers never backtrack, so cells of any length match in constant stack space.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
-_CELL = r',((?:[^",]++|"[^"]*+"?+)*+)'
+from depotmart.tables import CELLS, NOTE_HEADERS, REQUIRED, SHEET_HEADERS
+
+# A quote opens a cell only at its start; anywhere else it is plain text. Possessive quantifiers
+# never backtrack, so cells of any length match in constant stack space.
+_OPENED = r'"(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_OPENED}"?+|"|\r(?!\n))++'
+_CELL = rf',((?:{_OPENED}"?+)?+[^,]*+)'
+ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+WELL_QUOTED = rf'^(?:(?:{_OPENED}"|(?!")[^,]*+)(?:,|\z))*+\z'
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 _FILE_BLOCK_BITS = 10
@@ -100,20 +107,23 @@ def mark_superseded(inspected: DataFrame) -> DataFrame:
     )
 
 
-def as_ledger(exports: DataFrame) -> DataFrame:
-    """All records as one raw ledger, for exports that are consecutive parts of a single sheet.
+def as_ledger(records: DataFrame) -> DataFrame:
+    """One raw ledger from the records of a sheet's files, each read under its own header.
 
-    ``file_id`` must be below 2**31. Cells outside the required ten are gathered into one.
+    ``records`` has ``file``, ``saved_at``, ``text`` and a ``row_id`` that is null for a header. No
+    time of entry is known but the time of saving. Unknown cells are gathered into ``extra``.
     """
-    row_id = F.shiftleft("file_id", 32) + F.col("record_no")
-    records = _records(exports).where("record_no IS NOT NULL")
-    return records.select(row_id.alias("row_id"), *REQUIRED, F.to_json("others").alias("extra"))
-
-
-def missing_columns(exports: DataFrame) -> DataFrame:
-    """The distinct required columns that some file with records lacks."""
-    files = _open(exports).where("record_count > 0")
-    return files.select(F.explode("missing_columns").alias("column_name")).distinct()
+    headers = records.where("row_id IS NULL").select("file", "text")
+    layouts = _resolve_header(headers, F.col("text"), CELLS, SHEET_HEADERS | NOTE_HEADERS)
+    rows = records.where("row_id IS NOT NULL")
+    with_records = layouts.join(rows.select("file").distinct(), "file", "left_semi")
+    missing = with_records.select(F.explode("missing_columns")).distinct().collect()
+    if absent := [name for name in REQUIRED if (name,) in missing]:
+        raise MissingColumnsError(absent)
+    rows = lookup(rows, layouts.select("file", "positions", _unused().alias("unused")), ["file"])
+    rows = rows.withColumn("cells", _split_cells(F.col("text")))
+    rows = rows.select("row_id", F.col("saved_at").alias("entered_at"), *_cells_as(CELLS))
+    return rows.withColumn("extra", F.to_json("others")).drop("others")
 
 
 def _open(exports: DataFrame) -> DataFrame:
@@ -121,17 +131,23 @@ def _open(exports: DataFrame) -> DataFrame:
     text = F.regexp_replace(null_to_blank(F.col("csv_text")), _BYTE_ORDER_MARK, "")
     lines = F.regexp_extract_all(text, F.lit(_RECORD), 0)
     files = computed_once(exports, {"lines": lines}).drop("csv_text")
+    files = files.withColumn("record_count", F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"))
+    return _resolve_header(files, F.get("lines", 0), REQUIRED, SHEET_HEADERS)
+
 
-    headers = F.transform(_split_cells(F.get("lines", 0)), lambda header: strip(header))
+def _resolve_header(
+    files: DataFrame, line: Column, wanted: Sequence[str], known: Mapping[str, str]
+) -> DataFrame:
+    """Add ``headers``, the ``positions`` of the wanted columns among them, and those missing."""
+    headers = F.transform(_split_cells(line), lambda header: strip(header))
     files = files.withColumn("headers", F.coalesce(headers, F.array()))
-    files = files.withColumn("columns", F.transform("headers", _column_for))
-    required = F.array(*map(F.lit, REQUIRED))
+    files = files.withColumn("columns", F.transform("headers", lambda h: _column_for(h, known)))
+    names = F.array(*map(F.lit, wanted))
     return computed_once(
         files,
         {
-            "record_count": F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"),
-            "missing_columns": F.array_except(required, "columns"),
-            "positions": F.transform(required, lambda name: F.array_position("columns", name)),
+            "missing_columns": F.array_except(names, "columns"),
+            "positions": F.transform(names, lambda name: F.array_position("columns", name)),
         },
     )
 
@@ -139,22 +155,26 @@ def _open(exports: DataFrame) -> DataFrame:
 def _records(exports: DataFrame) -> DataFrame:
     """The required cells of each record, and in ``others`` the rest of those under the header."""
     complete = F.size("missing_columns") == 0
-    every_position = F.sequence(F.lit(1).cast("bigint"), F.size("headers").cast("bigint"))
-    files = _open(exports).withColumn("unused", F.array_except(every_position, "positions"))
+    files = _open(exports).withColumn("unused", _unused())
     body = F.when(complete, F.slice("lines", 2, F.size("lines")))
     records = files.select(
         *_FILE_COLUMNS, "positions", "unused", F.posexplode_outer(body).alias("index", "line")
     ).withColumn("cells", _split_cells(F.col("line")))
+    record_no = (F.col("index").cast("bigint") + 1).alias("record_no")
+    return records.select(*_FILE_COLUMNS, record_no, *_cells_as(REQUIRED))
 
+
+def _unused() -> Column:
+    every_position = F.sequence(F.lit(1).cast("bigint"), F.size("headers").cast("bigint"))
+    return F.array_except(every_position, "positions")
+
+
+def _cells_as(wanted: Sequence[str]) -> list[Column]:
     def cell(position: Column) -> Column:
         return null_to_blank(F.get("cells", position.cast("int") - 1))
 
-    return records.select(
-        *_FILE_COLUMNS,
-        (F.col("index").cast("bigint") + 1).alias("record_no"),
-        *(cell(F.col("positions")[i]).alias(name) for i, name in enumerate(REQUIRED)),
-        F.transform("unused", cell).alias("others"),
-    )
+    found = (cell(F.col("positions")[index]).alias(name) for index, name in enumerate(wanted))
+    return [*found, F.transform("unused", cell).alias("others")]
 
 
 def _split_cells(line: Column) -> Column:
@@ -169,6 +189,6 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _column_for(header: Column) -> Column:
-    known = F.create_map(*(F.lit(text) for pair in SHEET_HEADERS.items() for text in pair))
-    return F.try_element_at(known, header)
+def _column_for(header: Column, known: Mapping[str, str] = SHEET_HEADERS) -> Column:
+    columns = F.create_map(*(F.lit(text) for pair in known.items() for text in pair))
+    return F.try_element_at(columns, header)

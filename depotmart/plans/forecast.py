@@ -14,8 +14,8 @@ from depotmart.forecasting.timeline import future_frame
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS
 from depotmart.operators import quality, series
 from depotmart.plans.load import load_star_from_sheets
+from depotmart.sources.catalog import Target
 from depotmart.sources.scratch import Scratch
-from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import BY_CUSTOMER
 
 Scores = dict[str, float | None]
@@ -42,14 +42,14 @@ def with_scores(rows: DataFrame, scores: Scores) -> DataFrame:
 
 
 def publish_forecast(
-    weeks: DataFrame, target: Warehouse, settings: ForecastSettings = DEFAULTS
+    weeks: DataFrame, target: Target, settings: ForecastSettings = DEFAULTS
 ) -> None:
     """Replace ``forecast_result_weekly`` with the business's fitted history and future weeks."""
     target.overwrite(tables.FORECAST, forecast_table(forecast(weeks, settings=settings)))
 
 
 def backtest_and_publish(
-    facts: DataFrame, dates: DataFrame, target: Warehouse, settings: ForecastSettings = DEFAULTS
+    facts: DataFrame, dates: DataFrame, target: Target, settings: ForecastSettings = DEFAULTS
 ) -> Scores:
     """Report the holdout scores, then publish the forecast whatever they are."""
     with Scratch(target.spark) as scratch:
@@ -61,7 +61,7 @@ def backtest_and_publish(
 
 def load_and_forecast(
     exports: DataFrame,
-    target: Warehouse,
+    target: Target,
     settings: ForecastSettings = DEFAULTS,
     key_digits: int = DEFAULT_KEY_DIGITS,
 ) -> Scores:
@@ -74,7 +74,7 @@ def load_and_forecast(
 def publish_customer_forecast(
     facts: DataFrame,
     dates: DataFrame,
-    target: Warehouse,
+    target: Target,
     settings: ForecastSettings = CUSTOMER_DEFAULTS,
 ) -> None:
     """Fit every customer and replace their forecast table. A bad series only gets a status."""
@@ -83,7 +83,7 @@ def publish_customer_forecast(
 
 
 def publish_saved_forecast(
-    models: DataFrame, weeks: DataFrame, target: Warehouse, settings: ForecastSettings = DEFAULTS
+    models: DataFrame, weeks: DataFrame, target: Target, settings: ForecastSettings = DEFAULTS
 ) -> None:
     """Replace the forecast table that comes from each customer's newest model, with no refit."""
     scored = saved.score_newest(models, future_frame(weeks, BY_CUSTOMER, settings), settings)

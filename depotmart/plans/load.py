@@ -8,91 +8,105 @@ again.
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotmart import tables
-from depotmart.errors import ChecksFailedError, PublishError
+from depotmart.errors import ChecksFailedError, EmptyInputError, PublishError
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS
 from depotmart.operators import ledger, quality, sheets, star
 from depotmart.operators.headers import require_columns
 from depotmart.session import run_together
+from depotmart.sources.catalog import Target
 from depotmart.sources.scratch import Scratch
-from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import REQUIRED, STAR_TABLES, Star
 
 log = logging.getLogger(__name__)
 
 
-def load_star(
-    raw: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KEY_DIGITS
-) -> dict[str, int]:
+class _Built(NamedTuple):
+    """A star in scratch space, with what was counted while it was written there."""
+
+    star: Star
+    row_counts: dict[str, int]
+    missing_values: int
+
+
+def load_star(raw: DataFrame, target: Target, key_digits: int = DEFAULT_KEY_DIGITS) -> dict[str, int]:
     """Replace the star with that of a ledger, quarantining unreadable rows. Returns row counts."""
-    quality.require_non_empty(raw, "ledger rows")
     with Scratch(target.spark) as scratch:
-        typed = stage_ledger(raw, target, scratch)
+        typed, counts = stage_ledger(raw, scratch)
+        if not counts["extracted"]:
+            raise EmptyInputError("found no ledger rows")
         built = _build(ledger.sales_of(typed), star.number_sales, scratch, key_digits)
-        counts = _audit(built, quality.star_checks(built), {"extracted": raw, "validated": typed})
-        publish_star(built, target)
-    return counts
+        quality.enforce(quality.key_checks(built.star), missing_value=built.missing_values)
+        _publish_with_quarantine(built.star, typed, target)
+    return _reported(counts | built.row_counts)
 
 
 def load_star_strictly(
-    raw: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KEY_DIGITS
+    raw: DataFrame, target: Target, key_digits: int = DEFAULT_KEY_DIGITS
 ) -> dict[str, int]:
     """Like ``load_star``, but a single unreadable cell leaves the old star in place.
 
-    The table ``load_checks`` receives the outcome of every check, whether or not the load fails.
+    The table ``load_checks`` receives the outcome of every check. A refused load writes no other.
     """
     with Scratch(target.spark) as scratch:
-        typed = stage_ledger(raw, target, scratch)
+        typed, counts = stage_ledger(raw, scratch)
         built = _build(ledger.sales_of(typed), star.number_sales, scratch, key_digits)
-        checks = [
-            quality.check_non_empty("empty_input", raw),
-            quality.check_readable(typed),
-            *quality.key_checks(built),
-        ]
-        report = quality.violations(checks)
+        checks = [quality.check_readable(typed), *quality.key_checks(built.star)]
+        report = {"empty_input": int(not counts["extracted"]), **quality.violations(checks)}
         if any(report.values()):
             _write_checks(report, target, published=False)
             raise ChecksFailedError(report)
-        publish_star(built, target)
+        _publish_with_quarantine(built.star, typed, target)
         _write_checks(report, target, published=True)
-        return _report_counts(built, {"extracted": raw, "validated": typed})
+    return _reported(counts | built.row_counts)
 
 
 def load_star_from_sheets(
-    exports: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KEY_DIGITS
+    exports: DataFrame, target: Target, key_digits: int = DEFAULT_KEY_DIGITS
 ) -> dict[str, int]:
     """Replace the star with the sales of each sheet's latest sound export.
 
     A file is taken or left as a whole; those left are listed in ``refused_sheets`` with the reason.
+    That list is published with the star, or alone to explain why no file could be taken.
     """
     with Scratch(target.spark) as scratch:
         typed = scratch.stage(sheets.typed_records(exports))
-        verdicts = scratch.stage(sheets.mark_superseded(sheets.inspect(typed)))
-        target.overwrite(tables.REFUSED_SHEETS, verdicts.where("verdict != 'ok'"))
-        accepted = verdicts.where("verdict = 'ok'")
-        quality.require_non_empty(accepted, "sheet export that can be loaded")
-
+        is_taken = F.col("verdict") == "ok"
+        verdicts = sheets.mark_superseded(sheets.inspect(typed))
+        verdicts, files = scratch.stage_counting(verdicts, taken=F.count_if(is_taken))
+        if not files["taken"]:
+            target.overwrite(tables.REFUSED_SHEETS, verdicts)
+            raise EmptyInputError("found no sheet export that can be loaded")
+
+        sales = typed.join(verdicts.where(is_taken), "file_id", "left_semi")
         number = partial(star.number_sales, order=sheets.RECORD_ORDER, block=sheets.file_block())
-        built = _build(typed.join(accepted, "file_id", "left_semi"), number, scratch, key_digits)
-        stages = {"files": verdicts, "accepted_files": accepted}
-        counts = _audit(built, quality.star_checks(built), stages)
-        publish_star(built, target)
-    return counts
+        built = _build(sales, number, scratch, key_digits)
+        quality.enforce(quality.key_checks(built.star), missing_value=built.missing_values)
+        publish_star(built.star, target)
+        target.overwrite(tables.REFUSED_SHEETS, verdicts.where(~is_taken))
+    return _reported({"files": files["rows"], "accepted_files": files["taken"], **built.row_counts})
 
 
-def stage_ledger(raw: DataFrame, target: Warehouse, scratch: Scratch) -> DataFrame:
-    """Validate and type a ledger into scratch space, and quarantine its unreadable rows."""
+def stage_ledger(raw: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+    """Validate and type a ledger into scratch space, counting its rows before and after."""
     require_columns(raw, ["row_id", *REQUIRED])
-    typed = scratch.stage(ledger.read_cells(ledger.validate(raw).select("row_id", *REQUIRED)))
+    cells = ledger.read_cells(ledger.validate(raw).select("row_id", *REQUIRED))
+    steps = raw.count, partial(scratch.stage_counting, cells)
+    extracted, (typed, validated) = run_together(scratch.spark, *steps)
+    return typed, {"extracted": extracted, "validated": validated["rows"]}
+
+
+def publish_quarantine(typed: DataFrame, target: Target) -> None:
+    """Replace ``ledger_quarantine`` with the unreadable rows of a staged ledger."""
     target.overwrite(tables.LEDGER_QUARANTINE, ledger.unreadable_of(typed))
-    return typed
 
 
-def publish_star(built: Star, target: Warehouse) -> None:
+def publish_star(built: Star, target: Target) -> None:
     """Overwrite the three dimensions and then the facts, so no new fact lacks its members."""
     for position, (table, rows) in enumerate(zip(STAR_TABLES, built, strict=True)):
         try:
@@ -101,29 +115,30 @@ def publish_star(built: Star, target: Warehouse) -> None:
             raise PublishError([pending.name for pending in STAR_TABLES[position:]]) from error
 
 
-def _build(
-    sales: DataFrame, number: Callable[[DataFrame], DataFrame], scratch: Scratch, key_digits: int
-) -> Star:
-    def stage_facts() -> DataFrame:
-        return scratch.stage(star.fact_sales(number(sales), key_digits))
+def _publish_with_quarantine(built: Star, typed: DataFrame, target: Target) -> None:
+    steps = partial(publish_star, built, target), partial(publish_quarantine, typed, target)
+    run_together(target.spark, *steps)
 
-    stage_members = (partial(scratch.stage, rows) for rows in star.dimensions(sales, key_digits))
-    return Star(*run_together(scratch.spark, *stage_members, stage_facts))
 
+def _build(
+    sales: DataFrame, number: Callable[[DataFrame], DataFrame], scratch: Scratch, key_digits: int
+) -> _Built:
+    def stage_facts() -> tuple[DataFrame, dict[str, int]]:
+        facts = star.fact_sales(number(sales), key_digits)
+        return scratch.stage_counting(facts, missing=quality.missing_count(facts))
 
-def _audit(built: Star, checks: list[DataFrame], stages: Mapping[str, DataFrame]) -> dict[str, int]:
-    steps = partial(_report_counts, built, stages), partial(quality.enforce, checks)
-    return run_together(built.facts.sparkSession, *steps)[0]
+    members = (partial(scratch.stage_counting, rows) for rows in star.dimensions(sales, key_digits))
+    staged, counts = zip(*run_together(scratch.spark, *members, stage_facts), strict=True)
+    sizes = {table.name: seen["rows"] for table, seen in zip(STAR_TABLES, counts, strict=True)}
+    return _Built(Star(*staged), sizes, counts[-1]["missing"])
 
 
-def _report_counts(built: Star, stages: Mapping[str, DataFrame]) -> dict[str, int]:
-    written = {table.name: rows for table, rows in zip(STAR_TABLES, built, strict=True)}
-    counts = dict(quality.row_counts({**stages, **written}).collect())
+def _reported(counts: dict[str, int]) -> dict[str, int]:
     log.info("row counts: %s", counts)
     return counts
 
 
-def _write_checks(report: Mapping[str, int], target: Warehouse, *, published: bool) -> None:
+def _write_checks(report: Mapping[str, int], target: Target, *, published: bool) -> None:
     checks = F.create_map(*(F.lit(part) for check in report.items() for part in check))
     rows = target.spark.tvf.explode(checks).toDF("check_name", "violations")
     target.overwrite(tables.LOAD_CHECKS, rows.withColumn("published", F.lit(published)))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from depotmart.functions.keys import DEFAULT_KEY_DIGITS, date_key
 from depotmart.operators import ledger, mart, quality, star
 from depotmart.plans.corrections import write_dimensions
-from depotmart.plans.load import stage_ledger
+from depotmart.plans.load import publish_quarantine, stage_ledger
 from depotmart.sources.scratch import Scratch, cut_lineage
 from depotmart.sources.warehouse import Warehouse
-from depotmart.tables import DIMENSIONS, FACT_QUARANTINE, FACTS, Star
+from depotmart.tables import DIMENSIONS, FACT_QUARANTINE, FACTS, Star, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,35 +31,42 @@ def look_up_stored_keys(raw: DataFrame, customers: DataFrame, services: DataFram
 def merge_ledger(raw: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KEY_DIGITS) -> None:
     """Upsert a ledger's sales into a stored mart by transaction id.
 
-    New members go in first. Facts then take their keys from the stored dimensions, so a member the
-    mart already knows keeps its key. Running it again, or after a failure, doubles nothing.
+    A member that the mart already knows keeps its key. Nothing is written until the facts are
+    checked, and then new members go in first. Running it again, or after a failure, doubles nothing.
     """
     with Scratch(target.spark) as scratch:
-        sales = ledger.sales_of(stage_ledger(raw, target, scratch))
-        write_dimensions(sales, target.insert_missing, key_digits)
+        typed, _ = stage_ledger(raw, scratch)
+        sales = ledger.sales_of(typed)
+
+        def with_new_members(table: Table, members: DataFrame) -> DataFrame:
+            stored = target.read(table, missing_ok=True)
+            return stored.unionByName(members.join(stored, list(table.key), "left_anti"))
 
-        dates, customers, services = map(target.read, DIMENSIONS)
+        grown = map(with_new_members, DIMENSIONS, star.dimensions(sales, key_digits))
+        dates, customers, services = scratch.stage_all(*grown)
         date_keys = dates.groupBy("tanggal").agg(F.min("id_waktu").alias("id_waktu"))
         keyed = star.with_stored_keys(star.number_sales(sales), customers, services)
         facts = scratch.stage(FACTS.conform(keyed.join(date_keys, "tanggal")))
         quality.enforce([quality.check_unique("duplicate_transaction", facts, "id_transaksi")])
+
+        write_dimensions(sales, target.insert_missing, key_digits)
         target.merge(FACTS, facts)
+        publish_quarantine(typed, target)
 
 
 def repair_facts(stored: Star, target: Warehouse) -> None:
     """Publish the sound facts of a mart to ``target``, and the rest to its ``fact_quarantine``."""
     with Scratch(target.spark) as scratch:
-        diagnosed = scratch.stage(mart.diagnose_facts(stored))
+        distinct = stored._replace(facts=scratch.stage(stored.facts.distinct()))
+        faulty = scratch.stage_all(mart.conflicting_ids(distinct.facts), mart.orphan_keys(distinct))
+        diagnosed = scratch.stage(mart.diagnose_facts(distinct, *faulty))
         sound = FACTS.conform(diagnosed.where("reason IS NULL"))
-        known_keys = (
-            quality.check_foreign_key(f"unknown_{key}", sound, dimension, key)
-            for key, dimension in mart.foreign_keys(stored).items()
-        )
+        keys = {f"unknown_{key}": (key, rows) for key, rows in mart.foreign_keys(stored).items()}
         quality.enforce(
             [
                 quality.check_no_nulls("missing_value", sound),
                 quality.check_unique("duplicate_transaction", sound, "id_transaksi"),
-                *known_keys,
+                quality.check_foreign_keys(sound, **keys),
             ]
         )
         target.overwrite(FACT_QUARANTINE, diagnosed.where("reason IS NOT NULL"))

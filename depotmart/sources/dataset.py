@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotmart import tables
 from depotmart.sources import files
+from depotmart.sources.catalog import CATALOG_PREFIX, Catalog
 from depotmart.sources.ledger_source import read_ledger
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import Star, Table
 
 # What the four tables of the star are called in a data folder.
 MART_NAMES = ("mart_waktu", "mart_pelanggan", "mart_layanan", "mart_penjualan")
-_CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class Dataset:
 
 def read_mart(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """A table of the star at ``location``: a warehouse, a data folder or ``catalog:<database>``."""
-    if location.startswith(_CATALOG):
-        return table.conform(spark.table(f"{location.removeprefix(_CATALOG)}.{table.name}"))
+    if location.startswith(CATALOG_PREFIX):
+        return Catalog(spark, location.removeprefix(CATALOG_PREFIX)).read(table)
     data = Dataset(spark, location)
     return data.read(table) if data.exists(table) else Warehouse(spark, location).read(table)

@@ -23,10 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()`` in one call to the JVM instead of two per file."""
-    uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
-    return uris.mkString("\n").splitlines()
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in Spark's own listing for ``rows``, which stays in the JVM."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

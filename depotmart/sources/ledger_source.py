@@ -1,32 +1,38 @@
 """Read a raw ledger from wherever the sheet was put: CSV exports, data files or a catalog table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from depotmart.errors import MissingColumnsError
 from depotmart.operators import sheets
 from depotmart.operators.headers import require_columns, resolve_headers
-from depotmart.sources.sheet_folder import read_csv_files
+from depotmart.sources.csv_records import read_records
+from depotmart.sources.scratch import Scratch
 from depotmart.tables import MONEY, REQUIRED
 
 FORMATS = ("parquet", "orc", "json", "csv", "table")
 
 
 def read_ledger(
-    spark: SparkSession, source: str, fmt: str = "parquet", *, blank_as_null: bool = False
+    spark: SparkSession,
+    source: str,
+    fmt: str = "parquet",
+    *,
+    blank_as_null: bool = False,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The ledger at ``source`` with its own column names and every required cell as text.
 
     Columns may carry sheet headers, their aliases or the ledger's names. CSV files are consecutive
     parts of one sheet in path order, each with its own header, and get their ``row_id`` from that
-    order; the other formats have no order and must bring a ``row_id``.
+    order; the other formats have no order and must bring a ``row_id``. Numbered records are kept
+    in the session's shared folder, until ``scratch`` is discarded if one is given.
 
     A blank date or name is a value, not a missing one. With ``blank_as_null`` it counts as missing,
     so that such rows are dropped instead of quarantined or loaded.
     """
     if fmt == "csv":
-        ledger = _read_csv(spark, source)
+        ledger = sheets.as_ledger(read_records(spark, source, scratch or Scratch(spark)))
     else:
         sheet = spark.read.table(source) if fmt == "table" else spark.read.load(source, fmt)
         ledger = resolve_headers(sheet)
@@ -39,17 +45,6 @@ def read_ledger(
     return ledger
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    texts = read_csv_files(spark, path)
-    rank = F.row_number().over(Window.orderBy("uri")).cast("bigint")
-    parts = texts.join(texts.select("uri", rank.alias("file_id")), "uri")
-    parts = parts.withColumnRenamed("uri", "file_name")
-    missing = {row.column_name for row in sheets.missing_columns(parts).collect()}
-    if missing:
-        raise MissingColumnsError([name for name in REQUIRED if name in missing])
-    return sheets.as_ledger(parts)
-
-
 def _as_text(field: T.StructField) -> Column:
     """A cell that arrived typed, spelled so that it reads back as the same value."""
     value = F.col(field.name)

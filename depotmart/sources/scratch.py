@@ -1,14 +1,16 @@
 """Intermediate results on shared storage, where they outlive the executors that computed them."""
 
 import tempfile
+from functools import partial
 from itertools import count
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from depotmart.errors import SettingError
-from depotmart.session import is_local
+from depotmart.session import is_local, run_together
 from depotmart.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -43,12 +45,12 @@ class Scratch:
     """A folder of Parquet tables that one job makes for itself and removes when it is done.
 
     Unlike a checkpoint, a staged table lets each later step read only the columns it needs, and
-    tells the optimiser its true size.
+    tells the optimiser its true size. The folder is new, in ``parent`` or else in the shared folder.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "scratch")
         self._numbers = count()
 
     def __enter__(self) -> Self:
@@ -67,6 +69,16 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def stage_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """``stage`` several independent results at once."""
+        return run_together(self.spark, *(partial(self.stage, rows) for rows in frames))
+
+    def stage_counting(self, rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+        """Like ``stage``, also taking the number of ``rows`` and other ``counts`` from the write."""
+        seen, counts = Observation(), {"rows": F.count("*"), **counts}
+        observed = rows.observe(seen, *(value.alias(name) for name, value in counts.items()))
+        return self.stage(observed), seen.get
+
     def discard(self) -> None:
         """Remove everything staged through this object."""
         storage, location = files.resolve(self.spark, self._folder)

@@ -6,14 +6,14 @@ higher for later exports; the sheet name is percent-encoded where a file name co
 
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotmart.sources import files
 
-_NAME = r"/(-?[0-9]+)@((?:[^/]|/\+)*+)(?<=\.csv)$"
-_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+
+_NAME = r"/(-?[0-9]+)@((?:[^/]|/\+)*+)(?<=\.(?i:csv))$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A name too long for one path segment continues in a subfolder.
@@ -28,34 +28,24 @@ def export_path(file_id: int, sheet_name: str) -> str:
     return f"{file_id}@{_CONTINUED.join(segments)}.csv"
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``uri`` and ``csv_text`` of each CSV file that is not empty, whatever its name."""
-    return _texts(spark.read.load(path, "binaryFile", **_OPTIONS))
-
-
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every export in the folder as ``file_id``, ``file_name`` and ``csv_text``."""
-    texts = read_csv_files(spark, folder)
-    return _identified(texts).unionByName(_empty_among(texts))
+    found = spark.read.load(folder, "binaryFile", **CSV_FILES)
+    return with_empty_exports(_identified(_texts(found)), files.input_files(found))
 
 
 def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The exports as a stream. Files of zero bytes trigger a batch but give no row in it."""
-    options = {**_OPTIONS, "maxFilesPerTrigger": files_per_batch} if files_per_batch else _OPTIONS
+    options = {**CSV_FILES, "maxFilesPerTrigger": files_per_batch} if files_per_batch else CSV_FILES
     return _identified(_texts(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)))
 
 
-def empty_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports of zero bytes, which Spark lists but leaves out of every scan."""
-    return _empty_among(read_csv_files(spark, folder))
-
-
-def _empty_among(texts: DataFrame) -> DataFrame:
-    uris = pa.table({"uri": pa.array(files.input_files(texts), pa.string())})
-    listed = texts.sparkSession.createDataFrame(uris).withColumn("csv_text", F.lit(""))
-    return _identified(listed).join(_identified(texts), "file_id", "left_anti")
+def with_empty_exports(exports: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the files of zero bytes, which Spark has ``listed`` by ``uri`` but leaves out of scans."""
+    listed = _identified(listed.withColumn("csv_text", F.lit("")))
+    return exports.unionByName(listed.join(exports, "file_id", "left_anti"))
 
 
 def _texts(binary_files: DataFrame) -> DataFrame:
@@ -67,7 +57,7 @@ def _identified(texts: DataFrame) -> DataFrame:
     number = F.regexp_extract("uri", _NAME, 1).try_cast("bigint")
     name = F.replace(F.regexp_extract("uri", _NAME, 2), F.lit(_CONTINUED))
     # Decoded twice: from the URI to the file's name, and from there to the sheet's.
-    sheet = _decoded(_decoded(F.regexp_replace(name, r"\.csv$", "")))
+    sheet = _decoded(_decoded(F.regexp_replace(name, r"(?i)\.csv$", "")))
     return texts.select(
         F.coalesce(number, misnamed).alias("file_id"), sheet.alias("file_name"), "csv_text"
     )

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from depotmart.errors import PendingMergeError, SettingError
 from depotmart.sources import files
 from depotmart.sources.scratch import Scratch, new_folder
 from depotmart.tables import STAR_TABLES, Star, Table
 
 PERIOD = "periode"
+SLOT = "slot"
 BATCH = "batch_id"
 
 log = logging.getLogger(__name__)
@@ -48,9 +50,14 @@ class Warehouse:
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table, *, missing_ok: bool = False) -> DataFrame:
-        """The table's rows. With ``missing_ok``, a table that was never written has none."""
+        """The table's rows. With ``missing_ok``, a table that was never written has none.
+
+        Fails while a merge that was cut short may have left a period missing.
+        """
         if missing_ok and not self.exists(table):
             return self._no_rows(table.ddl)
+        if files.read_note(self.spark, self._pending_note(table)):
+            raise PendingMergeError(f"{self.path(table)} is half merged; run that merge again")
         return self._scan(table, self.path(table)).select(table.columns)
 
     def read_star(self) -> Star:
@@ -96,7 +103,7 @@ class Warehouse:
             keys = changed.select(F.struct(*table.key).alias("_key")).distinct()
             # Joined as one null-safe key, which lets adaptive execution split it if it is hot.
             same_key = F.struct(*table.key).eqNullSafe(F.col("_key"))
-            stored = _in_periods_of(self._scan(table, self.path(table)), table, near)
+            stored = _near(self._scan(table, self.path(table)), table, near)
             periods = _periods(stored.join(keys, same_key, "left_semi"), PERIOD)
             if periods:
                 kept = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
@@ -112,11 +119,12 @@ class Warehouse:
         if not note:
             return
         pending = json.loads(note)
-        writer = self._scan(table, pending["path"]).write.partitionBy(PERIOD)
+        staged = f"{self.root}/{pending['path']}"
+        writer = self._scan(table, staged).write.partitionBy(PERIOD)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
         for period in map(int, pending["periods"]):
             # A dynamic overwrite skips periods that have no rows left.
-            if not files.exists(self.spark, f"{pending['path']}/{PERIOD}={period}"):
+            if not files.exists(self.spark, f"{staged}/{PERIOD}={period}"):
                 emptied = f"{self.path(table)}/{PERIOD}={period}"
                 self._no_rows(table.ddl).write.parquet(emptied, "overwrite")
         files.write_note(self.spark, self._pending_note(table), "")
@@ -130,20 +138,22 @@ class Warehouse:
     ) -> DataFrame:
         """A log with each row's ``batch_id``.
 
-        ``before`` keeps the batches before that one, and ``near`` the periods those rows fall in.
+        ``before`` keeps the earlier batches, and ``near`` the periods or slots those rows fall in.
         """
         if not self.exists(table):
             return self._no_rows(f"{table.ddl}, {BATCH} bigint")
         rows = self._scan(table, self.path(table), BATCH)
         if before is not None:
             rows = rows.where(F.col(BATCH) < before)
-        return _in_periods_of(rows, table, near).drop(PERIOD)
+        return _near(rows, table, near).drop(PERIOD, SLOT)
 
     def _replace_periods(self, table: Table, periods: Sequence[int], rows: DataFrame) -> None:
         # Spark swaps partitions one at a time, so the new content is kept until all are in place.
-        scratch = Scratch(self.spark)
-        pending = {"path": scratch.new_path(), "periods": periods}
-        self._writer(table, rows).parquet(pending["path"])
+        # For a moment it is the only copy, so it lies in the warehouse and not in scratch space.
+        scratch = Scratch(self.spark, f"{self.root}/_merges")
+        staged = scratch.new_path()
+        self._writer(table, rows).parquet(staged)
+        pending = {"path": staged.removeprefix(f"{self.root}/"), "periods": periods}
         files.write_note(self.spark, self._pending_note(table), json.dumps(pending))
         self.recover(table)
         scratch.discard()
@@ -152,6 +162,7 @@ class Warehouse:
         if not self.database:
             return
         name, location = f"{self.database}.{table.name}", self.path(table).replace("'", "\\'")
+        self._unlist_if_elsewhere(name, table)
         partitions = f"PARTITIONED BY ({PERIOD} bigint)" if table.period else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {partitions} "
@@ -161,6 +172,17 @@ class Warehouse:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
+    def _unlist_if_elsewhere(self, name: str, table: Table) -> None:
+        """Drop an entry that points at another folder, unless its data would go with it."""
+        if not self.spark.catalog.tableExists(name):
+            return
+        listed = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        if files.absolute(self.spark, listed["location"]) == self.path(table):
+            return
+        if listed["type"] != "EXTERNAL":
+            raise SettingError(f"{name} holds data of its own; drop it or name another database")
+        self.spark.sql(f"DROP TABLE {name}")
+
     def _pending_note(self, table: Table) -> str:
         return f"{self.path(table)}/_PENDING_MERGE"
 
@@ -169,25 +191,31 @@ class Warehouse:
         return self.spark.createDataFrame([], schema).limit(0)
 
     def _scan(self, table: Table, path: str, *partitions: str) -> DataFrame:
-        partitions += (PERIOD,) if table.period else ()
+        partitions += (PERIOD,) if table.period else (SLOT,) if table.slot else ()
         schema = ", ".join([table.ddl, *(f"{name} bigint" for name in partitions)])
         return self.spark.read.schema(schema).parquet(path)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives evenly sized files: it splits a large period and packs small ones.
         rows = table.conform(rows)
+        if table.slot:
+            rows = rows.withColumn(SLOT, F.expr(table.slot))
+            return rows.hint("rebalance", SLOT).sortWithinPartitions(SLOT).write
         if not table.period:
             return rows.hint("rebalance").write
         rows = rows.withColumn(PERIOD, F.expr(table.period)).hint("rebalance", PERIOD)
         return rows.write.partitionBy(PERIOD).option("partitionOverwriteMode", "static")
 
 
-def _in_periods_of(stored: DataFrame, table: Table, near: DataFrame | None) -> DataFrame:
+def _near(stored: DataFrame, table: Table, near: DataFrame | None) -> DataFrame:
+    """Folders of other periods are not read, nor row groups and pages that hold only other slots."""
     if near is None:
         return stored
-    return stored.where(F.col(PERIOD).isin(_periods(near, table.period)))
+    column, number = (SLOT, table.slot) if table.slot else (PERIOD, table.period)
+    wanted = ", ".join(map(str, _periods(near, number)))
+    return stored.where(f"{column} IN ({wanted})" if wanted else "false")
 
 
 def _periods(rows: DataFrame, period: str) -> list[int]:
-    """The distinct periods of ``rows``: a list bounded by the calendar."""
+    """The distinct periods or slots of ``rows``: a list bounded by the calendar or a fixed range."""
     return sorted(row[0] for row in rows.selectExpr(period).distinct().collect())

@@ -1,8 +1,8 @@
 """Keep daily demand right under a stream of sheet corrections.
 
-The ledger is never rewritten. ``row_version_log`` gets a row of weight 1 when a version of a sheet
-row takes effect and one of weight -1 when it is displaced. The weights of a digest then add up to
-its live copies, and a sale counts for as long as it has any.
+The ledger is never rewritten. ``row_version_log`` gets each version of a sheet row that takes effect.
+``sale_copy_log`` gets how many copies each distinct sale has gained or lost, and a sale counts for as
+long as it has any. Both logs are laid out by their key, so a batch reads only the slots it touches.
 """
 
 from functools import partial
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotmart.functions.keys import row_digest
-from depotmart.functions.numeric import total
 from depotmart.operators import ledger
 from depotmart.operators.edits import as_unedited, edited_ids, latest_edits
-from depotmart.operators.skew import lookup
+from depotmart.session import run_together
+from depotmart.sources.scratch import Scratch
 from depotmart.sources.warehouse import BATCH, Warehouse
 from depotmart.streaming.runner import has_started, start
-from depotmart.tables import CELLS, DEMAND_CHANGE_LOG, EDITED_DEMAND, ROW_VERSION_LOG
+from depotmart.tables import CELLS, DEMAND_CHANGE_LOG, EDITED_DEMAND, ROW_VERSION_LOG, SALE_COPY_LOG
 
 _BEFORE_ANY_EDIT = -1
+_SALE = ("digest", "ds", "gallons")
 
 
 def keep_edited_demand(
@@ -31,51 +32,62 @@ def keep_edited_demand(
     The ledger is read only when the stream is started for the first time.
     """
     if not has_started(target, EDITED_DEMAND):
-        _record(_versions(as_unedited(raw)), _BEFORE_ANY_EDIT, target)
+        with Scratch(target.spark) as scratch:
+            versions = scratch.stage(_weighted(_versions(as_unedited(raw)), 1))
+            _record(versions, _BEFORE_ANY_EDIT, target)
     writer = edits.writeStream.foreachBatch(partial(apply_batch, target=target))
     return start(writer, target, EDITED_DEMAND, every)
 
 
 def apply_batch(edits: DataFrame, batch_id: int, target: Warehouse) -> None:
     """Displace each edited row's version by the winner. For a stale edit the two cancel out."""
-    history = target.read_batches(ROW_VERSION_LOG, before=batch_id).where("weight = 1").drop(BATCH)
-    current = latest_edits(history.join(edited_ids(edits), "row_id", "left_semi"))
-    winners = latest_edits(current.unionByName(_versions(edits)))
-    _record(winners.unionByName(current.withColumn("weight", F.lit(-1))), batch_id, target)
+    with Scratch(target.spark) as scratch:
+        history = target.read_batches(ROW_VERSION_LOG, before=batch_id, near=edits).drop(BATCH)
+        current = latest_edits(history.join(edited_ids(edits), "row_id", "left_semi"))
+        winners = latest_edits(current.unionByName(_versions(edits)))
+        moves = _weighted(winners, 1).unionByName(_weighted(current, -1))
+        _record(scratch.stage(moves), batch_id, target)
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    """Log rows of weight 1. The digest is null if the version is no sale."""
+    """Rows of the version log. The digest is null if the version is no sale."""
     present = ledger.has_keys() & ~F.col("is_deleted")
     typed = ledger.read_cells(rows.withColumn("digest", F.when(present, row_digest(CELLS))))
     logged = {
         "digest": F.when(ledger.is_readable(), F.col("digest")),
         "ds": F.col("tanggal"),
         "gallons": F.col("jumlah_galon"),
-        "weight": F.lit(1),
     }
     return ROW_VERSION_LOG.conform(typed.withColumns(logged))
 
 
-def _record(versions: DataFrame, batch_id: int, target: Warehouse) -> None:
-    target.write_batch(ROW_VERSION_LOG, batch_id, versions)
-    target.write_batch(DEMAND_CHANGE_LOG, batch_id, _demand_changes(target, batch_id))
+def _weighted(versions: DataFrame, weight: int) -> DataFrame:
+    return versions.withColumn("weight", F.lit(weight))
+
+
+def _record(moves: DataFrame, batch_id: int, target: Warehouse) -> None:
+    """Log staged versions that take effect (weight 1) or are displaced (weight -1)."""
+    sales = moves.where("digest IS NOT NULL")
+    copies = sales.groupBy(*_SALE).agg(F.sum("weight").alias("weight")).where("weight != 0")
+    earlier = target.read_batches(SALE_COPY_LOG, before=batch_id, near=sales)
+    logs = [
+        (ROW_VERSION_LOG, moves.where("weight = 1")),
+        (SALE_COPY_LOG, copies),
+        (DEMAND_CHANGE_LOG, _demand_changes(earlier, copies)),
+    ]
+    run_together(target.spark, *(partial(target.write_batch, t, batch_id, rows) for t, rows in logs))
     days = target.read_batches(DEMAND_CHANGE_LOG).groupBy("ds")
     days = days.agg(F.sum("sale_rows").alias("sale_rows"), F.sum("gallons").alias("gallons"))
     target.overwrite(EDITED_DEMAND, days.where("sale_rows > 0"))
 
 
-def _demand_changes(target: Warehouse, batch_id: int) -> DataFrame:
+def _demand_changes(earlier: DataFrame, copies: DataFrame) -> DataFrame:
     """Per day, the sales that this batch gave a first copy, less those that lost their last."""
-    sales = target.read_batches(ROW_VERSION_LOG).where("digest IS NOT NULL")
-    if batch_id != _BEFORE_ANY_EDIT:
-        touched = sales.where(F.col(BATCH) == batch_id).select("digest").distinct()
-        sales = lookup(sales, touched, ["digest"], how="left_semi")
-    counted_before = total(F.when(F.col(BATCH) < batch_id, F.col("weight"))) > 0
-    counts_now = F.sum("weight") > 0
+    had = earlier.groupBy("digest").agg(F.sum("weight").alias("had"))
+    before = F.coalesce("had", F.lit(0))
+    change = (before + F.col("weight") > 0).cast("int") - (before > 0).cast("int")
     return (
-        sales.groupBy("digest", "ds", "gallons")
-        .agg((counts_now.cast("int") - counted_before.cast("int")).alias("change"))
+        copies.join(had, "digest", "left")
         .groupBy("ds")
-        .agg(F.sum("change").alias("sale_rows"), F.expr("sum(change * gallons) AS gallons"))
+        .agg(F.sum(change).alias("sale_rows"), F.sum(change * F.col("gallons")).alias("gallons"))
     )

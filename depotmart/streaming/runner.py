@@ -4,6 +4,8 @@ No stream has a watermark: sales are typed months late and years are mistyped, s
 declared too late. State therefore lives in RocksDB rather than on the heap.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -40,6 +42,17 @@ def has_started(target: Warehouse, table: Table) -> bool:
     return files.exists(target.spark, checkpoint_of(target, table))
 
 
+def files_of_batch(target: Warehouse, table: Table, batch_id: int) -> DataFrame:
+    """The ``uri`` of each file that arrived for a batch, from the stream's own record of them."""
+    checkpoint = checkpoint_of(target, table)
+    offsets = files.read_note(target.spark, f"{checkpoint}/offsets/{batch_id}")
+    entry = json.loads(offsets.splitlines()[-1])["logOffset"]
+    path = f"{checkpoint}/sources/0/{entry}"
+    path = path if files.exists(target.spark, path) else f"{path}.compact"
+    logged = target.spark.read.json(path, "path string, batchId bigint")
+    return logged.where(logged.batchId == entry).selectExpr("path AS uri")
+
+
 def start(
     writer: DataStreamWriter, target: Warehouse, table: Table, every: str | None = None
 ) -> StreamingQuery:

@@ -39,19 +39,24 @@ SHEET_HEADERS = {
     "Laba": "total_laba",
 }
 
+# The main ledger's two further headers. In an outlet's sheet they are extras like any other.
+NOTE_HEADERS = {"No Nota": "no_nota", "Catatan": "catatan"}
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and column types, in order.
 
     ``key`` is what merges match on. ``period`` is a SQL expression giving the number of the
-    calendar period a row is stored under; a table without one is not partitioned.
+    calendar period a row is stored under; a table without one is not partitioned. A log that is
+    looked up by key has a ``slot`` instead: a number from a fixed range that its files are sorted by.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     period: str | None = None
+    slot: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -267,16 +272,13 @@ SALES_LOG = Table(
 )
 QUARANTINE_LOG = Table("quarantine_log", LEDGER_QUARANTINE.types)
 EXPORT_LOG = Table("export_log", {**REFUSED_SHEETS.types, "months": "array<date>"})
+_LOGGED_SALE = {"digest": "binary", "ds": "date", "gallons": "bigint"}
 ROW_VERSION_LOG = Table(
     "row_version_log",
-    {
-        "row_id": "bigint",
-        "edited_at": "timestamp_ntz",
-        "edit_id": "bigint",
-        "digest": "binary",
-        "ds": "date",
-        "gallons": "bigint",
-        "weight": "int",
-    },
+    {"row_id": "bigint", "edited_at": "timestamp_ntz", "edit_id": "bigint", **_LOGGED_SALE},
+    slot="pmod(xxhash64(row_id), 16384)",
+)
+SALE_COPY_LOG = Table(
+    "sale_copy_log", {**_LOGGED_SALE, "weight": "bigint"}, slot="pmod(xxhash64(digest), 16384)"
 )
 DEMAND_CHANGE_LOG = Table("demand_change_log", EDITED_DEMAND.types)

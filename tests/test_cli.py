@@ -10,7 +10,16 @@ import depotmart
 from depotmart import tables
 from depotmart.cli import main
 from depotmart.tables import FACTS, FORECAST
-from tests.builders import drop_export, edit, edits_of, ledger_of, record, sheet, small_ledger
+from tests.builders import (
+    HEADER,
+    drop_export,
+    edit,
+    edits_of,
+    ledger_of,
+    record,
+    sheet,
+    small_ledger,
+)
 from tests.support import rows_of
 
 
@@ -54,6 +63,30 @@ def test_a_strict_load_signals_failure(run, warehouse, tmp_path):
     assert warehouse.exists(tables.LOAD_CHECKS) and not warehouse.exists(FACTS)
 
 
+def test_a_csv_ledger_can_be_stored_and_corrected(run, warehouse, inputs, tmp_path):
+    records = (f"{record(gallons=number)},N{number}" for number in range(1, 10))
+    (tmp_path / "ledger.csv").write_text(sheet(*records, header=f"{HEADER},No Nota"))
+    source = {"source": tmp_path / "ledger.csv", "format": "csv"}
+    assert run("load", **source) == run("store-ledger", **source) == 0
+    assert run("correct", edits=inputs[1]) == run("stream-edits", edits=inputs[1], **source) == 0
+    assert rows_of(warehouse.read(FACTS), "jumlah_galon") == [(number,) for number in range(1, 9)]
+    assert rows_of(warehouse.read(tables.EDITED_LEDGER), "row_id", "no_nota")[1] == (2, "N2")
+    assert rows_of(warehouse.read(tables.EDITED_DEMAND), "gallons") == [(36,)]
+
+
+def test_refreshing_a_catalog_twice_and_then_being_refused_changes_nothing(spark, tmp_path):
+    def refresh(folder: str) -> tuple[int, list]:
+        status = main(["refresh-catalog", f"--source={tmp_path / folder}", "--into=refreshed"])
+        names = (f"refreshed.{table.name}" for table in (*tables.STAR_TABLES, FORECAST))
+        return status, [rows_of(spark.table(name)) for name in names]
+
+    drop_export(tmp_path / "sound", 1, "gerai", sheet(record("3/1/25"), record("3/2/25")))
+    drop_export(tmp_path / "faulty", 1, "gerai", sheet(record(gallons="dua")))
+    status, content = refresh("sound")
+    assert status == 0 and list(map(len, content)) == [2, 1, 1, 2, 6 + 8]
+    assert refresh("sound") == (0, content) and refresh("faulty") == (1, content)
+
+
 def test_loading_and_correcting(run, warehouse, inputs):
     source, edits = inputs
     assert run("load", source=source) == run("store-ledger", source=source) == 0

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from depotmart.operators import ledger
 from depotmart.queries.index import QUERIES
 from depotmart.session import configured
+from depotmart.sources.dataset import Dataset
 from tests.support import plan_of
 
 # Each query with the most shuffles it may have and the number of Python steps it has. Spark forgets
@@ -25,10 +27,13 @@ BUDGETS = {
     "saved_model_accuracy": (3, 0),
     "forecast_by_service": (2, 1),
     "backtest_by_customer": (3, 1),
-    "trend_breaks": (3, 1),
+    "trend_breaks": (3, 2),
+    "customer_refill_due": (3, 0),
     "prior_scale_search": (5, 1),
 }
 
+NO_BROADCASTS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 # The JVM leaves larger methods to its interpreter, which makes a stage several times slower.
 LARGEST_COMPILED_METHOD = 8000
 
@@ -60,3 +65,27 @@ def test_cells_are_parsed_once_and_null_keys_filtered_at_the_scan(spark, awkward
 def test_top_customers_are_cut_down_before_the_shuffle_by_year(spark, awkward_dir):
     plan = plan_of(QUERIES["top_customers"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "name, shuffles, fact_scans",
+    [("weekly_demand_by_segment", 12, 1), ("mart_orphan_keys", 2, 1), ("ledger_hidden_duplicates", 4, 0)],
+)
+def test_shuffles_when_nothing_can_be_broadcast(spark, awkward_dir, name, shuffles, fact_scans):
+    with configured(spark, NO_BROADCASTS):
+        plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert len(re.findall(r"\bExchange ", plan)) <= shuffles
+    assert len(re.findall(r"FileScan parquet \[id_waktu[^]]*jumlah_galon", plan)) == fact_scans
+
+
+def test_facts_are_summed_before_they_are_shuffled_by_customer(spark, awkward_dir):
+    with configured(spark, NO_BROADCASTS):
+        plan = plan_of(QUERIES["weekly_demand_by_segment"](spark, awkward_dir))
+    inputs = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?id_pelanggan.*\n\W*(?:\d+\) )?(\w+)", plan)
+    assert inputs and all(node.endswith("Aggregate") for node in inputs)
+
+
+def test_rejects_copy_no_row(spark, awkward_dir):
+    with configured(spark, NO_BROADCASTS):
+        plan = plan_of(ledger.rejects(Dataset(spark, awkward_dir).ledger))
+    assert len(re.findall(r"\bExchange ", plan)) <= 3 and "explode" not in plan

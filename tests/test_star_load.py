@@ -9,6 +9,7 @@ from depotmart import tables
 from depotmart.errors import ChecksFailedError, EmptyInputError, MissingColumnsError, PublishError
 from depotmart.operators import ledger, quality, star
 from depotmart.plans.load import load_star, load_star_strictly
+from depotmart.plans.mart import merge_ledger
 from depotmart.queries.star import star_load
 from depotmart.sources.scratch import shared_folder
 from depotmart.sources.warehouse import Warehouse
@@ -63,7 +64,8 @@ def test_gates_find_planted_violations(loaded):
         dates=stored.dates.union(stored.dates),
         services=stored.services.where("jenis_layanan != 'antar'"),
     )
-    assert quality.violations(quality.star_checks(broken)) == {
+    checks = [quality.check_no_nulls("missing_value", broken.facts), *quality.key_checks(broken)]
+    assert quality.violations(checks) == {
         "missing_value": 1,
         "duplicate_transaction": 1,
         "duplicate_date_key": 4,
@@ -86,6 +88,35 @@ def test_a_failed_check_leaves_the_old_star_and_no_scratch(spark, loaded):
     assert set(Path(shared_folder(spark)).glob("*scratch*")) == scratch_before
 
 
+@pytest.mark.parametrize(
+    "job, report", [(load_star, []), (load_star_strictly, ["load_checks"]), (merge_ledger, [])]
+)
+def test_a_refused_job_writes_nothing_but_its_report(spark, warehouse, monkeypatch, job, report):
+    events = []
+
+    def recorded(owner, name, describe):
+        real = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args: events.append(describe(*args)) or real(*args))
+
+    recorded(quality, "violations", lambda checks: "checked")
+    for write in ("overwrite", "append"):
+        recorded(warehouse, write, lambda table, rows: table.name)
+    unreadable_and_same_id = [
+        sale(1, nama_pelanggan="a_b", jenis_layanan="c"),
+        sale(2, nama_pelanggan="a", jenis_layanan="b_c"),
+        sale(3, jumlah_galon="dua"),
+    ]
+    with pytest.raises(ChecksFailedError):
+        job(ledger_of(spark, *unreadable_and_same_id), warehouse)
+    assert events == ["checked", *report]
+
+
+def test_a_ledger_without_a_readable_row_gives_an_empty_star(spark, warehouse):
+    for row, validated in ((sale(1, jumlah_galon="dua"), 1), (sale(1, tanggal=None), 0)):
+        counts = load_star(ledger_of(spark, row), warehouse)
+        assert list(counts.values()) == [1, validated, 0, 0, 0, 0]
+
+
 def test_a_ledger_file_without_a_required_column_is_not_read_as_nulls(spark, tmp_path):
     ledger_of(spark, sale(1)).drop("total_laba").write.parquet(f"{tmp_path}/ledger_rows.parquet")
     with pytest.raises(MissingColumnsError, match="total_laba"):

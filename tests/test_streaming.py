@@ -13,12 +13,13 @@ from depotmart.operators import audits, series
 from depotmart.operators.edits import apply_edits
 from depotmart.operators.ledger import clean, validate
 from depotmart.plans.load import load_star
+from depotmart.session import configured
 from depotmart.sources.dataset import Dataset
 from depotmart.sources.warehouse import Warehouse
 from depotmart.streaming import edits, features, ledger, sheets, star
 from depotmart.streaming.runner import checkpoint_of, watch
-from tests.builders import drop_export, ledger_of, record, sale, sheet
-from tests.support import assert_same_table, rows_of
+from tests.builders import drop_export, edit, edits_of, ledger_of, record, sale, sheet
+from tests.support import assert_same_table, plan_of, rows_of
 
 
 @pytest.fixture
@@ -102,6 +103,17 @@ def test_edited_demand(data, deliver):
     assert_same_table(stored, days.agg(F.count("*"), F.sum("jumlah_galon")).toDF(*stored.columns))
 
 
+def test_one_edit_reads_only_its_slot_of_the_log(spark, warehouse, tmp_path):
+    raw = ledger_of(spark, *(sale(number, no_nota=str(number)) for number in range(300)))
+    one_edit = edits_of(spark, edit(1, 7, deleted=True))
+    one_edit.write.parquet(inbox := str(tmp_path / "inbox"))
+    edits.keep_edited_demand(raw, watch(spark, inbox, tables.EDITS), warehouse).awaitTermination()
+    assert rows_of(warehouse.read(tables.EDITED_DEMAND), "sale_rows", "gallons") == [(299, 598)]
+    history = warehouse.read_batches(tables.ROW_VERSION_LOG, near=one_edit)
+    assert rows_of(history, "row_id", "batch_id") == [(7, -1), (7, 0)]
+    assert "PushedFilters: [IsNotNull(slot), EqualTo(slot," in plan_of(history, "formatted")
+
+
 def test_star(spark, data, deliver, warehouse, tmp_path):
     deliver(data.ledger, tables.LEDGER, star.keep_star, tables.FACTS)
     reloaded = Warehouse(spark, tmp_path / "reloaded")
@@ -135,7 +147,8 @@ def test_sheets(warehouse, tmp_path):
     def land(*exports):
         for export in exports:
             drop_export(tmp_path / "inbox", *export)
-        sheets.keep_sheet_sales(str(tmp_path / "inbox"), warehouse).awaitTermination()
+        with configured(warehouse.spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+            sheets.keep_sheet_sales(str(tmp_path / "inbox"), warehouse).awaitTermination()
         return [row[:5] for row in rows_of(sheets.sheet_status(warehouse))]
 
     two_months = sheet(record("3/1/25"), record("3/1/25"), record("3/2/25"))
@@ -143,7 +156,7 @@ def test_sheets(warehouse, tmp_path):
     assert land((5, "a", two_months))[0] == ("a", 5, 0, 2, 4)
     older, faulty = (2, "a", sheet(record(gallons=7))), (9, "a", sheet(record(day="kemarin")))
     assert land(older, faulty)[0] == ("a", 5, 1, 2, 4)
-    final = land((7, "a", sheet(record(gallons=9))))
-    assert final == [("a", 7, 1, 1, 9), ("b", None, 1, 0, 0)]
+    final = land((7, "a", sheet(record(gallons=9))), (8, "c/d e%", ""))
+    assert final == [("a", 7, 1, 1, 9), ("b", None, 1, 0, 0), ("c/d e%", None, 1, 0, 0)]
     forget_last_commit(warehouse, tables.SHEET_SALES)
     assert land() == final

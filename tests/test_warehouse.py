@@ -3,8 +3,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from depotmart.errors import PendingMergeError, PublishError, SettingError
 from depotmart.session import configured
+from depotmart.sources.catalog import Catalog
 from depotmart.sources.dataset import read_mart
 from depotmart.sources.scratch import shared_folder
 from depotmart.sources.warehouse import Warehouse
@@ -44,7 +47,9 @@ def test_merge_updates_moves_inserts_and_deletes(spark, filled):
     assert stored(filled) == expected
 
 
-def test_a_merge_that_dies_between_dropping_and_replacing_a_month_loses_nothing(spark, filled):
+def test_a_merge_that_dies_between_dropping_and_replacing_a_month_loses_nothing(
+    spark, filled, tmp_path
+):
     class DiesWhileSwapping(Warehouse):
         def recover(self, table):
             if (month_folder(self, JANUARY).parent / "_PENDING_MERGE").exists():
@@ -52,10 +57,17 @@ def test_a_merge_that_dies_between_dropping_and_replacing_a_month_loses_nothing(
                 raise OSError("process killed")
 
     rows = frame(spark, FACTS, fact("a", JANUARY, 7))
+    shared_before = set(Path(shared_folder(spark)).iterdir())
     with pytest.raises(OSError):
         DiesWhileSwapping(spark, filled.root).merge(FACTS, rows)
-    filled.merge(FACTS, rows)
-    assert stored(filled)[:3] == [("a", JANUARY, 7), ("b", JANUARY, 1), ("c", FEBRUARY, 1)]
+    with pytest.raises(PendingMergeError):
+        filled.read(FACTS)
+
+    # Nothing outside the warehouse is needed, so any session can recover it, even from a backup.
+    assert set(Path(shared_folder(spark)).iterdir()) == shared_before
+    restored = Warehouse(spark, Path(filled.root.removeprefix("file:")).rename(tmp_path / "restored"))
+    restored.merge(FACTS, rows)
+    assert stored(restored)[:3] == [("a", JANUARY, 7), ("b", JANUARY, 1), ("c", FEBRUARY, 1)]
 
 
 def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, filled):
@@ -84,6 +96,28 @@ def test_tables_can_be_queried_by_name(spark, tmp_path):
     by_name = read_mart(spark, "catalog:sales", FACTS)
     assert rows_of(by_name, "id_transaksi", "jumlah_galon") == [("b", 2), ("c", 1)]
 
+    moved = Warehouse(spark, tmp_path / "new folder", database="sales")
+    moved.overwrite(FACTS, frame(spark, FACTS, fact("d", MARCH)))
+    assert rows_of(read_mart(spark, "catalog:sales", FACTS), "id_transaksi") == [("d",)]
+    assert len(stored(listed)) == 2
+
+
+def test_a_catalog_table_is_replaced_wherever_its_data_lay(spark, tmp_path):
+    spark.sql("CREATE DATABASE managed")
+    folder, catalog = Warehouse(spark, tmp_path, database="managed"), Catalog(spark, "managed")
+    folder.overwrite(FACTS, frame(spark, FACTS, fact("a", JANUARY)))
+    for key in "bc":
+        catalog.overwrite(FACTS, frame(spark, FACTS, fact(key, MARCH)))
+        by_name = spark.table("managed.fact_penjualan")
+        assert by_name.columns == FACTS.columns and rows_of(by_name, "id_transaksi") == [(key,)]
+    assert stored(folder) == [("a", JANUARY, 1)]
+
+    with pytest.raises(SettingError, match="holds data of its own"):
+        folder.overwrite(FACTS, frame(spark, FACTS))
+    unwritable = frame(spark, FACTS, fact("d", MARCH)).withColumn("id_waktu", F.lit("soon"))
+    with pytest.raises(PublishError, match="fresh.fact_penjualan"):
+        Catalog(spark, "fresh").overwrite(FACTS, unwritable)
+
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
