@@ -47,6 +47,10 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
+    def decoded(self) -> list[str]:
+        """The texts as strings. Spark tolerates invalid UTF-8, which becomes U+FFFD here."""
+        return [text.decode(errors="replace") for text in self.to_arrow().to_pylist()]
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table over all byte values that is true for ``members``."""

@@ -133,8 +133,7 @@ class ItemMatcher:
         """From rows of identity and text to rows of identity, item id and distance."""
         for batch in batches:
             for rows, run in Texts.of(batch["text"]).runs(_SEARCH_BYTES):
-                texts = [text.decode(errors="replace") for text in run.to_arrow().to_pylist()]
-                if leaks := list(self.search(texts)):
+                if leaks := list(self.search(run.decoded())):
                     doc, item_id, distance = (pa.array(part, pa.int64()) for part in zip(*leaks))
                     leaking = batch.select(IDENTITY)[rows].take(doc)
                     yield with_columns(leaking, item_id=item_id, distance=distance)
@@ -170,7 +169,8 @@ class ItemMatcher:
             item, in_item, section, in_section, budget = places.T
             sections, which = np.unique(section, return_inverse=True)
             around = windows[margin + last_byte - in_section - slack]
-            holds = closest_distances([self._sections[n] for n in sections], which, around) <= budget
+            patterns = [self._sections[number] for number in sections]
+            holds = closest_distances(patterns, which, around) <= budget
             doc = flat.owner(last_byte)
             found = np.column_stack((doc, item, last_byte - in_item - flat.offsets[doc]))
             yield from found[holds].tolist()

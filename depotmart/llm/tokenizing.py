@@ -2,29 +2,32 @@
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import chain
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from depotmart.errors import SettingError
 from depotmart.llm import corpus
-from depotmart.llm.buffers import Texts, bounded_slices, byte_set, offsets_of, ranges
+from depotmart.llm.buffers import Texts, offsets_of, ranges
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_BYTES_AT_ONCE = 1 << 20
 
-# Distinct words are looked for in this many bytes of text, and ids made for this many at a time.
-_DISTINCT_BYTES = 1 << 24
-_OUTPUT_BYTES = 1 << 20
+# How a byte-level pre-tokenizer splits a text, and the bytes its vocabulary writes as they are.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# The bytes that a white space character can start with in UTF-8.
-_MAY_START_SPACE = byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+# tiktoken's pattern matcher runs out of stack in a run of about a million characters.
+_LONGEST_RUN = 100_000
+_LONG_RUN = re.compile(r"\s{64,}|\S{64,}")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,108 +55,95 @@ def token_pieces(
     ``tokenizer_path`` is a ``tokenizers`` JSON file on the machine that starts the job. A null or
     empty text is just ``end_id``. Every row counts, whether its id is null or repeated.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cut = partial(_cut_into_pieces, definition, max_tokens, end_id, with_ids)
+    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    cut = partial(_cut_into_pieces, encoder, max_tokens, end_id, with_ids)
     schema = _PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
     return docs.select(corpus.doc_id(), corpus.text()).mapInArrow(cut, schema)
 
 
 class Encoder:
-    """Gives the ids of a ``tokenizers`` definition, sparing it repeated words where that is exact.
+    """Gives the ids of a ``tokenizers`` definition.
 
-    A byte-level BPE never joins anything across the start of a space that precedes a visible
-    character. Texts can be cut there, and each distinct part encoded once.
+    A plain byte-level BPE whose ids are its merge ranks is also a tiktoken vocabulary, which gives
+    the same ids several times faster. Other definitions, and the rare texts with an added token or
+    an enormous run, are left to ``tokenizers`` itself. Either engine is built when first needed.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = None
-        if _cuts_before_spaces(json.loads(definition)):
-            vocabulary = self._tokenizer.get_vocab()
-            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of some texts at a time, laid end to end, and the offsets of each text's."""
-        if self._token_bytes is None:
-            yield from (self._encode_whole(run) for _, run in texts.runs(_OUTPUT_BYTES))
-            return
-        for _, run in texts.runs(_DISTINCT_BYTES):
-            is_cut = _word_starts(run.data)
-            is_cut[run.offsets] = True
-            cuts = np.flatnonzero(is_cut)
-            words = Texts(run.data, cuts).to_arrow().dictionary_encode()
-            ids, offsets = self._encode_words(Texts.of(words.dictionary))
-            codes, first_word = words.indices.to_numpy(), np.searchsorted(cuts, run.offsets)
-            for rows in bounded_slices(run.sizes, _OUTPUT_BYTES):
-                bounds = first_word[rows.start : rows.stop + 1]
-                some = codes[bounds[0] : bounds[-1]]
-                sizes = offsets[some + 1] - offsets[some]
-                yield ids[ranges(offsets[some], sizes)], offsets_of(sizes)[bounds - bounds[0]]
-
-    def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Words that start at a safe cut are encoded in a row, which saves most calls."""
-        joins_previous = _word_starts(words.data)[words.offsets] & np.append(words.sizes > 1, False)
-        joins_previous[::256] = False
-        ids, _ = self._encode_whole(Texts(words.data, words.offsets[~joins_previous]))
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
-
-    def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        parts, sizes = [np.empty(0, np.int32)], []
-        for _, run in texts.runs():
-            strings = [text.decode(errors="replace") for text in run.to_arrow().to_pylist()]
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
-            sizes += map(len, ids)
-        return np.concatenate(parts), offsets_of(sizes)
-
-
-def _cuts_before_spaces(definition: dict) -> bool:
+        parsed = json.loads(definition)
+        self._definition = definition
+        self._added = [token["content"] for token in parsed["added_tokens"]]
+        self._ranks = _ranks(parsed["model"]) if _is_ranked_byte_bpe(parsed) else None
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, with no special token put around it."""
+        has_added_token = any(token in text for token in self._added)
+        if self._ranks and not has_added_token and _has_short_runs(text):
+            return self._by_rank.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte_bpe", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _is_ranked_byte_bpe(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
+    if (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE"):
+        return False
+    ids, options = model["vocab"], ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    merged = [ids["".join(pair).replace(" ", "")] for pair in model["merges"]]
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and model.get("type") == "BPE"
+        splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
         and not any(map(model.get, options))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and all(
-            added["content"].isascii()
-            and not (" " in added["content"] or added["lstrip"] or added["rstrip"])
-            for added in definition["added_tokens"]
-        )
+        and {number for token, number in ids.items() if len(token) == 1} == set(range(256))
+        and merged == list(range(256, 256 + len(merged)))
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Whether a space and then a visible character are at each position, and at the end."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
-    return starts
+def _ranks(model: dict) -> dict[bytes, int]:
+    """The bytes that are not printable are written as the characters from U+0100 on, in order."""
+    byte_of = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
+    return {
+        token.translate(byte_of).encode("latin-1"): number
+        for token, number in model["vocab"].items()
+        if number < 256 + len(model["merges"])
+    }
+
+
+def _has_short_runs(text: str) -> bool:
+    runs = _LONG_RUN.findall(text) if len(text) > _LONGEST_RUN else ()
+    return all(len(run) <= _LONGEST_RUN for run in runs)
 
 
 def _cut_into_pieces(
-    definition: str, max_tokens: int, end_id: int, with_ids: bool, batches: Iterable[pa.RecordBatch]
+    encoder: Encoder,
+    max_tokens: int,
+    end_id: int,
+    with_ids: bool,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    # Spark gives a task one core, so the tokenizer's own threads would only compete for it.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = None
     for batch in batches:
-        encoder, done = encoder or Encoder(definition), 0
-        for ids, offsets in encoder.encode(Texts.of(batch["text"])):
-            ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<i4"), np.diff(offsets) + 1
+        for rows, run in Texts.of(batch["text"]).runs(_BYTES_AT_ONCE):
+            encoded = [np.append(encoder.encode(text), end_id) for text in run.decoded()]
+            ids, sizes = np.concatenate(encoded).astype("<i4"), np.array(list(map(len, encoded)))
             counts = -(-sizes // max_tokens)
             doc, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
             end = sizes[doc] - (counts[doc] - 1 - piece) * max_tokens
             length = np.minimum(end, max_tokens)
             bounds = offsets_of(length)
             columns = {
-                "doc_id": batch["doc_id"].take(done + doc),
+                "doc_id": batch["doc_id"][rows].take(doc),
                 "piece": piece.astype(np.int32),
                 "start": end - length,
                 "length": length,
@@ -162,4 +152,3 @@ def _cut_into_pieces(
             if with_ids:
                 columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
             yield pa.record_batch(columns)
-            done += len(sizes)

@@ -4,14 +4,12 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from depotmart.llm import packing
-from depotmart.llm.buffers import Texts
 from depotmart.llm.packing import PackingSettings
 from depotmart.llm.tokenizing import Encoder, tokenizer_file
 from depotmart.operators.frames import union_all
@@ -38,12 +36,18 @@ def fills(rows, capacity: int) -> list[int]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
-def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
+@example(" " * 1_100_000 + "x")
+def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, text):
     encoder, tokenizer = encoders
-    [(ids, offsets)] = encoder.encode(Texts.of(pa.array(texts)))
-    wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == wanted
+    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_both_engines_class_every_character_alike():
+    encoder, tokenizer = Encoder(Path(BYTE_BPE).read_text("utf-8")), Tokenizer.from_file(BYTE_BPE)
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    text = "".join(f"{character}'s\n\n{character}" for character in characters)
+    assert encoder.encode(text).tolist() == tokenizer.encode(text).ids
 
 
 def test_best_fit_takes_the_tightest_bin():
@@ -80,8 +84,9 @@ def test_the_tree_merges_what_its_leaves_left_underfull(spark):
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
     rows = [(1, prose(1, 70)), (2, prose(2, 5)), (2, prose(2, 5)), (None, prose(3, 9)), (4, None)]
-    ids = {key: tokenizer.encode(text or "", add_special_tokens=False).ids + [7] for key, text in rows}
-    packed = packing.pack_sequences(documents(spark, rows), BYTE_BPE, 7, PackingSettings(64)).collect()
+    ids = {key: tokenizer.encode(text or "").ids + [7] for key, text in rows}
+    docs = documents(spark, rows)
+    packed = packing.pack_sequences(docs, BYTE_BPE, 7, PackingSettings(capacity=64)).collect()
     for sequence in packed:
         pieces = zip(sequence.doc_ids, sequence.starts, sequence.lengths)
         assert sequence.ids == [n for key, at, size in pieces for n in ids[key][at : at + size]]
