@@ -90,7 +90,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """One row of ``docs`` for each group: that with the smallest id, once even if it is repeated."""
+    """One row of ``docs`` for each group: that with the smallest id, once even if repeated."""
     groups = near_duplicate_groups(docs, shingle_words, radius)
     firsts = corpus.stage(groups.where("is_first").select(IDENTITY).distinct())
     copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("doc_key"))
@@ -118,8 +118,9 @@ def close_links(
     members = members.withColumn("other", F.explode(others))
     cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     cells = spread(members.select("fingerprint", cell.alias("cell")), ["cell"])
-    link = partial(_link_cells, radius)
-    return cells.sortWithinPartitions("cell").mapInArrow(link, "node bigint, root bigint")
+    # In a fixed order, a retried task gives the same forest as the one whose output was lost.
+    cells = cells.sortWithinPartitions("cell", "fingerprint")
+    return cells.mapInArrow(partial(_link_cells, radius), "node bigint, root bigint")
 
 
 def bucket_masks(fingerprints: int, radius: int, bucket_rows: int) -> list[int]:
