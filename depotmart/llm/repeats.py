@@ -25,7 +25,7 @@ from depotmart.llm import corpus
 from depotmart.llm.buffers import Texts, whole_groups, with_columns
 from depotmart.llm.corpus import IDENTITY, IDENTITY_SCHEMA
 from depotmart.llm.suffix_index import PLACE, PLACE_SCHEMA, MatchSettings, SuffixIndex
-from depotmart.operators.frames import spread, union_all
+from depotmart.operators.frames import computed_once, spread, union_all
 from depotmart.sources.scratch import Scratch
 
 DEFAULT_BATCHES = 4
@@ -70,9 +70,11 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A character that loses one byte goes as a whole, and so does a document that loses all its
     characters. Rows without a span are unchanged, null texts included.
     """
-    kept = F.arrow_udf(_kept_text, "string")(F.col("doc.text").cast("binary"), "spans")
-    rows = _with_spans(docs, spans).withColumn("doc", F.col("doc").withField("text", kept))
-    return rows.where("size(spans) = 0 OR doc.text != ''").select("doc.*")
+    affected = F.when(F.size("spans") > 0, F.col("doc.text").cast("binary"))
+    kept = F.arrow_udf(_kept_text, "string")(affected, "spans")
+    rows = computed_once(_with_spans(docs, spans), {"kept": kept}).where("NOT kept <=> ''")
+    edited = F.col("doc").withField("text", F.coalesce("kept", "doc.text"))
+    return rows.select(edited.alias("doc")).select("doc.*")
 
 
 def repeated_spans(
@@ -198,7 +200,7 @@ def _settle_copies(stretches: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class _Order:
-    """Rows of bytes in lexicographic order, with the common prefix length of each two neighbours."""
+    """Rows of bytes in lexicographic order, with the common prefix lengths of neighbours."""
 
     def __init__(self, rows: np.ndarray):
         rows = np.ascontiguousarray(rows)
@@ -260,6 +262,7 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def kept(text: pa.Scalar, cuts: pa.Scalar) -> str | None:
         if not text.is_valid:
             return None
-        return "".join(part.decode(errors="ignore") for part in _outside(text.as_py(), cuts.as_py()))
+        parts = _outside(text.as_py(), cuts.as_py())
+        return "".join(part.decode(errors="ignore") for part in parts)
 
     return pa.array(map(kept, texts, spans), pa.string())
