@@ -9,6 +9,9 @@ as empty, a null id is an id like any other, and an empty table stays empty. Row
 and text are one document, which the near-duplicate stage keeps once.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from depotmart.llm import decontamination, importance, packing, repeats, simhash
 from depotmart.llm.corpus import read_table, stage
 from depotmart.llm.queries import PACKING_TOKENIZER, target_labels
 from depotmart.llm.tokenizing import tokenizer_file
+from depotmart.session import get_session
 from depotmart.sources.scratch import Scratch
 
 
@@ -65,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier.discard()
         earlier = scratch
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the data folder")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    run(get_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

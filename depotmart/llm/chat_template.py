@@ -120,7 +120,7 @@ def format_turns(
 
 
 def _running_offsets(lengths: pa.Array) -> pa.Array:
-    """The sum of the earlier elements of each list, which array functions do only in square time."""
+    """The sums of each list's earlier elements, which array functions give only in square time."""
     counts = lengths.value_lengths().fill_null(0).to_numpy()
     bounds, sums = offsets_of(counts), offsets_of(lengths.flatten().to_numpy())
     offsets = sums[:-1] - np.repeat(sums[bounds[:-1]], counts)

@@ -30,7 +30,7 @@ _HEADER_BYTES = 3
 _LENGTH_STEP = 1.2
 _PADDING = 4
 
-# Each triplet is the window's last byte and two of the four before it, with a multiplier of its own.
+# Each triplet is the window's last byte and two of the four before it, and has its own multiplier.
 _TRIPLETS = [
     np.uint64(0xFF << 8 * _PADDING | 0xFF << 8 * first | 0xFF << 8 * second)
     for first, second in combinations(range(_PADDING), 2)

@@ -1,4 +1,4 @@
-"""Quality filtering by importance resampling (Xie et al., "Data Selection for Language Models", 2023).
+"""Quality filtering by importance resampling, after Xie et al. (2023).
 
 Two bag-of-n-grams models are counted over hashed features: one of the whole corpus, and one of the
 documents labelled as the target. A document's importance weight is the ratio of its likelihoods
@@ -182,8 +182,10 @@ def _weigh(
         for some, run in Texts.of(batch["text"]).runs():
             doc, bucket = hashed_ngrams(run, bucket_bits)
             n_grams[some] = np.bincount(doc, None, len(run.sizes))
-            ratio[some] = np.bincount(doc, log_ratios.take(table[some][doc] + bucket), len(run.sizes))
-        yield with_columns(batch.select(["doc_id", *IDENTITY, "target"]), n_grams=n_grams, ratio=ratio)
+            ratios = log_ratios.take(table[some][doc] + bucket)
+            ratio[some] = np.bincount(doc, ratios, len(run.sizes))
+        rows = batch.select(["doc_id", *IDENTITY, "target"])
+        yield with_columns(rows, n_grams=n_grams, ratio=ratio)
 
 
 def _allowance(rates: np.ndarray, is_target: np.ndarray, rejection_cost: float) -> float:
@@ -206,7 +208,7 @@ def _gumbel_key(settings: ResamplingSettings) -> Column:
 
 
 def _kth_largest(keyed: DataFrame, k: int) -> int:
-    """The k-th largest ``key``, digit by digit, from histograms of a fixed size and with no sort."""
+    """The k-th largest ``key``, digit by digit from histograms of a fixed size, with no sort."""
     if k <= 0:
         return 2**_KEY_BITS
     known = 0

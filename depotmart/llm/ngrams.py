@@ -20,8 +20,8 @@ _POSITION_WEIGHTS = np.cumprod(np.full(256, MIX))
 def hashed_ngrams(texts: Texts, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the bucket of every unigram and bigram, with A to Z in lower case.
 
-    Each order has half of the buckets, so that the many rare bigrams do not drown a telling word.
-    A bigram that ends in one of the two tokens before is counted as the same one whatever its words,
+    Each order has half of the buckets, so that the many rare bigrams do not drown a telling word. A
+    bigram that ends in one of the two tokens before is counted as the same one whatever its words,
     because a text that stutters does so with ever different ones.
     """
     kind = _KIND.take(texts.data)

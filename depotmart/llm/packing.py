@@ -1,8 +1,8 @@
 """Packing pieces of documents into training sequences without cutting them any further.
 
-Best-fit decreasing (Ding et al., "Fewer Truncations Improve Language Modeling", 2024) runs in a tree.
-Pieces are dealt to leaves of a bounded size. Each node packs its items, emits the sequences that
-are nearly full, and hands the others to its parent, which packs them again as single items.
+Best-fit decreasing (Ding et al., "Fewer Truncations Improve Language Modeling", 2024) runs in a
+tree. Pieces are dealt to leaves of a bounded size. Each node packs its items, emits the sequences
+that are nearly full, and hands the others to its parent, which packs them again as single items.
 
 Only lengths travel through the tree. Every piece is placed exactly once, whatever its id; of equal
 lengths the piece read first goes first. An empty table gives an empty result.

@@ -3,7 +3,8 @@
 A host's share of bad pages is estimated by empirical Bayes. Its beta prior is centred on the
 estimate for its registered domain, that on the estimate for its suffix, and that on the share among
 all pages. How strong a level's prior is follows from how much its members differ beyond chance
-(Kleinman, 1973). So a few bad pages condemn no host, and a new host starts with its domain's record.
+(Kleinman, 1973). So a few bad pages condemn no host, and a new host starts with its domain's
+record.
 
 Pages are summed per host before any shuffle, and all else works on those sums. A null URL has the
 empty host, which is judged like any other. A null outcome is no evidence, repeated rows all count,
@@ -82,7 +83,8 @@ def host_reputation(
             members = sites.groupBy(*above, own).agg(*sums)
             level = _shrink(lookup(members, priors, above), scratch)
         low = _lower_bound(F.col("bad_share"), F.col("weight"), settings.confidence)
-        return stage(level.select(*LEVELS, "labelled", "bad", "bad_share", low.alias("bad_share_low")))
+        level = level.withColumn("bad_share_low", low)
+        return stage(level.select(*LEVELS, "labelled", "bad", "bad_share", "bad_share_low"))
 
 
 def judge_urls(

@@ -53,7 +53,7 @@ class Vocabulary(NamedTuple):
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
-        """From a SentencePiece ``.model``, a WordPiece ``.json``, or a list of one piece per line."""
+        """From a SentencePiece ``.model``, a WordPiece ``.json``, or a file of one piece a line."""
         if path.endswith(".model"):
             return cls._of_sentencepiece(SentencePieceProcessor(model_file=path))
         content = Path(path).read_text(encoding="utf-8")

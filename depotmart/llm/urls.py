@@ -47,7 +47,7 @@ class Rule(NamedTuple):
 
 
 def host(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased, or empty."""
     return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -82,7 +82,7 @@ def suffix_and_domain(
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, or null. A tie goes to blocking."""
+    """The ``name`` and ``verdict`` of the longest rule that fits, or null. Blocking wins a tie."""
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),

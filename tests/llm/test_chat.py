@@ -86,7 +86,8 @@ def test_any_turns_come_back_and_only_assistant_text_is_masked(spark, template):
     ] + [[("assistant", "long " * 100_000)]]
     formatted = format_turns(spark.createDataFrame(list(enumerate(chats)), TURNS), template)
     text, spans = F.col("formatted"), F.col("loss_spans")
-    found = formatted.select(text, template.parse(text), template.masked_text(text, spans)).collect()
+    read_back = template.parse(text), template.masked_text(text, spans)
+    found = formatted.select(text, *read_back).collect()
     for turns, (written, parsed, masked) in zip(chats, found, strict=True):
         assert list(map(tuple, parsed)) == turns
         assert masked == "".join(text for role, text in turns if role == "assistant")
@@ -95,7 +96,8 @@ def test_any_turns_come_back_and_only_assistant_text_is_masked(spark, template):
 
 
 def test_rows_are_gathered_in_turn_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "b", None), (1, 1, None, "x"), *[(1, 0, "a", "y")] * 2]
+    rows = [(1, None, "user", "last"), (1, 1, "b", None), (1, 1, None, "x")]
+    rows += [(1, 0, "a", "y")] * 2
     schema = "conv_id bigint, turn int, role string, text string"
     table = with_clashing_columns(spark.createDataFrame([*rows, (None, 0, "a", "z")], schema))
     assert rows_of(chat_layouts.gather_turns(table)) == [

@@ -43,16 +43,20 @@ def test_every_stage_takes_effect_and_clean_text_comes_through(spark, tmp_path):
         for doc_id, start, length in zip(sequence.doc_ids, sequence.starts, sequence.lengths):
             pieces[doc_id].append((start, [next(ids) for _ in range(length)]))
     decode = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode
-    texts = {key: decode(sum((ids for _, ids in sorted(own)), [])[:-1]) for key, own in pieces.items()}
+    ids = {key: [n for _, some in sorted(own) for n in some] for key, own in pieces.items()}
+    texts = {key: decode(own[:-1]) for key, own in ids.items()}
     assert texts == clean | {302: f"{prose(302, 80)}11", 303: f"22{prose(303, 80)}", 305: ""}
 
 
 def test_cutting_keeps_the_character_count_true(spark):
     passage = prose(1, 60)
-    docs = documents(spark, [(1, f"水{passage}"), (2, f"ab{passage}")]).selectExpr("*", "0L n_chars")
+    docs = documents(spark, [(1, f"水{passage}"), (2, f"ab{passage}")])
+    docs = docs.selectExpr("*", "0L AS n_chars")
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "unused")
     assert cut.dtypes == docs.dtypes and rows_of(cut, "text", "n_chars") == [("ab", 2), ("水", 1)]
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
+    folder, output = write_folder(spark, tmp_path, [], [], []), str(tmp_path / "sequences")
+    corpus_pipeline.main(["--data", folder, "--output", output])
+    assert spark.read.parquet(output).collect() == []

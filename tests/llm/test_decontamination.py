@@ -60,7 +60,8 @@ def test_the_search_loses_no_match_within_the_budget(error_rate):
         for copy in range(6)
     ]
     found = {}
-    for doc, item, distance in ItemMatcher(enumerate(items), LeakSettings(error_rate, 8)).search(texts):
+    matcher = ItemMatcher(enumerate(items), LeakSettings(error_rate, min_bytes=8))
+    for doc, item, distance in matcher.search(texts):
         found[doc, item] = min(distance, found.get((doc, item), distance))
     wanted = {
         (doc, item): distance
@@ -101,6 +102,7 @@ def test_leaks_are_flagged_and_clean_documents_kept(spark):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, prose(1, 30))]), benchmark_of(spark, [(1, prose(1, 30))])
+    rows = [(1, prose(1, 30))]
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, rows)
     assert rows_of(decontamination.flag_contaminated(docs, benchmark.limit(0))) == [(1, False, [])]
     assert rows_of(decontamination.flag_contaminated(docs.limit(0), benchmark)) == []

@@ -40,7 +40,8 @@ def test_the_difference_equals_brute_force_and_is_bounded(spark):
     some = [digest_by_brute_force(prose(seed, 3**seed)) for seed in range(7)] + ["0" * 70, "f" * 70]
     pairs = [(left, right) for left in some for right in some] + [(some[0], None)]
     compared = spark.createDataFrame(pairs, "a string, b string")
-    found = [row[0] for row in compared.select(digests.difference(F.col("a"), F.col("b"))).collect()]
+    compared = compared.select(digests.difference(F.col("a"), F.col("b")))
+    found = [row[0] for row in compared.collect()]
     assert found == [*(difference_by_brute_force(*pair) for pair in pairs[:-1]), None]
     assert max(found[:-1]) == digests.MAX_DIFFERENCE
 

@@ -43,7 +43,8 @@ def test_accuracy_on_labels_that_were_held_out(spark):
 
 
 def test_gumbel_top_k_draws_k_in_proportion_to_the_weights(spark):
-    weights = spark.range(60_000).selectExpr("id doc_key", "0L doc_hash", "ln(1 + id % 3) log_weight")
+    columns = "id AS doc_key", "0L AS doc_hash", "ln(1 + id % 3) AS log_weight"
+    weights = spark.range(60_000).selectExpr(*columns)
     plain = ResamplingSettings(temperature=1.0)
 
     def drawn(rows, k: int, settings=plain) -> list[int]:

@@ -56,9 +56,11 @@ def test_removal_equals_brute_force(spark):
         *(prose(10, 50)[:140], prose(10, 50)[140:], prose(10, 50)),
         *("short", "short", "", None),
     ]
-    found = {row.doc_id: row for row in repeats.remove_repeats(documents(spark, enumerate(texts))).collect()}
+    docs = documents(spark, enumerate(texts))
+    found = {row.doc_id: row for row in repeats.remove_repeats(docs).collect()}
     wanted = spans_by_brute_force(texts, 200)
-    assert len(found) == len(texts) and wanted[8] == [(1, 201)] and wanted[10:12] == [[(0, 201)], []]
+    assert wanted[8] == [(1, 201)] and wanted[10:12] == [[(0, 201)], []]
+    assert len(found) == len(texts)
     for doc_id, (text, spans) in enumerate(zip(texts, wanted)):
         data = bytearray((text or "").encode())
         assert (found[doc_id].n_bytes, list(map(tuple, found[doc_id].spans))) == (len(data), spans)
@@ -104,7 +106,8 @@ def test_an_index_is_continued_and_its_levels_merge_geometrically(spark, tmp_pat
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     passage, own = prose(40, 60), prose(41, 60)
     # The two accented letters share their first byte, so the span ends inside a character.
-    rows = [(1, f"one{passage}é!"), (None, f"two{passage}è?"), (None, passage), (4, None), (5, "")]
+    rows = [(1, f"one{passage}é!"), (None, f"two{passage}è?"), (None, passage)]
+    rows += [(4, None), (5, "")]
     docs = documents(spark, [*rows, (6, own), (6, own)])
     cut = repeats.without_repeats(docs, batches=2)
     assert cut.columns == docs.columns

@@ -26,7 +26,7 @@ def outcomes_of(spark, tallies):
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "http://Example.COM/en/1?x=/#y": ("example.com", "/en/1", "example.com/en/", "block"),
-        "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
@@ -86,7 +86,7 @@ def test_hosts_are_blocked_on_evidence_and_inherit_from_their_domain(spark):
 
 def test_junk_is_judged_on_visible_text(spark):
     cases = {
-        "<p>Plain words &amp; more of them.</p><script>if(!a&&!b||c==1){}</script><!-- ### -->": False,
+        "<p>Plain words &amp; more.</p><script>if(!a&&!b||c==1){}</script><!-- ### -->": False,
         "<p>BUY!! NOW!! cheap$$$ pills###</p>": True,
         "<p>" + "word " * 100_000 + "<style>" + "#" * 100_000: False,
         "<br>": None,
@@ -98,6 +98,6 @@ def test_junk_is_judged_on_visible_text(spark):
 
 def test_the_sample_pages_match_sql_and_need_no_python(spark):
     judged = queries.url_filter(spark, data_dir("sf0.01"))
-    ruled = judged.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict")
+    ruled = judged.select(*judged.columns[:4], F.expr("nvl2(rule, verdict, NULL) AS verdict"))
     assert_same_table(ruled, run_sql(queries_sql.URL_RULE_VERDICTS, data_dir("sf0.01")))
     assert not any(word in plan_of(judged) for word in ("Python", "Arrow", "Pandas"))

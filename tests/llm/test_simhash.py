@@ -43,7 +43,8 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     texts = [
         *(f"{base} {prose(seed, seed)}" for seed in range(30)),
         *(prose(seed, 50) for seed in range(40, 50)),
-        *(prose(2, 20_000), "One two", "oNE\t\x0b TWO\n", "É b c d e", "é b c d e", "a\xa0b\x1cc"),
+        *(prose(2, 20_000), "One two", "oNE\t\x0b TWO\n"),
+        *("É b c d e", "é b c d e", "a\xa0b\x1cc"),
         *("a a a a a b", None, "", " \r\n"),
     ]
     wanted = dict(enumerate(map(fingerprint, texts)))
