@@ -11,7 +11,7 @@ from depotmart.forecasting.fitting import fit_models
 from depotmart.forecasting.settings import REGRESSORS, YEAR_DAYS, YEARLY_ORDER, ForecastSettings
 from depotmart.functions.dates import add_weeks
 
-# A forecast's priors ignore all but enormous turns, and would let the season take any shape instead.
+# A forecast's priors ignore all but enormous turns, and let the season take any shape instead.
 TREND_SETTINGS = ForecastSettings(changepoint_scale=0.25, seasonality_scale=0.025)
 
 MIN_STRENGTH = 3.0
@@ -69,10 +69,12 @@ def _with_errors(turns: DataFrame, model: Sequence[str], settings: ForecastSetti
 
     def errors(weeks: pa.Array, times: pa.Array, sigmas: pa.Array) -> pa.Array:
         series = zip(weeks.to_pylist(), times.to_pylist(), sigmas.to_pylist(), strict=True)
-        return pa.array((solver.turn_errors(*one, *season) for one in series), pa.list_(pa.float64()))
+        found = (solver.turn_errors(*one, *season) for one in series)
+        return pa.array(found, pa.list_(pa.float64()))
 
     error = F.arrow_udf(errors, "array<double>")("n_weeks", "turns.at", "sigma").alias("error")
-    gathered = turns.groupBy(*model).agg(F.collect_list(F.struct("at", "change", "after")).alias("turns"))
+    turn = F.struct("at", "change", "after")
+    gathered = turns.groupBy(*model).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return gathered.select(*model, F.inline(F.arrays_zip("turns", error)))
 
 

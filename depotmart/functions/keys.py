@@ -40,8 +40,9 @@ def transaction_key(day: Column, name: Column, service: Column, occurrence: Colu
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """32 bytes that stand for a row's text cells, where keeping the cells would bloat a stream.
+    """32 bytes that stand for a row's text cells, where they would bloat a shuffle or a stream.
 
     The cells are hashed as a JSON array, which tells null from blank and keeps cell borders.
     """
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    cells = F.array(*(F.col(name).cast("string") for name in columns))
+    return F.unhex(F.sha2(F.to_json(cells), 256))

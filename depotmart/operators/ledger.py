@@ -11,6 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotmart.functions.keys import row_digest
 from depotmart.functions.parsing import (
     parse_currency,
     parse_day_first_date,
@@ -103,28 +104,23 @@ def rejects(ledger: DataFrame) -> DataFrame:
     """Every raw row that ``clean`` leaves out, with its cells and the first reason that applies.
 
     A ``repeat`` names the row it copies in ``first_row_id``; other reasons name ``bad_columns``.
+    Repeats are found from digests, so the cells themselves are shuffled once at most.
     """
     cells = cell_columns(ledger)
-    # Rows are matched on their cells; the hash in front only makes the join quick to sort.
-    content = {"fingerprint": F.xxhash64(*cells), "cells": F.struct(*cells)}
-    distinct = dedup_rows(ledger.drop("entered_at"))
-    typed = read_cells(distinct.withColumns({**content, "null_keys": _null_names(SALE_KEYS)}))
+    rows = ledger.select("row_id", *cells, row_digest(cells).alias("digest"))
+    repeated = dedup_rows(rows.select("row_id", "digest")).where("copies > 1")
+    rows = lookup(rows, repeated.selectExpr("digest", "row_id AS first_copy"), ["digest"])
+    as_typed = {"cells": F.struct(*cells), "null_keys": _null_names(SALE_KEYS)}
+    typed = read_cells(rows.withColumns(as_typed))
     keyless = F.size("null_keys") > 0
-    doubtful = typed.where(keyless | (F.col("copies") > 1) | ~is_readable()).select(
-        *content, "null_keys", F.col("row_id").alias("first_copy"), *_fault_report()
-    )
-    rows = ledger.select("row_id", *named(content))
     repeat = ~keyless & (F.col("row_id") != F.col("first_copy"))
+    reason, bad_columns = _fault_report()
     verdict = {
-        "reason": F.when(keyless, "null_key").when(repeat, "repeat").otherwise(F.col("reason")),
+        "reason": F.when(keyless, "null_key").when(repeat, "repeat").otherwise(reason),
         "first_row_id": F.when(repeat, F.col("first_copy")),
-        "bad_columns": F.when(keyless | repeat, F.col("null_keys")).otherwise(F.col("bad_columns")),
+        "bad_columns": F.when(keyless | repeat, F.col("null_keys")).otherwise(bad_columns),
     }
-    return (
-        lookup(rows, doubtful, list(content), how="inner")
-        .select("row_id", *named(verdict), "cells.*")
-        .where("reason IS NOT NULL")
-    )
+    return typed.select("row_id", *named(verdict), "cells.*").where("reason IS NOT NULL")
 
 
 @lru_cache(maxsize=1)

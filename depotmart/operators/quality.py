@@ -48,13 +48,14 @@ def check_unique(name: str, rows: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The values of each key column that its dimension lacks, with the facts and gallons behind each.
+    """The values of each key column that its dimension lacks, with their facts and gallons.
 
     One scan counts the facts per value of every key, so a hot key is one row before any join.
     """
 
     def entry(key: str) -> Column:
-        return F.struct(F.lit(key).alias("key_column"), F.col(key).cast("string").alias("key_value"))
+        value = F.col(key).cast("string").alias("key_value")
+        return F.struct(F.lit(key).alias("key_column"), value)
 
     used = (
         facts.select(F.inline(F.array(*map(entry, dimensions))), "jumlah_galon")

@@ -131,7 +131,8 @@ def _open(exports: DataFrame) -> DataFrame:
     text = F.regexp_replace(null_to_blank(F.col("csv_text")), _BYTE_ORDER_MARK, "")
     lines = F.regexp_extract_all(text, F.lit(_RECORD), 0)
     files = computed_once(exports, {"lines": lines}).drop("csv_text")
-    files = files.withColumn("record_count", F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"))
+    record_count = F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint")
+    files = files.withColumn("record_count", record_count)
     return _resolve_header(files, F.get("lines", 0), REQUIRED, SHEET_HEADERS)
 
 

@@ -29,7 +29,8 @@ def occurrence_number(
     """
     split, part = rows.withColumn("_block", block), [*by, "_block"]
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = split.groupBy(part).count().select(*part, F.sum("count").over(earlier).alias("_offset"))
+    offsets = split.groupBy(part).count()
+    offsets = offsets.select(*part, F.sum("count").over(earlier).alias("_offset"))
     return (
         split.withColumn(name, F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1)
         .join(offsets.where("_offset IS NOT NULL"), part, "left")

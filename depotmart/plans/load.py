@@ -34,7 +34,9 @@ class _Built(NamedTuple):
     missing_values: int
 
 
-def load_star(raw: DataFrame, target: Target, key_digits: int = DEFAULT_KEY_DIGITS) -> dict[str, int]:
+def load_star(
+    raw: DataFrame, target: Target, key_digits: int = DEFAULT_KEY_DIGITS
+) -> dict[str, int]:
     """Replace the star with that of a ledger, quarantining unreadable rows. Returns row counts."""
     with Scratch(target.spark) as scratch:
         typed, counts = stage_ledger(raw, scratch)

@@ -32,7 +32,8 @@ def merge_ledger(raw: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KE
     """Upsert a ledger's sales into a stored mart by transaction id.
 
     A member that the mart already knows keeps its key. Nothing is written until the facts are
-    checked, and then new members go in first. Running it again, or after a failure, doubles nothing.
+    checked, and then new members go in first. Running it again, or after a failure, doubles
+    nothing.
     """
     with Scratch(target.spark) as scratch:
         typed, _ = stage_ledger(raw, scratch)

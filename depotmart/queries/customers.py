@@ -37,7 +37,7 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_refill_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call list for deliveries: when each customer's next refill is due, and who has stopped."""
+    """The call list for deliveries: when each customer's refill is due, and who has stopped."""
     return retention.refills_due(dated_facts(spark, data_dir))
 
 

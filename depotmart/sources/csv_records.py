@@ -94,10 +94,11 @@ def _records(lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("row_id", F.when(F.col("in_file") + started > 1, row_id))
     key, is_part = ["file", "saved_at", "row_id"], F.col("before")[entry] | F.col("after")[entry]
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text"))).text, "\n")
+    but_last = F.left(text, F.length(text) - 1)
     whole = lines.where(~is_part & ~text.isin("", "\r")).select(*key, text)
     return (
         whole.union(lines.where(is_part).groupBy(key).agg(joined))
-        .withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+        .withColumn("text", F.when(text.endswith("\r"), but_last).otherwise(text))
         .withColumn("well_quoted", ~text.contains('"') | text.rlike(WELL_QUOTED))
     )
 
@@ -110,7 +111,8 @@ def _with_quote_states(rows: DataFrame, order: WindowSpec) -> DataFrame:
     """
     from_outside, from_inside = F.col("step")[0], F.col("step")[1]
     flipped = F.col("flipped")
-    last_set = F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(order)
+    set_to = F.when(from_outside == from_inside, from_outside != flipped)
+    last_set = F.last(set_to, ignorenulls=True).over(order)
     after = (F.coalesce(last_set, F.lit(start)) != flipped for start in (False, True))
     return (
         rows.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(order) % 2 == 1)

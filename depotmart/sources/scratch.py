@@ -45,7 +45,8 @@ class Scratch:
     """A folder of Parquet tables that one job makes for itself and removes when it is done.
 
     Unlike a checkpoint, a staged table lets each later step read only the columns it needs, and
-    tells the optimiser its true size. The folder is new, in ``parent`` or else in the shared folder.
+    tells the optimiser its true size. The folder is new, in ``parent`` or else in the shared
+    folder.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
@@ -74,7 +75,7 @@ class Scratch:
         return run_together(self.spark, *(partial(self.stage, rows) for rows in frames))
 
     def stage_counting(self, rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
-        """Like ``stage``, also taking the number of ``rows`` and other ``counts`` from the write."""
+        """Like ``stage``, also taking the number of ``rows`` and any ``counts`` from the write."""
         seen, counts = Observation(), {"rows": F.count("*"), **counts}
         observed = rows.observe(seen, *(value.alias(name) for name, value in counts.items()))
         return self.stage(observed), seen.get

@@ -43,7 +43,7 @@ def watch_exports(
 
 
 def with_empty_exports(exports: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, which Spark has ``listed`` by ``uri`` but leaves out of scans."""
+    """Add the files of zero bytes, which Spark has ``listed`` by ``uri`` but does not scan."""
     listed = _identified(listed.withColumn("csv_text", F.lit("")))
     return exports.unionByName(listed.join(exports, "file_id", "left_anti"))
 

@@ -208,7 +208,7 @@ class Warehouse:
 
 
 def _near(stored: DataFrame, table: Table, near: DataFrame | None) -> DataFrame:
-    """Folders of other periods are not read, nor row groups and pages that hold only other slots."""
+    """Other periods' folders are not read, nor the row groups and pages of other slots."""
     if near is None:
         return stored
     column, number = (SLOT, table.slot) if table.slot else (PERIOD, table.period)
@@ -217,5 +217,5 @@ def _near(stored: DataFrame, table: Table, near: DataFrame | None) -> DataFrame:
 
 
 def _periods(rows: DataFrame, period: str) -> list[int]:
-    """The distinct periods or slots of ``rows``: a list bounded by the calendar or a fixed range."""
+    """The distinct periods or slots of ``rows``, which the calendar or a fixed range bounds."""
     return sorted(row[0] for row in rows.selectExpr(period).distinct().collect())

@@ -1,8 +1,9 @@
 """Keep daily demand right under a stream of sheet corrections.
 
-The ledger is never rewritten. ``row_version_log`` gets each version of a sheet row that takes effect.
-``sale_copy_log`` gets how many copies each distinct sale has gained or lost, and a sale counts for as
-long as it has any. Both logs are laid out by their key, so a batch reads only the slots it touches.
+The ledger is never rewritten. ``row_version_log`` gets each version of a sheet row that takes
+effect. ``sale_copy_log`` gets how many copies each distinct sale has gained or lost, and a sale
+counts for as long as it has any. Both logs are laid out by their key, so a batch reads only the
+slots it touches.
 """
 
 from functools import partial
@@ -75,7 +76,8 @@ def _record(moves: DataFrame, batch_id: int, target: Warehouse) -> None:
         (SALE_COPY_LOG, copies),
         (DEMAND_CHANGE_LOG, _demand_changes(earlier, copies)),
     ]
-    run_together(target.spark, *(partial(target.write_batch, t, batch_id, rows) for t, rows in logs))
+    writes = (partial(target.write_batch, table, batch_id, rows) for table, rows in logs)
+    run_together(target.spark, *writes)
     days = target.read_batches(DEMAND_CHANGE_LOG).groupBy("ds")
     days = days.agg(F.sum("sale_rows").alias("sale_rows"), F.sum("gallons").alias("gallons"))
     target.overwrite(EDITED_DEMAND, days.where("sale_rows > 0"))

@@ -49,7 +49,8 @@ class Table:
 
     ``key`` is what merges match on. ``period`` is a SQL expression giving the number of the
     calendar period a row is stored under; a table without one is not partitioned. A log that is
-    looked up by key has a ``slot`` instead: a number from a fixed range that its files are sorted by.
+    looked up by key has a ``slot`` instead: a number from a fixed range that its files are sorted
+    by.
     """
 
     name: str

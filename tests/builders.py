@@ -113,7 +113,7 @@ def weeks(name: str | None, demand, closed=None) -> list[tuple]:
 
 
 def from_a_sunday(rows: list[tuple]) -> list[tuple]:
-    """The weeks of a series whose first day is a Sunday, so that its day counts are not constant."""
+    """The weeks of a series that starts on a Sunday, so that its day counts are not constant."""
     return [(*rows[0][:4], 1, 1, rows[0][6]), *rows[1:]]
 
 

@@ -26,9 +26,9 @@ def read(spark, path, text: str):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_records_keep_their_cells_and_order_across_splits(spark, tmp_path, ending):
-    dice = random.Random(1)
+    dice, sizes = random.Random(1), [0, 0, 1, 3, 9]
     records = [
-        ["".join(dice.choices('ab ,""\r\n\n\\\xe9', k=dice.choice([0, 0, 1, 3, 9]))) for _ in range(12)]
+        ["".join(dice.choices('ab ,""\r\n\n\\\xe9', k=size)) for size in dice.choices(sizes, k=12)]
         for _ in range(300)
     ]
     records[7][11] = 'a "long",\n\nnote' * 500

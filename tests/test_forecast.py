@@ -224,7 +224,10 @@ def test_a_real_turn_is_found_and_noise_rarely_passes_for_one(spark):
 
 def test_short_series_are_examined_too(spark):
     lengths = [2, 3, 5, 8, 13, 20, 30, 45, 55, 70, 85, 100] * 20
-    noise = [weeks(f"noise {n}", planted(length=size, noise=0.4, seed=n)) for n, size in enumerate(lengths)]
+    noise = [
+        weeks(f"noise {seed}", planted(length=length, noise=0.4, seed=seed))
+        for seed, length in enumerate(lengths)
+    ]
     peak = weeks("peak", planted(lambda t: 5 - 4 * abs(t - 0.5), length=70, noise=0.1))
     models = trends.fit_trends(frame_of(spark, peak, *noise), KEYS).checkpoint()
     assert models.where("sigma > 0").count() == len(noise) + 1

@@ -11,10 +11,11 @@ from tests.builders import data_folder, sale
 from tests.support import rows_of
 
 SARI = {"nama_pelanggan": "Sari", "jenis_pelanggan": "Warung"}
+TYPED_LATE = datetime(2025, 1, 9)
 LEDGER = [
     sale(1, no_nota="N1"),
     sale(2, no_nota="N1"),
-    sale(3, no_nota=" N1", nama_pelanggan="budi ", tanggal="3/1/25", entered_at=datetime(2025, 1, 9)),
+    sale(3, no_nota=" N1", nama_pelanggan="budi ", tanggal="3/1/25", entered_at=TYPED_LATE),
     sale(4, tanggal=None),
     sale(5, tanggal="31/02/25", total_laba="Rp -"),
     sale(6, jumlah_galon="dua"),

@@ -69,7 +69,11 @@ def test_top_customers_are_cut_down_before_the_shuffle_by_year(spark, awkward_di
 
 @pytest.mark.parametrize(
     "name, shuffles, fact_scans",
-    [("weekly_demand_by_segment", 12, 1), ("mart_orphan_keys", 2, 1), ("ledger_hidden_duplicates", 4, 0)],
+    [
+        ("weekly_demand_by_segment", 12, 1),
+        ("mart_orphan_keys", 2, 1),
+        ("ledger_hidden_duplicates", 4, 0),
+    ],
 )
 def test_shuffles_when_nothing_can_be_broadcast(spark, awkward_dir, name, shuffles, fact_scans):
     with configured(spark, NO_BROADCASTS):
@@ -81,7 +85,8 @@ def test_shuffles_when_nothing_can_be_broadcast(spark, awkward_dir, name, shuffl
 def test_facts_are_summed_before_they_are_shuffled_by_customer(spark, awkward_dir):
     with configured(spark, NO_BROADCASTS):
         plan = plan_of(QUERIES["weekly_demand_by_segment"](spark, awkward_dir))
-    inputs = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?id_pelanggan.*\n\W*(?:\d+\) )?(\w+)", plan)
+    by_customer = r"Exchange hashpartitioning\((?:coalesce\()?id_pelanggan.*\n"
+    inputs = re.findall(by_customer + r"\W*(?:\d+\) )?(\w+)", plan)
     assert inputs and all(node.endswith("Aggregate") for node in inputs)
 
 

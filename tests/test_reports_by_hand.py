@@ -12,6 +12,8 @@ from depotmart.queries.index import QUERIES
 from tests.builders import data_folder, date_rows, fact
 from tests.support import rows_of
 
+SHARING_A_KEY = [("customer", "budi", "kos"), ("customer", "ani", "toko")]
+
 # 3 January 2025 is a Friday. Every fact has 19 litres, revenue 5,000, cost 2,000 and profit 3,000.
 STRANGER = {"id_pelanggan": "stranger", "id_layanan": "other"}
 FACTS = [
@@ -110,13 +112,14 @@ def folder(spark, tmp_path_factory):
         tmp_path_factory.mktemp("mart"),
         mart_penjualan=(tables.FACTS, FACTS),
         mart_waktu=(tables.DATES, date_rows(20250120, 20250103, 20250106, 20250105, 20241231)),
-        mart_pelanggan=(tables.CUSTOMERS, [("customer", "budi", "kos"), ("customer", "ani", "toko")]),
+        mart_pelanggan=(tables.CUSTOMERS, SHARING_A_KEY),
         mart_layanan=(tables.SERVICES, [("service", "antar")]),
     )
 
 
 def dated(spark, rows):
-    return spark.createDataFrame(rows, "id_pelanggan string, ds date, jumlah_galon long, total_laba long")
+    schema = "id_pelanggan string, ds date, jumlah_galon long, total_laba long"
+    return spark.createDataFrame(rows, schema)
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -18,7 +18,8 @@ LIBUR, LAG = 20, 23
 def model(model_id: int, customer: str, weights: dict[int, float] | None = None, **changes) -> dict:
     """A level of 2 in log units, fitted on the first two weeks, so that t is the week's number."""
     return {
-        **{"model_id": model_id, "id_pelanggan": customer, "first_week": SUNDAYS[0], "span_days": 7},
+        **{"model_id": model_id, "id_pelanggan": customer},
+        **{"first_week": SUNDAYS[0], "span_days": 7},
         **{"y_scale": 2.0, "k": 0.0, "m": 1.0, "sigma": 0.1, "changepoints": [], "delta": []},
         "beta": [(weights or {}).get(term, 0.0) for term in range(24)],
         **{"reg_mean": [0.0] * 4, "reg_std": [1.0, 1.0, 1.0, 10.0], **changes},
@@ -48,7 +49,8 @@ def bent_band(week: int) -> tuple[float, float, float]:
 def query(spark, tmp_path_factory):
     keys = [int(f"{day:%Y%m%d}") for day in SUNDAYS[:4]]
     customers = ("bent", "lagged", "runaway", "huge", "no model")
-    facts = [fact("id", *sold, id_pelanggan=name) for name in customers for sold in zip(keys, DEMAND)]
+    sales = list(zip(keys, DEMAND))
+    facts = [fact("id", *sold, id_pelanggan=name) for name in customers for sold in sales]
     folder = data_folder(
         spark,
         tmp_path_factory.mktemp("models"),
@@ -109,4 +111,5 @@ def test_each_recursive_week_feeds_the_next_until_it_overflows(query):
         for step in range(1, 9)
     ]
     first = pytest.approx(math.expm1(10))
-    assert [row[2:] for row in found["runaway"]] == [(40, first), (first, None), *[(None, None)] * 6]
+    assert [row[2:] for row in found["runaway"][:2]] == [(40, first), (first, None)]
+    assert [row[2:] for row in found["runaway"][2:]] == [(None, None)] * 6

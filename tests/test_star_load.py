@@ -96,7 +96,12 @@ def test_a_refused_job_writes_nothing_but_its_report(spark, warehouse, monkeypat
 
     def recorded(owner, name, describe):
         real = getattr(owner, name)
-        monkeypatch.setattr(owner, name, lambda *args: events.append(describe(*args)) or real(*args))
+
+        def recording(*args):
+            events.append(describe(*args))
+            return real(*args)
+
+        monkeypatch.setattr(owner, name, recording)
 
     recorded(quality, "violations", lambda checks: "checked")
     for write in ("overwrite", "append"):

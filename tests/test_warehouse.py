@@ -65,7 +65,8 @@ def test_a_merge_that_dies_between_dropping_and_replacing_a_month_loses_nothing(
 
     # Nothing outside the warehouse is needed, so any session can recover it, even from a backup.
     assert set(Path(shared_folder(spark)).iterdir()) == shared_before
-    restored = Warehouse(spark, Path(filled.root.removeprefix("file:")).rename(tmp_path / "restored"))
+    Path(filled.root.removeprefix("file:")).rename(tmp_path / "restored")
+    restored = Warehouse(spark, tmp_path / "restored")
     restored.merge(FACTS, rows)
     assert stored(restored)[:3] == [("a", JANUARY, 7), ("b", JANUARY, 1), ("c", FEBRUARY, 1)]
 
