@@ -5,13 +5,14 @@ documents labelled as the target. A document's importance weight is the ratio of
 under the two, and k documents are drawn without replacement by the Gumbel top-k trick.
 
 Three refinements make the weights fit for a filter. Each document is weighed by the models of the
-other folds, so a labelled one has no advantage. A ratio counts only as far as it exceeds its own
-sampling error. And every n-gram gets an allowance, set on the labelled documents so that a log
+other folds, so a labelled one has no advantage. A ratio counts only as far as it exceeds what
+chance explains. And every n-gram gets an allowance, set on the labelled documents so that a log
 weight of zero best parts the target from the rest; by default k is the number of weights above it.
 
 A null or wordless text has no n-grams and nothing against it. A null id or label is unlabelled, and
 of conflicting labels the worse counts. Without labels everything is kept. Repeated rows all count
-and share one fate, since ties with the k-th key are kept. An empty table gives an empty result.
+and share one fate, since ties with the k-th key are kept. A long text is weighed whole, other
+columns play no part whatever their names, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,8 +34,6 @@ _WEIGHED_SCHEMA = f"doc_id bigint, {IDENTITY_SCHEMA}, target boolean, n_grams bi
 _COUNT_SCHEMA = "block bigint, counts binary"
 _COUNT_BLOCKS = 256
 
-# A log ratio is shrunk towards zero by this many standard errors.
-_SHRINKAGE = 2.0
 # The allowance also covers this many n-grams that a document does not have, to spare short ones.
 _SPARE_NGRAMS = 100
 
@@ -47,14 +46,20 @@ class ResamplingSettings:
     """The models have ``2 ** bucket_bits`` features and are cross-fitted over ``folds``.
 
     At most ``max_labels`` labels are used, chosen by a hash of their ids; the corpus model always
-    counts every document. In setting the allowance, losing a target document costs
-    ``rejection_cost`` times as much as keeping another. Log weights are divided by ``temperature``
-    before the noise of ``seed`` is added: 1 is plain resampling, and less is closer to a ranking.
+    counts every document. Log ratios shrink towards zero by ``standard_errors`` of their counts,
+    and by ``dead_zone`` for the topics and languages that the labels happen to favour; with both at
+    0 the weights are the plain likelihood ratios.
+
+    In setting the allowance, losing a target document costs ``rejection_cost`` times as much as
+    keeping another. Log weights are divided by ``temperature`` before the noise of ``seed`` is
+    added: 1 is plain resampling, and less is closer to a ranking.
     """
 
     bucket_bits: int = 18
     folds: int = 4
     max_labels: int = 100_000
+    standard_errors: float = 2.0
+    dead_zone: float = 1.0
     rejection_cost: float = 4.0
     temperature: float = 0.25
     seed: int = 0
@@ -98,7 +103,7 @@ def importance_weights(
     fold = F.pmod(F.xxhash64(corpus.text()), F.lit(settings.folds)).alias("fold")
     rows = docs.select(corpus.doc_id(), *corpus.identity(), fold, corpus.text())
     rows = rows.join(F.broadcast(_label_sample(labels, settings)), "doc_id", "left")
-    log_ratios = _log_ratios(*_count_ngrams(rows, settings))
+    log_ratios = _log_ratios(*_count_ngrams(rows, settings), settings)
     weigh = partial(_weigh, log_ratios, settings.bucket_bits)
     weighed = corpus.stage(rows.mapInArrow(weigh, _WEIGHED_SCHEMA))
 
@@ -158,7 +163,7 @@ def _as_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": list(blocks), "counts": list(map(bytes, blocks.values()))})
 
 
-def _log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _log_ratios(raw: np.ndarray, target: np.ndarray, settings: ResamplingSettings) -> np.ndarray:
     """For each fold and bucket, the log ratio of the two models that the other folds give.
 
     The ratios are scaled so that a typical n-gram of the target has 1; length alone earns nothing.
@@ -169,7 +174,8 @@ def _log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
             share = wanted / np.maximum(seen, 1)
             expected = seen * np.quantile(share, 0.5, weights=wanted, method="inverted_cdf") + 1
             ratio = np.log((wanted + 1) / expected)
-            ratios[fold] = np.sign(ratio) * (np.abs(ratio) - _SHRINKAGE / np.sqrt(expected)).clip(0)
+            chance = settings.standard_errors / np.sqrt(expected) + settings.dead_zone
+            ratios[fold] = ratio - ratio.clip(-chance, chance)
     return ratios
 
 

@@ -37,8 +37,8 @@ def test_accuracy_on_labels_that_were_held_out(spark):
     sample = importance.resample(docs, labels.where("doc_id % 3 != 0"))
     held_out = corpus.read_table(spark, folder, "labels").where("doc_id % 3 = 0")
     judged = sample.join(held_out, "doc_id").toPandas()
-    assert judged.query("quality == 1 and toxic == 0").keep.mean() > 0.98
-    assert judged.query("quality == 0").keep.mean() < 0.05
+    assert judged.query("quality == 1 and toxic == 0").keep.mean() > 0.99
+    assert judged.query("quality == 0").keep.mean() < 0.02
     assert judged.query("toxic == 1").keep.mean() < 0.5
 
 
