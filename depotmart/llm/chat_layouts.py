@@ -6,7 +6,8 @@ expressions, so supporting another source takes a few lines of data rather than
 
 A record that is null, is not JSON or fits no layout has a null layout and null turns;
 ``layout_census`` shows such shapes. A null role or text is empty, and unknown roles are kept. Every
-row is converted on its own, repeated or not, and an empty table gives an empty result.
+row is converted on its own, repeated or not, and whole, up to the 128 MiB that a Spark variant
+holds. Other columns play no part whatever their names, and an empty table gives an empty result.
 """
 
 import json

@@ -43,17 +43,14 @@ def identity() -> list[Column]:
     ]
 
 
-def join_documents(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join ``docs`` to ``facts`` about their identities.
-
-    The documents' own columns are kept in the struct ``doc``, where their names clash with nothing.
-    """
-    return docs.select(F.struct("*").alias("doc"), *identity()).join(facts, IDENTITY, how)
+def identified(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc``, where its columns clash with no others, and its identity."""
+    return docs.select(F.struct("*").alias("doc"), *identity())
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose identity is not in ``unwanted``."""
-    return join_documents(docs, unwanted.select(IDENTITY), "left_anti").select("doc.*")
+    return identified(docs).join(unwanted.select(IDENTITY), IDENTITY, "left_anti").select("doc.*")
 
 
 def stage(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ section of g consecutive pieces has at most g - 1 edits. Sections fit a machine
 are dismissed in bulk before any whole item is compared.
 
 Null and empty texts match nothing. A null ``item_id`` is reported as null, and a repeated one once
-with its least distance. Repeated documents get the same result; an empty table gives no leaks.
+with its least distance. Repeated documents get the same result. Long texts and items are compared
+whole, other columns play no part whatever their names, and an empty table gives no leaks.
 """
 
 import string

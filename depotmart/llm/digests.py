@@ -5,7 +5,9 @@ buckets. The digest keeps the text's length on a log scale, two ratios between t
 bucket counts, and the quartile that each bucket falls in. Similar texts get similar digests.
 
 Texts are padded in front, so even one byte has a digest, and a null text has that of the empty one.
-Digests depend on the text alone: every row gets one, and equal texts get equal ones.
+Digests depend on the text alone: every row gets one, whether its id is null or repeated, and equal
+texts get equal ones. A long text is counted whole, other columns play no part whatever their names,
+and an empty table gives an empty result.
 """
 
 from functools import reduce

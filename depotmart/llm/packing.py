@@ -5,7 +5,9 @@ tree. Pieces are dealt to leaves of a bounded size. Each node packs its items, e
 that are nearly full, and hands the others to its parent, which packs them again as single items.
 
 Only lengths travel through the tree. Every piece is placed exactly once, whatever its id; of equal
-lengths the piece read first goes first. An empty table gives an empty result.
+lengths the piece read first goes first. A null or empty text is one end token, and a long one is
+cut into full pieces after its first. Other columns play no part whatever their names, and an empty
+table gives an empty result.
 """
 
 from bisect import bisect_left, insort

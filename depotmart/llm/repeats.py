@@ -8,7 +8,8 @@ compared byte for byte, through the suffix and prefix orders around their common
 
 A null text is empty, and one shorter than a window is left alone. A null id is an id like any
 other. Rows with the same id and text are one document, which does not repeat itself; each of them
-gets that document's result. An empty table gives an empty result.
+gets that document's result. A long text is searched whole, other columns play no part whatever
+their names, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterable, Iterator
@@ -108,7 +109,7 @@ def _spans_of_corpus(docs: DataFrame, settings: MatchSettings, batches: int) ->
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    rows = corpus.join_documents(docs, spans, "left")
+    rows = corpus.identified(docs).join(spans, IDENTITY, "left")
     return rows.select("doc", F.coalesce("spans", F.array()).alias("spans"))
 
 

@@ -7,8 +7,9 @@ all pages. How strong a level's prior is follows from how much its members diffe
 record.
 
 Pages are summed per host before any shuffle, and all else works on those sums. A null URL has the
-empty host, which is judged like any other. A null outcome is no evidence, repeated rows all count,
-and an empty table gives an empty result.
+empty host, which is judged like any other. A null outcome is no evidence, and repeated rows all
+count. Long pages are read whole, other columns play no part whatever their names, and an empty
+table gives an empty result.
 """
 
 from collections.abc import Collection, Sequence

@@ -5,7 +5,9 @@ slot a shard. Rebalancing edits the map, so only the documents of the slots it m
 
 A document's size is the UTF-8 bytes of its text plus one for a separator; a null text has none.
 Copies of a text spread out like any other documents. A row without an id is hashed by its text, and
-repeated rows get places of their own in one shard. An empty table gives an empty result.
+repeated rows get places of their own in one shard. A long text is never split, and of equally light
+shards the lowest is filled. Other columns play no part whatever their names, and an empty table
+gives an empty result.
 """
 
 import heapq

@@ -10,7 +10,8 @@ distances at once. Only a spanning forest of the links leaves a task.
 
 A text shorter than a shingle is one shingle. A null or wordless text has fingerprint zero and is
 linked like any other. Repeated rows are in one group. A null id never names a group, unless the
-group has no other. An empty table gives an empty result.
+group has no other. A bit with exactly half of the votes is 0. A long text is hashed whole, other
+columns play no part whatever their names, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotmart.errors import SettingError
@@ -93,9 +94,8 @@ def drop_near_duplicates(
     """One row of ``docs`` for each group: that with the smallest id, once even if repeated."""
     groups = near_duplicate_groups(docs, shingle_words, radius)
     firsts = corpus.stage(groups.where("is_first").select(IDENTITY).distinct())
-    copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("doc_key"))
-    kept = corpus.join_documents(docs, firsts, "left_semi")
-    return kept.withColumn("copy", copy).where("copy = 1").select("doc.*")
+    distinct = corpus.identified(docs).dropDuplicates(IDENTITY)
+    return distinct.join(firsts, IDENTITY, "left_semi").select("doc.*")
 
 
 def close_links(

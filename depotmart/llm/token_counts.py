@@ -5,7 +5,8 @@ covered greedily by the longest pieces of a vocabulary; one that cannot be cover
 unknown token. The pieces themselves are never built, and no word is too long.
 
 A null or empty text has no tokens. Every row is counted on its own, whether its id is null or
-repeated, and an empty table gives an empty result.
+repeated. A long text is counted whole, other columns play no part whatever their names, and an
+empty table gives an empty result.
 """
 
 import json

@@ -34,8 +34,8 @@ def spans_by_brute_force(texts: list[str | None], window: int) -> list[list[tupl
 
 
 def spans_by_id(docs, spans) -> dict[int, list[tuple[int, int]]]:
-    rows = corpus.join_documents(docs, spans, "inner").select("doc.doc_id", "spans").collect()
-    return {row.doc_id: list(map(tuple, row.spans)) for row in rows}
+    rows = corpus.identified(docs).join(spans, corpus.IDENTITY).collect()
+    return {row.doc.doc_id: list(map(tuple, row.spans)) for row in rows}
 
 
 def test_removal_equals_brute_force(spark):
