@@ -16,6 +16,7 @@ from depotmart.forecasting.settings import (
     REGRESSORS,
     YEAR_DAYS,
     YEARLY_ORDER,
+    YEARLY_TERMS,
 )
 from depotmart.functions.numeric import log_target
 from depotmart.operators import series
@@ -100,9 +101,13 @@ def pack_series(frame: DataFrame, keys: Sequence[str], fitted: Column | None = N
 
 def design() -> Column:
     """The fitted weeks of a packed series as scaled time ``t``, target ``z`` and features ``x``."""
-    features = ", ".join(feature_sql("w."))
-    row = f"struct({time_sql('w.')} AS t, log1p(w.y) / y_scale AS z, array({features}) AS x)"
-    return F.expr(f"transform(filter(weeks, w -> w.fitted), w -> {row})")
+    return _fitted_weeks(f"array({', '.join(feature_sql('w.'))}) AS x")
+
+
+def compact_design() -> Column:
+    """Like ``design``, but with the ``day`` in place of the yearly terms, then the regressors."""
+    standardised = zip(feature_sql("w.")[YEARLY_TERMS:], REGRESSORS, strict=True)
+    return _fitted_weeks("unix_date(w.ds) AS day", *map(" AS ".join, standardised))
 
 
 def changepoints() -> Column:
@@ -129,3 +134,8 @@ def design_rows(weeks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .select(*keys, "y_scale", F.inline(rows))
         .select(*keys, "ds", "row.t", "y_scale", "row.z", "row.x")
     )
+
+
+def _fitted_weeks(*features: str) -> Column:
+    row = ", ".join([f"{time_sql('w.')} AS t", "log1p(w.y) / y_scale AS z", *features])
+    return F.expr(f"transform(filter(weeks, w -> w.fitted), w -> struct({row}))")

@@ -74,7 +74,7 @@ def _fit(packed: DataFrame, settings: ForecastSettings) -> DataFrame:
         F.array_repeat(F.lit(REGRESSOR_SCALE), len(REGRESSORS)),
     )
     problem = F.struct(
-        design.design().alias("design"),
+        design.compact_design().alias("design"),
         "changepoints",
         prior_scale("changepoint_scale"),
         beta_scales.alias("beta_scales"),

@@ -4,7 +4,7 @@ The model is ``z = trend * (1 + x @ beta) + noise`` (Taylor and Letham, "Forecas
 2018). For a given trend, ``beta`` is a ridge regression and the noise level has a closed form, so
 only the trend weights are searched for, by Gauss-Newton steps with an L1 penalty.
 
-The module is shipped to executors by value, so it must not import the rest of the package.
+The module is shipped to executors by value, so it may import only constants from the package.
 """
 
 from contextlib import suppress
@@ -13,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from depotmart.forecasting.settings import YEAR_DAYS, YEARLY_ORDER, YEARLY_TERMS
+
 # Scales of the zero-centred priors that are not settings of a forecast.
 TREND_SCALE = 5.0
 NOISE_SCALE = 0.5
@@ -39,14 +41,19 @@ class _Point(NamedTuple):
 
 
 def fit_batch(problems: pa.Array) -> pa.Array:
-    """Coefficients for each series in an Arrow batch of problems; null where there is none."""
+    """Coefficients for each series in an Arrow batch of problems; null where there is none.
+
+    Series share their weeks, so the yearly terms are worked out once for the whole batch.
+    """
+    calendar = np.unique(problems.drop_null().field("design").flatten().field("day"))
+    yearly = yearly_terms(calendar)
 
     def fit(problem: pa.StructScalar) -> dict:
-        t, z, x = problem["design"].values.flatten()
+        t, z, day, *regressors = map(np.asarray, problem["design"].values.flatten())
         return posterior_mode(
-            np.array(t),
-            np.array(z),
-            np.array(x.flatten()).reshape(len(t), -1),
+            t,
+            z,
+            np.column_stack([yearly[np.searchsorted(calendar, day)], *regressors]),
             np.array(problem["changepoints"].values),
             problem["changepoint_scale"].as_py(),
             np.array(problem["beta_scales"].values),
@@ -55,6 +62,12 @@ def fit_batch(problems: pa.Array) -> pa.Array:
     return pa.array([fit(one) if one.is_valid else None for one in problems], COEFFICIENTS)
 
 
+def yearly_terms(days: np.ndarray) -> np.ndarray:
+    """The sine and cosine pairs of the season for each day since 1970."""
+    angles = 2 * np.pi * np.arange(1, YEARLY_ORDER + 1) * days[:, None] / YEAR_DAYS
+    return np.dstack([np.sin(angles), np.cos(angles)]).reshape(len(days), YEARLY_TERMS)
+
+
 def posterior_mode(t, z, x, changepoints, changepoint_scale, beta_scales) -> dict:
     """Minimise the negative log posterior. A search that does not settle keeps its best point."""
     basis = np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - changepoints, 0.0)])
@@ -99,16 +112,15 @@ def posterior_mode(t, z, x, changepoints, changepoint_scale, beta_scales) -> dic
     return {"k": k, "m": m, "sigma": np.sqrt(best.variance), "delta": delta, "beta": best.beta}
 
 
-def turn_errors(weeks, times, sigma, year_weeks, yearly_order, season_scale):
+def turn_errors(weeks, times, sigma, season_scale):
     """The standard error of each change of slope at ``times``, with the season unknown too.
 
     The fitted noise is scaled up for the degrees of freedom that the fit has used.
     """
     t = np.linspace(0, 1, weeks)
-    angles = np.outer(np.arange(weeks) * 2 * np.pi / year_weeks, np.arange(yearly_order) + 1)
     bends = np.maximum(t[:, None] - times, 0.0)
-    terms = np.column_stack([bends, np.ones_like(t), t, np.sin(angles), np.cos(angles)])
-    scales = np.r_[np.full(len(times) + 2, TREND_SCALE), np.full(2 * yearly_order, season_scale)]
+    terms = np.column_stack([bends, np.ones_like(t), t, yearly_terms(7 * np.arange(weeks))])
+    scales = np.r_[np.full(len(times) + 2, TREND_SCALE), np.full(YEARLY_TERMS, season_scale)]
     products = terms.T @ terms
     covariance = np.linalg.inv(products + np.diag((sigma / scales) ** 2))
     free_weeks = weeks - np.trace(covariance @ products) - len(times)

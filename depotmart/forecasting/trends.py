@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotmart.forecasting import solver
 from depotmart.forecasting.fitting import fit_models
-from depotmart.forecasting.settings import REGRESSORS, YEAR_DAYS, YEARLY_ORDER, ForecastSettings
+from depotmart.forecasting.settings import REGRESSORS, YEAR_DAYS, ForecastSettings
 from depotmart.functions.dates import add_weeks
 
 # A forecast's priors ignore all but enormous turns, and let the season take any shape instead.
@@ -65,11 +65,11 @@ def trend_breaks(
 
 def _with_errors(turns: DataFrame, model: Sequence[str], settings: ForecastSettings) -> DataFrame:
     """Each turn as the struct ``turns``, beside the standard ``error`` of its change."""
-    season = YEAR_DAYS / 7, YEARLY_ORDER, settings.seasonality_scale
+    season_scale = settings.seasonality_scale
 
     def errors(weeks: pa.Array, times: pa.Array, sigmas: pa.Array) -> pa.Array:
         series = zip(weeks.to_pylist(), times.to_pylist(), sigmas.to_pylist(), strict=True)
-        found = (solver.turn_errors(*one, *season) for one in series)
+        found = (solver.turn_errors(*one, season_scale) for one in series)
         return pa.array(found, pa.list_(pa.float64()))
 
     error = F.arrow_udf(errors, "array<double>")("n_weeks", "turns.at", "sigma").alias("error")
