@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotmart.forecasting import backtest, design, planning, pooled, timeline, trends
 from depotmart.forecasting.forecast import forecast, forecast_table
 from depotmart.forecasting.settings import REGRESSORS, ForecastSettings
+from depotmart.operators import series
 from depotmart.plans import forecast as jobs
 from depotmart.queries.inputs import dated_facts, days_by, weeks_by
 from depotmart.sources.dataset import Dataset
@@ -127,3 +128,10 @@ def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each customer's demand trend turned beyond what noise explains, and by how much."""
     models = trends.fit_trends(weeks_by(BY_CUSTOMER, spark, data_dir), BY_CUSTOMER)
     return trends.trend_breaks(models, BY_CUSTOMER)
+
+
+def route_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the demand of each customer on a delivery route turned, for resizing the routes."""
+    data = Dataset(spark, data_dir)
+    weeks = series.weekly_demand(data.route_sales, data.dates, BY_CUSTOMER)
+    return trends.trend_breaks(trends.fit_trends(weeks, BY_CUSTOMER), BY_CUSTOMER)

@@ -93,11 +93,11 @@ def _records(lines: DataFrame) -> DataFrame:
     row_id = F.col("in_all") + started - (F.col("in_file") == 0).cast("int")
     lines = lines.withColumn("row_id", F.when(F.col("in_file") + started > 1, row_id))
     key, is_part = ["file", "saved_at", "row_id"], F.col("before")[entry] | F.col("after")[entry]
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text"))).text, "\n")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     but_last = F.left(text, F.length(text) - 1)
     whole = lines.where(~is_part & ~text.isin("", "\r")).select(*key, text)
     return (
-        whole.union(lines.where(is_part).groupBy(key).agg(joined))
+        whole.union(lines.where(is_part).groupBy(key).agg(F.array_join(in_order.text, "\n")))
         .withColumn("text", F.when(text.endswith("\r"), but_last).otherwise(text))
         .withColumn("well_quoted", ~text.contains('"') | text.rlike(WELL_QUOTED))
     )

@@ -35,6 +35,10 @@ class Dataset:
     def exports(self) -> DataFrame:
         return self.read(tables.EXPORTS)
 
+    @property
+    def route_sales(self) -> DataFrame:
+        return self.read(tables.ROUTE_SALES)
+
     @property
     def models(self) -> DataFrame:
         return self.read(tables.SAVED_MODELS)

@@ -104,6 +104,10 @@ EDITS = Table(
     },
 )
 EXPORTS = Table("sheet_exports", {"file_id": "bigint", "file_name": "string", "csv_text": "string"})
+ROUTE_SALES = Table(
+    "route_sales",
+    {"sale_id": "bigint", "id_waktu": "bigint", "id_pelanggan": "string", "jumlah_galon": "bigint"},
+)
 EDITED_LEDGER = Table(
     "ledger_edited",
     {**LEDGER.types, **EDITS.types, "origin": "string"},

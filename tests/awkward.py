@@ -55,6 +55,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "mart_layanan": (tables.SERVICES, _members(tables.SERVICES, _SERVICES)),
         "mart_penjualan": (tables.FACTS, _facts(rng)),
         "saved_models": (tables.SAVED_MODELS, _models(rng)),
+        "route_sales": (tables.ROUTE_SALES, _route_sales()),
     }
     for name, (table, rows) in content.items():
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.types.items()})
@@ -179,6 +180,16 @@ def _facts(rng) -> list[dict]:
     return [*facts, *facts[:25], {**facts[0], "id_waktu": 30}]
 
 
+def _route_sales() -> list[dict]:
+    """One customer whose demand peaks after ten weeks, and one with a single empty sale."""
+    sales = [("peaks", 7 * week, 60 - 5 * abs(week - 10)) for week in range(21)]
+    sales.append(("once", 0, None))
+    return [
+        dict(zip(tables.ROUTE_SALES.columns, (number, _day(offset)["id_waktu"], customer, gallons)))
+        for number, (customer, offset, gallons) in enumerate(sales)
+    ]
+
+
 def _models(rng) -> list[dict]:
     def model(customer, bends=3, **changes) -> dict:
         return {
