@@ -23,12 +23,12 @@ from depotmart.tables import CELLS, NOTE_HEADERS, REQUIRED, SHEET_HEADERS
 _OPENED = r'"(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_OPENED}"?+|"|\r(?!\n))++'
 _CELL = rf',((?:{_OPENED}"?+)?+[^,]*+)'
-ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
-WELL_QUOTED = rf'^(?:(?:{_OPENED}"|(?!")[^,]*+)(?:,|\z))*+\z'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+_WELL_QUOTED = rf'^(?:(?:{_OPENED}"|(?!")[^,]*+)(?:,|\z))*+\z'
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 _FILE_BLOCK_BITS = 10
-_FILE_COLUMNS = ("file_id", "file_name", "record_count", "missing_columns")
+_FILE_COLUMNS = ("file_id", "file_name", "record_count", "missing_columns", "well_quoted")
 
 RECORD_ORDER = ("file_id", "record_no")
 
@@ -38,6 +38,16 @@ def file_block() -> Column:
     return F.shiftright("file_id", _FILE_BLOCK_BITS)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a quoted cell is still open at the end of a line that begins a record."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quoted cell of a record is closed, with nothing after its closing quote."""
+    return ~record.contains('"') | record.rlike(_WELL_QUOTED)
+
+
 def header_map(exports: DataFrame) -> DataFrame:
     """One row per header cell: the column it gives, and whether it is used, shadowed or extra."""
     cells = _open(exports).select(
@@ -78,7 +88,8 @@ def typed_records(exports: DataFrame, *, keep_repeats: bool = False) -> DataFram
 def inspect(typed: DataFrame) -> DataFrame:
     """One row per file, whose ``verdict`` is its first fault, or ``ok`` if it is sound."""
     found = {fault: F.bool_or(has_fault) for fault, has_fault in ledger.faults().items()}
-    verdict = F.when(F.col("record_count") == 0, "empty")
+    verdict = F.when(~F.col("well_quoted"), "bad_quoting")
+    verdict = verdict.when(F.col("record_count") == 0, "empty")
     verdict = verdict.when(F.size("missing_columns") > 0, "missing_columns")
     for fault in found:
         verdict = verdict.when(F.col(fault), fault)
@@ -132,7 +143,8 @@ def _open(exports: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all(text, F.lit(_RECORD), 0)
     files = computed_once(exports, {"lines": lines}).drop("csv_text")
     record_count = F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint")
-    files = files.withColumn("record_count", record_count)
+    well_quoted = F.forall("lines", is_well_quoted)
+    files = files.withColumns({"record_count": record_count, "well_quoted": well_quoted})
     return _resolve_header(files, F.get("lines", 0), REQUIRED, SHEET_HEADERS)
 
 

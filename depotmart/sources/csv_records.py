@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotmart.errors import MalformedCsvError
-from depotmart.operators.sheets import ENDS_IN_QUOTES, WELL_QUOTED
+from depotmart.operators.sheets import ends_in_quotes, is_well_quoted
 from depotmart.sources.scratch import Scratch
 from depotmart.sources.sheet_folder import CSV_FILES
 
@@ -47,13 +47,11 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS line",
         "value AS text",
     )
-    quoted = text.contains('"')
-    opens = quoted & text.rlike(ENDS_IN_QUOTES)
-    stays_open = ~quoted | F.concat(F.lit('"'), text).rlike(ENDS_IN_QUOTES)
+    stays_open = ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text))
     in_block = Window.partitionBy(_BLOCK).orderBy("line")
     starts = (~F.col("before")[case] & ~text.isin("", "\r") for case in (0, 1))
     return (
-        lines.withColumn("step", F.array(opens, stays_open))
+        lines.withColumn("step", F.array(ends_in_quotes(text), stays_open))
         .transform(_with_quote_states, in_block)
         .withColumn("started", F.array(*(F.count_if(start).over(in_block) for start in starts)))
     )
@@ -99,7 +97,7 @@ def _records(lines: DataFrame) -> DataFrame:
     return (
         whole.union(lines.where(is_part).groupBy(key).agg(F.array_join(in_order.text, "\n")))
         .withColumn("text", F.when(text.endswith("\r"), but_last).otherwise(text))
-        .withColumn("well_quoted", ~text.contains('"') | text.rlike(WELL_QUOTED))
+        .withColumn("well_quoted", is_well_quoted(text))
     )
 
 

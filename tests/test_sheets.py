@@ -71,10 +71,11 @@ def test_only_the_latest_sound_export_of_a_sheet_is_loaded(spark, tmp_path, ware
     drop_export(inbox, 3, "a", sheet(record(gallons=3), record(gallons="")))
     drop_export(inbox, 4, "b", sheet(record(gallons=2)))
     drop_export(inbox, 5, "c", "")
+    drop_export(inbox, 6, "b", sheet(record() + ',"never closed', record(gallons=3)))
     load_star_from_sheets(read_exports(spark, str(inbox)), warehouse)
     assert rows_of(warehouse.read(tables.FACTS), "jumlah_galon") == [(2,), (2,)]
     refused = rows_of(warehouse.read(tables.REFUSED_SHEETS), "file_id", "verdict")
-    assert refused == [(1, "superseded"), (3, "bad_quantity"), (5, "empty")]
+    assert refused == [(1, "superseded"), (3, "bad_quantity"), (5, "empty"), (6, "bad_quoting")]
 
 
 def test_a_load_without_a_sound_export_fails_and_says_why(spark, warehouse):
