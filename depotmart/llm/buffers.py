@@ -83,6 +83,18 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``rows`` rows or more."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            joined, held = pa.concat_batches(held), []
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by an integer ``key`` anew, so that no group spans two."""
     held: list[pa.RecordBatch] = []

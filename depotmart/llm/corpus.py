@@ -48,11 +48,6 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), *identity())
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose identity is not in ``unwanted``."""
-    return identified(docs).join(unwanted.select(IDENTITY), IDENTITY, "left_anti").select("doc.*")
-
-
 def stage(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Write ``rows`` to the session's shared folder, where no lost executor can take them along.
 

@@ -93,7 +93,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
     """The rows of ``docs`` that hold no item."""
-    return corpus.without(docs, corpus.stage(find_leaks(docs, benchmark, settings)))
+    leaking = corpus.stage(find_leaks(docs, benchmark, settings).select(IDENTITY).distinct())
+    return corpus.identified(docs).join(leaking, IDENTITY, "left_anti").select("doc.*")
 
 
 def normalize(text: str) -> bytes:

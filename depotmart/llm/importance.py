@@ -15,9 +15,9 @@ and share one fate, since ties with the k-th key are kept. A long text is weighe
 columns play no part whatever their names, and an empty table gives an empty result.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from depotmart.errors import SettingError
 from depotmart.llm import corpus
-from depotmart.llm.buffers import Texts, with_columns
-from depotmart.llm.corpus import IDENTITY, IDENTITY_SCHEMA
+from depotmart.llm.buffers import Texts
+from depotmart.llm.corpus import IDENTITY
 from depotmart.llm.ngrams import hashed_ngrams
 
-_WEIGHED_SCHEMA = f"doc_id bigint, {IDENTITY_SCHEMA}, target boolean, n_grams bigint, ratio double"
+_TALLY = "n_grams bigint, ratio double"
 _COUNT_SCHEMA = "block bigint, counts binary"
 _COUNT_BLOCKS = 256
 
@@ -69,6 +69,22 @@ class ResamplingSettings:
             raise SettingError("need 2 folds, 8 bucket bits and a positive temperature at least")
 
 
+class ImportanceModel(NamedTuple):
+    """The log ratio of each fold and bucket, and the allowance for each n-gram."""
+
+    log_ratios: np.ndarray
+    allowance: float = 0.0
+
+    def tally(self, text: Column) -> Column:
+        """A text's number of ``n_grams``, and the sum of their log ratios as ``ratio``."""
+        tallies = F.arrow_udf(lambda texts, folds: _tally(self.log_ratios, texts, folds), _TALLY)
+        return tallies(text, _fold(text, len(self.log_ratios)))
+
+    def log_weight(self, tally: Column) -> Column:
+        """The logarithm of the importance weight."""
+        return tally.ratio + self.allowance * (tally.n_grams + _SPARE_NGRAMS)
+
+
 def resample(
     docs: DataFrame,
     labels: DataFrame,
@@ -79,9 +95,7 @@ def resample(
 
     ``labels`` has ``doc_id`` and a boolean ``target`` for some of the documents.
     """
-    weights = importance_weights(docs, labels, settings)
-    if sample_size is None:
-        sample_size = weights.where("log_weight >= 0").count()
+    _, weights = fit(docs, labels, settings)
     return gumbel_top_k(weights, sample_size, settings)
 
 
@@ -91,34 +105,39 @@ def keep_resampled(
     sample_size: int | None = None,
     settings: ResamplingSettings = ResamplingSettings(),
 ) -> DataFrame:
-    """The rows of ``docs`` that ``resample`` keeps."""
-    rejected = resample(docs, labels, sample_size, settings).where("NOT keep")
-    return corpus.without(docs, corpus.stage(rejected.select(IDENTITY)))
+    """The rows of ``docs`` that ``resample`` keeps. They are weighed again rather than shuffled."""
+    model, weights = fit(docs, labels, settings)
+    key = _gumbel_key(model.log_weight(model.tally(corpus.text())), corpus.identity(), settings)
+    return docs.where(key >= _lowest_kept_key(weights, sample_size, settings))
 
 
-def importance_weights(
+def fit(
     docs: DataFrame, labels: DataFrame, settings: ResamplingSettings = ResamplingSettings()
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_grams``, ``log_weight`` and identity. Reads the texts twice."""
-    fold = F.pmod(F.xxhash64(corpus.text()), F.lit(settings.folds)).alias("fold")
-    rows = docs.select(corpus.doc_id(), *corpus.identity(), fold, corpus.text())
+) -> tuple[ImportanceModel, DataFrame]:
+    """The model, and each row's ``doc_id``, ``n_grams``, ``log_weight`` and identity."""
+    rows = docs.select(corpus.doc_id(), *corpus.identity(), corpus.text())
     rows = rows.join(F.broadcast(_label_sample(labels, settings)), "doc_id", "left")
-    log_ratios = _log_ratios(*_count_ngrams(rows, settings), settings)
-    weigh = partial(_weigh, log_ratios, settings.bucket_bits)
-    weighed = corpus.stage(rows.mapInArrow(weigh, _WEIGHED_SCHEMA))
+    model = ImportanceModel(_log_ratios(*_count_ngrams(rows, settings), settings))
+    tallied = corpus.stage(rows.withColumn("tally", model.tally(F.col("text"))).drop("text"))
 
-    length = F.col("n_grams") + _SPARE_NGRAMS
-    labelled = weighed.where("target IS NOT NULL").groupBy("doc_id", "target")
-    rates = labelled.agg(F.min(F.col("ratio") / length).alias("rate")).toPandas()
+    tally = F.col("tally")
+    rate = F.min(tally.ratio / (tally.n_grams + _SPARE_NGRAMS)).alias("rate")
+    rates = tallied.where("target IS NOT NULL").groupBy("doc_id", "target").agg(rate).toPandas()
     allowance = _allowance(rates.rate.to_numpy(), rates.target.to_numpy(), settings.rejection_cost)
-    log_weight = (F.col("ratio") + allowance * length).alias("log_weight")
-    return weighed.select("doc_id", "n_grams", log_weight, *IDENTITY)
+    model = model._replace(allowance=allowance)
+    log_weight = model.log_weight(tally).alias("log_weight")
+    return model, tallied.select("doc_id", "tally.n_grams", log_weight, *IDENTITY)
 
 
-def gumbel_top_k(weights: DataFrame, k: int, settings: ResamplingSettings) -> DataFrame:
+def gumbel_top_k(weights: DataFrame, k: int | None, settings: ResamplingSettings) -> DataFrame:
     """Add ``keep``, true for the ``k`` rows whose ``log_weight`` plus Gumbel noise is largest."""
-    keyed = weights.withColumn("key", _gumbel_key(settings))
-    return keyed.withColumn("keep", F.col("key") >= _kth_largest(keyed, k)).drop("key")
+    key = _gumbel_key(F.col("log_weight"), IDENTITY, settings)
+    return weights.withColumn("keep", key >= _lowest_kept_key(weights, k, settings))
+
+
+def _fold(text: Column, folds: int) -> Column:
+    """Copies of a text share their fold, so that none of them vouches for another."""
+    return F.pmod(F.xxhash64(text), F.lit(folds))
 
 
 def _label_sample(labels: DataFrame, settings: ResamplingSettings) -> DataFrame:
@@ -143,7 +162,8 @@ def _count_ngrams(rows: DataFrame, settings: ResamplingSettings) -> np.ndarray:
         blocks = enumerate(counts.reshape(_COUNT_BLOCKS, -1))
         yield from _as_rows({number: block for number, block in blocks if block.any()})
 
-    partial_counts = rows.select("text", "fold", "target").mapInArrow(count, _COUNT_SCHEMA)
+    fold = _fold(F.col("text"), settings.folds).alias("fold")
+    partial_counts = rows.select("text", fold, "target").mapInArrow(count, _COUNT_SCHEMA)
     totals = np.zeros(shape, np.int64)
     for row in partial_counts.repartition("block").mapInArrow(_add_blocks, _COUNT_SCHEMA).collect():
         totals.reshape(_COUNT_BLOCKS, -1)[row.block] = np.frombuffer(row.counts, np.int64)
@@ -179,19 +199,15 @@ def _log_ratios(raw: np.ndarray, target: np.ndarray, settings: ResamplingSetting
     return ratios
 
 
-def _weigh(
-    log_ratios: np.ndarray, bucket_bits: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        table = batch["fold"].to_numpy() << bucket_bits
-        n_grams, ratio = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        for some, run in Texts.of(batch["text"]).runs():
-            doc, bucket = hashed_ngrams(run, bucket_bits)
-            n_grams[some] = np.bincount(doc, None, len(run.sizes))
-            ratios = log_ratios.take(table[some][doc] + bucket)
-            ratio[some] = np.bincount(doc, ratios, len(run.sizes))
-        rows = batch.select(["doc_id", *IDENTITY, "target"])
-        yield with_columns(rows, n_grams=n_grams, ratio=ratio)
+def _tally(log_ratios: np.ndarray, texts: pa.Array, folds: pa.Array) -> pa.Array:
+    bucket_bits = log_ratios.shape[1].bit_length() - 1
+    table = folds.to_numpy() << bucket_bits
+    n_grams, ratio = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    for some, run in Texts.of(texts).runs():
+        doc, bucket = hashed_ngrams(run, bucket_bits)
+        n_grams[some] = np.bincount(doc, None, len(run.sizes))
+        ratio[some] = np.bincount(doc, log_ratios.take(table[some][doc] + bucket), len(run.sizes))
+    return pa.StructArray.from_arrays([n_grams, ratio], ["n_grams", "ratio"])
 
 
 def _allowance(rates: np.ndarray, is_target: np.ndarray, rejection_cost: float) -> float:
@@ -204,15 +220,21 @@ def _allowance(rates: np.ndarray, is_target: np.ndarray, rejection_cost: float)
     return max(-float(cuts[np.append(0, gains[:-1]).argmax()]), 0.0)
 
 
-def _gumbel_key(settings: ResamplingSettings) -> Column:
-    """The noise is a hash of the document, so a retried task draws what it drew before."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *IDENTITY), 12)
+def _gumbel_key(log_weight: Column, identity: Sequence, settings: ResamplingSettings) -> Column:
+    """The noise is a hash of the document, so it is the same in every pass and every retry."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), *identity), 12)
     gumbel = -F.ln(-F.ln((draw + 0.5) / 2**52))
-    key = (F.col("log_weight") / settings.temperature + gumbel) * 2**_FRACTION_BITS
+    key = (log_weight / settings.temperature + gumbel) * 2**_FRACTION_BITS
     limit = 2 ** (_KEY_BITS - 1)
     return F.least(F.greatest(key, F.lit(-limit)), F.lit(limit - 1)).cast("bigint") + limit
 
 
+def _lowest_kept_key(weights: DataFrame, k: int | None, settings: ResamplingSettings) -> int:
+    key = _gumbel_key(F.col("log_weight"), IDENTITY, settings).alias("key")
+    k = weights.where("log_weight >= 0").count() if k is None else k
+    return _kth_largest(weights.select(key), k)
+
+
 def _kth_largest(keyed: DataFrame, k: int) -> int:
     """The k-th largest ``key``, digit by digit from histograms of a fixed size, with no sort."""
     if k <= 0:

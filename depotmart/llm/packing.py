@@ -1,16 +1,17 @@
 """Packing pieces of documents into training sequences without cutting them any further.
 
 Best-fit decreasing (Ding et al., "Fewer Truncations Improve Language Modeling", 2024) runs in a
-tree. Pieces are dealt to leaves of a bounded size. Each node packs its items, emits the sequences
-that are nearly full, and hands the others to its parent, which packs them again as single items.
+tree whose leaves are the tasks that tokenize. Each node packs its items and emits the sequences
+that are nearly full. Only the others are shuffled, to be packed again as single items.
 
-Only lengths travel through the tree. Every piece is placed exactly once, whatever its id; of equal
-lengths the piece read first goes first. A null or empty text is one end token, and a long one is
-cut into full pieces after its first. Other columns play no part whatever their names, and an empty
-table gives an empty result.
+Every piece is placed exactly once, whether its id is null or repeated; of equal lengths the piece
+read first goes first. A null or empty text is one end token, and a long one is cut into full pieces
+after its first. Other columns play no part whatever their names, and an empty table gives an empty
+result.
 """
 
 from bisect import bisect_left, insort
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,27 +20,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotmart.errors import SettingError
-from depotmart.llm.corpus import stage
-from depotmart.llm.tokenizing import token_pieces
-from depotmart.operators.frames import named, spread, union_all
-from depotmart.sources.scratch import Scratch
+from depotmart.llm import corpus
+from depotmart.llm.buffers import offsets_of, rebatched
+from depotmart.llm.tokenizing import PieceCutter
+from depotmart.operators.frames import spread, union_all
 
-_NODE_SCHEMA = (
-    "item bigint, length bigint, sequence_id bigint, offset bigint, node bigint, open boolean"
-)
+Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class PackingSettings:
     """Sequences hold ``capacity`` tokens and are final once filled to the share ``nearly_full``.
 
-    A node packs about ``node_items`` items and has ``fan_in`` children. Each child hands up its
-    emptiest sequences, as many as its share of that; its other sequences are final as they are.
+    A node packs about ``node_items`` items and has ``fan_in`` children or more. Each child hands up
+    its emptiest sequences, as many as its share of that; its other sequences are final as they are.
     """
 
     capacity: int = 2048
     nearly_full: float = 0.99
-    node_items: int = 32_768
+    node_items: int = 8192
     fan_in: int = 4
 
     def __post_init__(self):
@@ -53,9 +52,11 @@ def pack_layout(
     end_id: int = 0,
     settings: PackingSettings = PackingSettings(),
 ) -> DataFrame:
-    """The rows of ``token_pieces`` without their ids, each with ``sequence_id`` and ``offset``."""
-    pieces = token_pieces(docs, tokenizer_path, settings.capacity, end_id, with_ids=False)
-    return union_all(place_pieces(pieces, settings))
+    """The pieces of a ``PieceCutter`` without their ids, with ``sequence_id`` and ``offset``."""
+    cutter = PieceCutter(tokenizer_path, settings.capacity, end_id, with_ids=False)
+    sequences = pack(docs.select(corpus.doc_id(), corpus.text()), cutter, cutter.schema, settings)
+    placed = sequences.select("sequence_id", F.inline(F.arrays_zip("pieces", "offsets")))
+    return placed.select("pieces.*", "sequence_id", F.col("offsets").alias("offset"))
 
 
 def pack_sequences(
@@ -68,93 +69,92 @@ def pack_sequences(
 
     ``doc_ids``, ``starts`` and ``lengths`` describe its pieces in order, for attention masks.
     """
-    pieces = token_pieces(docs, tokenizer_path, settings.capacity, end_id)
-    alone, together = place_pieces(pieces, settings)
-    piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    gathered = spread(together, ["sequence_id"]).groupBy("sequence_id")
-    sequences = gathered.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    sequences = sequences.union(alone.select("sequence_id", F.array(piece)))
-    columns = {
-        "n_tokens": F.aggregate("pieces.length", F.lit(0).cast("bigint"), lambda a, b: a + b),
-        "doc_ids": F.col("pieces.doc_id"),
-        "starts": F.col("pieces.start"),
-        "lengths": F.col("pieces.length"),
-        "ids": F.flatten("pieces.ids"),
-    }
-    return sequences.select("sequence_id", *named(columns))
-
-
-def place_pieces(
-    pieces: DataFrame, settings: PackingSettings = PackingSettings()
-) -> tuple[DataFrame, DataFrame]:
-    """Give ``sequence_id`` and ``offset`` to rows whose ``length`` is from 1 to the capacity.
-
-    Returns the pieces that fill a sequence alone, which are never shuffled, and the others.
-    """
-    # Numbered while they are written, so that every later step and every retry sees the same items.
-    item = F.monotonically_increasing_id().alias("item")
-    items = stage(pieces.select(item, F.col("length").cast("bigint"), F.struct("*").alias("piece")))
-    fills_sequence = F.col("length") >= settings.capacity
-    shorter = items.where(~fills_sequence)
-    places = _pack_tree(_each_alone(shorter.drop("piece")), settings)
-    columns = ["piece.*", "sequence_id", "offset"]
-    alone = _each_alone(items.where(fills_sequence))
-    return alone.select(columns), shorter.join(places, "item").select(columns)
+    cutter = PieceCutter(tokenizer_path, settings.capacity, end_id)
+    sequences = pack(docs.select(corpus.doc_id(), corpus.text()), cutter, cutter.schema, settings)
+    return sequences.selectExpr(
+        "sequence_id",
+        "n_tokens",
+        "pieces.doc_id AS doc_ids",
+        "pieces.start AS starts",
+        "pieces.length AS lengths",
+        "flatten(pieces.ids) AS ids",
+    )
 
 
-def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put each item, largest first, into the fullest bin with room for it.
+def pack(
+    rows: DataFrame,
+    to_pieces: Callable[[Batches], Batches],
+    piece_schema: str,
+    settings: PackingSettings = PackingSettings(),
+) -> DataFrame:
+    """Pack the pieces that ``to_pieces`` makes of each partition's Arrow batches.
 
-    Returns for each item the item that opened its bin, and its offset in that bin.
+    A piece has a ``length`` from 1 to the capacity. Returns each sequence's ``sequence_id``,
+    ``n_tokens``, ``pieces`` and their ``offsets``.
     """
-    opener, offset = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
+    schema = (
+        f"sequence_id bigint, n_tokens bigint, pieces array<struct<{piece_schema}>>, "
+        "offsets array<bigint>, open boolean"
+    )
+
+    def pack_leaves(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for pieces in rebatched(to_pieces(batches), settings.node_items):
+            numbers = np.arange(len(pieces) + 1)
+            alone = pa.ListArray.from_arrays(numbers, pieces.to_struct_array())
+            yield _pack_node(numbers, pieces["length"].to_numpy(), alone, settings)
+
+    def pack_parent(children: pa.Table) -> pa.Table:
+        [items] = children.sort_by("sequence_id").combine_chunks().to_batches()
+        names, sizes = items["sequence_id"].to_numpy(), items["n_tokens"].to_numpy()
+        return pa.table(_pack_node(names, sizes, items["pieces"], settings))
+
+    # Named while they are written, so that every later step and every retry sees the same names.
+    leaves = rows.mapInArrow(pack_leaves, schema)
+    level = corpus.stage(leaves.withColumn("sequence_id", F.monotonically_increasing_id()))
+    final = []
+    while nodes := -(-level.where("open").count() // settings.node_items):
+        final.append(level.where("NOT open"))
+        node = F.pmod(F.xxhash64("sequence_id", F.lit(len(final))), F.lit(nodes))
+        parents = spread(level.where("open").withColumn("node", node), ["node"]).groupBy("node")
+        level = corpus.stage(parents.applyInArrow(pack_parent, schema))
+        if nodes == 1:
+            break
+    return union_all([*final, level]).drop("open")
+
+
+def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """The bin of each item, when the largest go first, each into the fullest bin with room."""
+    bin_of, bins = np.empty(len(sizes), np.int64), 0
     rooms: list[tuple[int, int]] = []
     order = np.argsort(-sizes, kind="stable")
     for item, size in zip(order.tolist(), sizes[order].tolist(), strict=True):
         tightest = bisect_left(rooms, (size, 0))
-        room, first = rooms.pop(tightest) if tightest < len(rooms) else (capacity, item)
-        opener[item], offset[item] = first, capacity - room
+        room, number = rooms.pop(tightest) if tightest < len(rooms) else (capacity, bins)
+        bin_of[item], bins = number, max(bins, number + 1)
         if room > size:
-            insort(rooms, (room - size, first))
-    return opener, offset
-
-
-def _each_alone(items: DataFrame) -> DataFrame:
-    """A sequence is named after its first item, so nodes need not agree on numbers."""
-    return items.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint")})
-
-
-def _pack_tree(items: DataFrame, settings: PackingSettings) -> DataFrame:
-    nodes = max(1, -(-items.count() // settings.node_items))
-    items = items.withColumn("node", F.pmod(F.xxhash64("item"), F.lit(nodes)))
-    final = []
-    with Scratch(items.sparkSession) as scratch:
-        while True:
-            grouped = spread(items, ["node"]).groupBy("node")
-            packed = grouped.applyInArrow(lambda node: _pack_node(node, settings), _NODE_SCHEMA)
-            if nodes == 1:
-                return stage(union_all([*final, packed]).select("item", "sequence_id", "offset"))
-            packed = stage(packed, scratch)
-            final.append(packed.where("NOT open"))
-            nodes = -(-nodes // settings.fan_in)
-            items = packed.where("open").withColumn("node", F.col("node") % nodes)
-
-
-def _pack_node(pieces: pa.Table, settings: PackingSettings) -> pa.Table:
-    """Pack the sequences that a node's pieces are in so far, each as one item."""
-    names, member = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)
-    sizes = np.bincount(member, pieces["length"].to_numpy()).astype(np.int64)
-    opener, shift = best_fit(sizes, settings.capacity)
-    fill = np.bincount(opener, sizes)
-    underfull = np.flatnonzero((fill > 0) & (fill < settings.nearly_full * settings.capacity))
-    emptiest = underfull[np.argsort(fill[underfull], kind="stable")]
-    return pa.table(
+            insort(rooms, (room - size, number))
+    return bin_of
+
+
+def _pack_node(
+    names: np.ndarray, sizes: np.ndarray, items: pa.ListArray, settings: PackingSettings
+) -> pa.RecordBatch:
+    """Join lists of pieces into sequences, each named after its first item."""
+    bin_of = best_fit(sizes, settings.capacity)
+    pieces = items.take(np.argsort(bin_of, kind="stable")).flatten()
+    fill = np.bincount(bin_of, sizes).astype(np.int64)
+    counts = np.bincount(bin_of, items.value_lengths()).astype(np.int64)
+    offsets = offsets_of(pieces.field("length"))[:-1] - np.repeat(offsets_of(fill)[:-1], counts)
+
+    emptiest = np.argsort(fill, kind="stable")[: settings.node_items // settings.fan_in]
+    is_open = np.zeros(len(fill), bool)
+    is_open[emptiest] = fill[emptiest] < settings.nearly_full * settings.capacity
+    return pa.record_batch(
         {
-            "item": pieces["item"],
-            "length": pieces["length"],
-            "sequence_id": names[opener[member]],
-            "offset": pieces["offset"].to_numpy() + shift[member],
-            "node": pieces["node"],
-            "open": np.isin(opener[member], emptiest[: settings.node_items // settings.fan_in]),
+            "sequence_id": names[np.unique(bin_of, return_index=True)[1]],
+            "n_tokens": fill,
+            "pieces": pa.ListArray.from_arrays(offsets_of(counts), pieces),
+            "offsets": pa.ListArray.from_arrays(offsets_of(counts), offsets),
+            "open": is_open,
         }
     )

@@ -23,10 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotmart.llm import corpus
+from depotmart.llm.bucketed import Bucketing
 from depotmart.llm.buffers import Texts, whole_groups, with_columns
 from depotmart.llm.corpus import IDENTITY, IDENTITY_SCHEMA
 from depotmart.llm.suffix_index import PLACE, PLACE_SCHEMA, MatchSettings, SuffixIndex
 from depotmart.operators.frames import computed_once, spread, union_all
+from depotmart.session import parallelism
+from depotmart.sources import files
 from depotmart.sources.scratch import Scratch
 
 DEFAULT_BATCHES = 4
@@ -48,7 +51,7 @@ def remove_repeats(
     The documents are dealt into ``batches`` and indexed one batch after another. The result does
     not depend on their number, but the largest shuffle of the index shrinks with it.
     """
-    rows = _with_spans(docs, _spans_of_corpus(docs, settings, batches))
+    rows = _with_spans(*_search_corpus(docs.select("doc_id", "text"), settings, batches))
     rows = rows.select("doc.doc_id", "doc.text", "spans")
     return rows.select(
         corpus.doc_id(),
@@ -62,7 +65,7 @@ def without_repeats(
     docs: DataFrame, settings: MatchSettings = MatchSettings(), batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``; see ``cut_spans``."""
-    return cut_spans(docs, _spans_of_corpus(docs, settings, batches))
+    return _cut(*_search_corpus(docs, settings, batches))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -71,11 +74,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A character that loses one byte goes as a whole, and so does a document that loses all its
     characters. Rows without a span are unchanged, null texts included.
     """
-    affected = F.when(F.size("spans") > 0, F.col("doc.text").cast("binary"))
-    kept = F.arrow_udf(_kept_text, "string")(affected, "spans")
-    rows = computed_once(_with_spans(docs, spans), {"kept": kept}).where("NOT kept <=> ''")
-    edited = F.col("doc").withField("text", F.coalesce("kept", "doc.text"))
-    return rows.select(edited.alias("doc")).select("doc.*")
+    return _cut(corpus.identified(docs), spans)
 
 
 def repeated_spans(
@@ -86,31 +85,57 @@ def repeated_spans(
     ``docs`` must hold every document of the index, which stores no text. With ``since``, only what
     that batch and later ones can repeat is looked at, in whichever batch the other occurrence is.
     """
-    settings = index.settings
-    places = F.collect_set(F.struct("start", "size", "lead")).alias("places")
-    places = index.shared_suffixes(since).groupBy(IDENTITY).agg(places)
-    texts = docs.select(*corpus.identity(), corpus.text()).dropDuplicates(IDENTITY)
+    return _check(corpus.identified(docs), _places(index, since), index.settings, group_rows)
+
+
+def _search_corpus(
+    docs: DataFrame, settings: MatchSettings, batches: int
+) -> tuple[DataFrame, DataFrame]:
+    """The identified documents and their spans. Texts are shuffled once, for both their joins."""
+    spark = docs.sparkSession
+    rows = corpus.identified(docs).withColumn("batch", F.pmod("doc_hash", F.lit(batches)))
+    layout = Bucketing(parallelism(spark), IDENTITY, ["batch"])
+    path = files.absolute(spark, Scratch(spark).new_path())
+    layout.write(spread(rows, IDENTITY), path)
+    rows = layout.read(spark, path, rows.schema.toNullable().toDDL())
+    with Scratch(spark) as scratch:
+        with Scratch(spark) as levels:
+            index = SuffixIndex(spark, levels.new_path(), settings)
+            for number in range(batches):
+                index.add(rows.where(F.col("batch") == number).select("doc.doc_id", "doc.text"))
+            places = corpus.stage(_places(index), scratch)
+        return rows, _check(rows, places, settings, GROUP_ROWS)
+
+
+def _places(index: SuffixIndex, since: int = 0) -> DataFrame:
+    places = F.sort_array(F.collect_set(F.struct("start", "size", "lead"))).alias("places")
+    return index.shared_suffixes(since).groupBy(IDENTITY).agg(places)
+
+
+def _check(
+    identified: DataFrame, places: DataFrame, settings: MatchSettings, group_rows: int
+) -> DataFrame:
+    """The spans that are really repeated among the places of shared suffixes."""
+    texts = identified.select(*IDENTITY, "doc.text").dropDuplicates(IDENTITY)
     stretches = texts.join(places, IDENTITY).mapInArrow(_read_stretches, _STRETCH_SCHEMA)
-    with Scratch(index.spark) as scratch:
+    with Scratch(identified.sparkSession) as scratch:
         copies, undecided = _form_groups(stretches, settings, group_rows, scratch)
         grouped = spread(undecided, ["group"]).sortWithinPartitions("group")
         windows = grouped.mapInArrow(partial(_repeated_windows, settings), _SPAN_SCHEMA)
         return corpus.stage(_maximal_spans(windows.union(copies.select(windows.columns))))
 
 
-def _spans_of_corpus(docs: DataFrame, settings: MatchSettings, batches: int) -> DataFrame:
-    docs = docs.select("doc_id", "text")
-    batch = F.pmod(F.hash(*corpus.identity()), F.lit(batches))
-    with Scratch(docs.sparkSession) as scratch:
-        index = SuffixIndex(docs.sparkSession, scratch.new_path(), settings)
-        for number in range(batches):
-            index.add(docs.where(batch == number))
-        return repeated_spans(index, docs)
+def _with_spans(identified: DataFrame, spans: DataFrame) -> DataFrame:
+    rows = identified.join(spans, IDENTITY, "left")
+    return rows.select("doc", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    rows = corpus.identified(docs).join(spans, IDENTITY, "left")
-    return rows.select("doc", F.coalesce("spans", F.array()).alias("spans"))
+def _cut(identified: DataFrame, spans: DataFrame) -> DataFrame:
+    affected = F.when(F.size("spans") > 0, F.col("doc.text").cast("binary"))
+    kept = F.arrow_udf(_kept_text, "string")(affected, "spans")
+    rows = computed_once(_with_spans(identified, spans), {"kept": kept}).where("NOT kept <=> ''")
+    edited = F.col("doc").withField("text", F.coalesce("kept", "doc.text"))
+    return rows.select(edited.alias("doc")).select("doc.*")
 
 
 def _form_groups(

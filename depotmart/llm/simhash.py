@@ -29,7 +29,7 @@ from depotmart.llm import corpus
 from depotmart.llm.buffers import Texts, bounded_slices, offsets_of, ranges, whole_groups
 from depotmart.llm.components import component_roots, unite
 from depotmart.llm.corpus import IDENTITY
-from depotmart.operators.frames import spread
+from depotmart.operators.frames import named, spread
 from depotmart.sources.scratch import Scratch
 
 SHINGLE_WORDS = 4
@@ -117,9 +117,10 @@ def close_links(
     others = F.array_remove(F.sequence(F.lit(0), tiles - 1), own)
     members = members.withColumn("other", F.explode(others))
     cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    cells = spread(members.select("fingerprint", cell.alias("cell")), ["cell"])
+    at_home = F.col("other") == (own + 1) % tiles
+    cells = members.select("fingerprint", *named({"cell": cell, "tile": own, "at_home": at_home}))
     # In a fixed order, a retried task gives the same forest as the one whose output was lost.
-    cells = cells.sortWithinPartitions("cell", "fingerprint")
+    cells = spread(cells, ["cell"]).sortWithinPartitions("cell", "tile", "fingerprint")
     return cells.mapInArrow(partial(_link_cells, radius), "node bigint, root bigint")
 
 
@@ -187,23 +188,33 @@ def _bits(words: np.ndarray) -> np.ndarray:
 
 def _link_cells(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "cell"):
-        signed, cell = batch["fingerprint"].to_numpy(), batch["cell"].to_numpy()
-        fingerprints, roots = signed.view(np.uint64), np.arange(len(batch))
+        signed, rows = batch["fingerprint"].to_numpy(), np.arange(len(batch))
+        fingerprints, roots = signed.view(np.uint64), rows.copy()
         planes = bit_planes(fingerprints)
-        # Each fingerprint is compared with those before it in its cell.
-        begin, end = np.searchsorted(cell, cell), np.arange(len(batch))
+        begin, end = _partners(batch)
         block_counts = np.where(begin < end, (end - 1) // _BITS - begin // _BITS + 1, 0)
         for some in bounded_slices(block_counts, _BLOCKS_AT_ONCE):
-            row = np.repeat(end[some], block_counts[some])
+            row = np.repeat(rows[some], block_counts[some])
             block = ranges(begin[some] // _BITS, block_counts[some])
-            lanes = _lanes_from(begin[row] - block * _BITS) & ~_lanes_from(row - block * _BITS)
+            lanes = _lanes_from(begin[row] - block * _BITS) & ~_lanes_from(end[row] - block * _BITS)
             close, lanes = lanes_within(planes, fingerprints[row], block, lanes, radius)
             which, lane = np.nonzero(_bits(lanes))
             unite(roots, row[close[which]], block[close[which]] * _BITS + lane)
-        linked = np.flatnonzero(roots != end)
+        linked = np.flatnonzero(roots != rows)
         yield pa.record_batch({"node": signed[linked], "root": signed[roots[linked]]})
 
 
+def _partners(cells: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that each is compared with: those before it in its cell.
+
+    A tile is in several cells, and is compared with itself only in the one where it is at home.
+    """
+    cell, tile, rows = cells["cell"].to_numpy(), cells["tile"].to_numpy(), np.arange(len(cells))
+    begin = np.searchsorted(cell, cell)
+    opens_tile = (rows == begin) | (tile != np.roll(tile, 1))
+    return begin, np.where(cells["at_home"], rows, np.maximum.accumulate(rows * opens_tile))
+
+
 def _lanes_from(first: np.ndarray) -> np.ndarray:
     return np.where(first < _BITS, _ALL << first.clip(0, _BITS - 1).astype(np.uint64), 0)
 

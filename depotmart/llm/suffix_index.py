@@ -15,7 +15,6 @@ merges are therefore sort-merge joins that neither shuffle nor sort their inputs
 
 import json
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import count
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from depotmart.errors import SettingError
 from depotmart.llm import corpus
+from depotmart.llm.bucketed import Bucketing
 from depotmart.llm.buffers import MIX, RUN_BYTES, Texts, eight_bytes_at, with_columns
 from depotmart.llm.corpus import IDENTITY, IDENTITY_SCHEMA
 from depotmart.operators.frames import union_all
@@ -148,20 +148,16 @@ class SuffixIndex:
 
     def read(self, level: Level) -> DataFrame:
         """A level's suffixes, with Spark aware of how they are bucketed and sorted."""
-        with self._table_name() as name:
-            location = self._path(level.folder).replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE {name} ({_ARRAY_SCHEMA}) USING parquet CLUSTERED BY (prefix) "
-                f"SORTED BY (prefix) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self.spark.table(name).select("*")
+        return self._bucketing.read(self.spark, self._path(level.folder), _ARRAY_SCHEMA)
+
+    @property
+    def _bucketing(self) -> Bucketing:
+        return Bucketing(self.buckets, ["prefix"], ["prefix"])
 
     def _store(self, suffixes: DataFrame) -> Level:
         folder = f"level-{uuid4().hex}"
         self._written.add(folder)
-        with self._table_name() as name:
-            writer = suffixes.write.bucketBy(self.buckets, "prefix").sortBy("prefix")
-            writer.saveAsTable(name, "parquet", path=self._path(folder))
+        self._bucketing.write(suffixes, self._path(folder))
         stored = self.spark.read.schema(_ARRAY_SCHEMA).parquet(self._path(folder))
         return Level(folder, stored.where("first").count())
 
@@ -179,15 +175,6 @@ class SuffixIndex:
             storage.delete(location, True)
             self._written.remove(folder)
 
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Only a catalog table can be bucketed. Dropping an external one leaves its files."""
-        name = f"suffix_level_{uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
     def _read_matches(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(_MATCH_SCHEMA).parquet(*map(self._path, folders))
 

@@ -5,17 +5,15 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from depotmart.errors import SettingError
-from depotmart.llm import corpus
 from depotmart.llm.buffers import Texts, offsets_of, ranges
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -38,27 +36,43 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def token_pieces(
-    docs: DataFrame,
-    tokenizer_path: str,
-    max_tokens: int,
-    end_id: int = 0,
-    *,
-    with_ids: bool = True,
-) -> DataFrame:
-    """Each document's token ids and ``end_id``, in pieces of at most ``max_tokens``.
+class PieceCutter:
+    """Turns batches of ``doc_id`` and ``text`` into pieces of at most ``max_tokens`` ids.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` (of the ids as
-    little-endian 32-bit numbers) and, unless only the layout is wanted, ``ids``. Only a longer
-    document is cut, and all its pieces but the first are full.
-
-    ``tokenizer_path`` is a ``tokenizers`` JSON file on the machine that starts the job. A null or
-    empty text is just ``end_id``. Every row counts, whether its id is null or repeated.
+    A document is its tokens and then ``end_id``. Only a longer one is cut, and all its pieces but
+    the first are full. A piece has ``doc_id``, ``piece`` (from 0), ``start``, ``length``,
+    ``ids_crc32`` (of the ids as little-endian 32-bit numbers) and, if wanted, the ``ids``.
+    ``tokenizer_path`` is a ``tokenizers`` JSON file on the machine that starts the job.
     """
-    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
-    cut = partial(_cut_into_pieces, encoder, max_tokens, end_id, with_ids)
-    schema = _PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
-    return docs.select(corpus.doc_id(), corpus.text()).mapInArrow(cut, schema)
+
+    def __init__(self, tokenizer_path: str, max_tokens: int, end_id: int, *, with_ids: bool = True):
+        self._encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+        self._max_tokens, self._end_id, self._with_ids = max_tokens, end_id, with_ids
+        self.schema = _PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
+
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, run in Texts.of(batch["text"]).runs(_BYTES_AT_ONCE):
+                yield self._cut(batch["doc_id"][rows], run.decoded())
+
+    def _cut(self, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        encoded = [np.append(self._encoder.encode(text), self._end_id) for text in texts]
+        ids, sizes = np.concatenate(encoded).astype("<i4"), np.array(list(map(len, encoded)))
+        counts = -(-sizes // self._max_tokens)
+        doc, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
+        end = sizes[doc] - (counts[doc] - 1 - piece) * self._max_tokens
+        length = np.minimum(end, self._max_tokens)
+        bounds = offsets_of(length)
+        columns = {
+            "doc_id": doc_ids.take(doc),
+            "piece": piece.astype(np.int32),
+            "start": end - length,
+            "length": length,
+            "ids_crc32": [zlib.crc32(part) for part in np.split(ids, bounds[1:-1])],
+        }
+        if self._with_ids:
+            columns["ids"] = pa.ListArray.from_arrays(bounds, ids)
+        return pa.record_batch(columns)
 
 
 class Encoder:
@@ -124,31 +138,3 @@ def _ranks(model: dict) -> dict[bytes, int]:
 def _has_short_runs(text: str) -> bool:
     runs = _LONG_RUN.findall(text) if len(text) > _LONGEST_RUN else ()
     return all(len(run) <= _LONGEST_RUN for run in runs)
-
-
-def _cut_into_pieces(
-    encoder: Encoder,
-    max_tokens: int,
-    end_id: int,
-    with_ids: bool,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, run in Texts.of(batch["text"]).runs(_BYTES_AT_ONCE):
-            encoded = [np.append(encoder.encode(text), end_id) for text in run.decoded()]
-            ids, sizes = np.concatenate(encoded).astype("<i4"), np.array(list(map(len, encoded)))
-            counts = -(-sizes // max_tokens)
-            doc, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
-            end = sizes[doc] - (counts[doc] - 1 - piece) * max_tokens
-            length = np.minimum(end, max_tokens)
-            bounds = offsets_of(length)
-            columns = {
-                "doc_id": batch["doc_id"][rows].take(doc),
-                "piece": piece.astype(np.int32),
-                "start": end - length,
-                "length": length,
-                "ids_crc32": [zlib.crc32(part) for part in np.split(ids, bounds[1:-1])],
-            }
-            if with_ids:
-                columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
-            yield pa.record_batch(columns)

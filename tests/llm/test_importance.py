@@ -42,6 +42,15 @@ def test_accuracy_on_labels_that_were_held_out(spark):
     assert judged.query("toxic == 1").keep.mean() < 0.5
 
 
+def test_filtering_keeps_exactly_the_sample_and_shuffles_no_text(spark):
+    folder = data_dir("sf0.01")
+    docs, labels = corpus.read_table(spark, folder, "documents"), target_labels(spark, folder)
+    sample = rows_of(importance.resample(docs, labels, 400).where("keep"), "doc_id")
+    kept = importance.keep_resampled(docs, labels, 400)
+    assert len(sample) == 400 and rows_of(kept, "doc_id") == sample
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("<lambda>") == 1
+
+
 def test_gumbel_top_k_draws_k_in_proportion_to_the_weights(spark):
     columns = "id AS doc_key", "0L AS doc_hash", "ln(1 + id % 3) AS log_weight"
     weights = spark.range(60_000).selectExpr(*columns)

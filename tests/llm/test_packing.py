@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 from depotmart.llm import packing
 from depotmart.llm.packing import PackingSettings
 from depotmart.llm.tokenizing import Encoder, tokenizer_file
-from depotmart.operators.frames import union_all
 from tests.llm.texts import documents, prose
 
 BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
@@ -51,15 +50,14 @@ def test_both_engines_class_every_character_alike():
 
 
 def test_best_fit_takes_the_tightest_bin():
-    opener, offset = packing.best_fit(np.array([1, 4, 7, 5, 3]), 10)
-    assert (opener.tolist(), offset.tolist()) == ([3, 3, 2, 3, 2], [9, 5, 0, 0, 7])
+    assert packing.best_fit(np.array([1, 4, 7, 5]), 10).tolist() == [1, 1, 0, 1]
 
 
 def test_the_layout_holds_every_token_once(spark):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
     texts = [prose(seed, 25 * seed) for seed in range(40)]
     texts += [prose(99, 180_000), " a" * 2047, " a" * 2048, " a" * 4095, None, "same", "same"]
-    rows = packing.pack_layout(documents(spark, enumerate(texts)), BYTE_BPE).collect()
+    rows = packing.pack_layout(documents(spark, enumerate(texts)).coalesce(1), BYTE_BPE).collect()
     for doc_id, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         cuts = [0, *reversed(range(len(ids), 0, -2048))]
@@ -74,11 +72,14 @@ def test_the_layout_holds_every_token_once(spark):
 def test_the_tree_merges_what_its_leaves_left_underfull(spark):
     dice = random.Random(1)
     lengths = [(number, dice.randint(1, 12)) for number in range(500)]
-    pieces = spark.createDataFrame(lengths, "item bigint, length int")
+    pieces = spark.createDataFrame(lengths, schema := "item bigint, length int").repartition(40)
     small_nodes = PackingSettings(capacity=1000, node_items=16, fan_in=4)
-    rows = union_all(packing.place_pieces(pieces, small_nodes)).collect()
-    assert sorted(row[:2] for row in rows) == lengths
-    assert len(fills(rows, 1000)) <= 5
+    sequences = packing.pack(pieces, iter, schema, small_nodes).collect()
+    assert sorted(tuple(piece) for sequence in sequences for piece in sequence.pieces) == lengths
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences) <= 5
+    for sequence in sequences:
+        ends = np.cumsum([piece.length for piece in sequence.pieces]).tolist()
+        assert sequence.offsets == [0, *ends[:-1]] and sequence.n_tokens == ends[-1] <= 1000
 
 
 def test_sequences_hold_the_ids_of_their_pieces(spark):
