@@ -9,7 +9,7 @@ from depotmart.llm.importance import ResamplingSettings
 from depotmart.llm.ngrams import hashed_ngrams
 from depotmart.llm.queries import target_labels
 from tests.llm.texts import documents, prose
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, plan_of, rows_of
 
 
 def labels_of(spark, rows):
