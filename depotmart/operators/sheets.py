@@ -131,7 +131,9 @@ def as_ledger(records: DataFrame) -> DataFrame:
     missing = with_records.select(F.explode("missing_columns")).distinct().collect()
     if absent := [name for name in REQUIRED if (name,) in missing]:
         raise MissingColumnsError(absent)
-    rows = lookup(rows, layouts.select("file", "positions", _unused().alias("unused")), ["file"])
+    # There is one layout per file. A shuffle by file would hand all its records to one task.
+    layouts = F.broadcast(layouts.select("file", "positions", _unused().alias("unused")))
+    rows = lookup(rows, layouts, ["file"])
     rows = rows.withColumn("cells", _split_cells(F.col("text")))
     rows = rows.select("row_id", F.col("saved_at").alias("entered_at"), *_cells_as(CELLS))
     return rows.withColumn("extra", F.to_json("others")).drop("others")

@@ -3,9 +3,14 @@
 Spark's CSV reader gives a file with line breaks in its cells to a single task. Here Spark's text
 reader splits it instead. Whether a line ends inside a quoted cell depends only on whether it began
 inside one, so each block of lines is worked out for both cases, and a pass over one row per block
-then says which case is the true one.
+then says which case is the true one. Lines stay in the task that read them.
 """
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,14 +36,14 @@ def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
         ends_inside = F.max_by("ends_inside", "block").alias("ends_inside")
         if unclosed := blocks.groupBy("file").agg(ends_inside).where("ends_inside").first():
             raise MalformedCsvError(f"a quoted cell is never closed in {unclosed.file}")
-        records = scratch.stage(_records(lines.join(blocks, _BLOCK)))
+        records = scratch.stage(_records(lines.join(F.broadcast(blocks), _BLOCK)))
     if broken := records.where("NOT well_quoted").select("file", "row_id").first():
         raise MalformedCsvError(f"broken quoting in record {broken.row_id or 0} of {broken.file}")
     return records.drop("well_quoted")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with pairs of values: one if its block begins outside quotes, and one if inside."""
+    """Each line with values for case 0, if its block begins outside quotes, and 1, if inside."""
     text = F.col("text")
     lines = spark.read.text(path, lineSep="\n", **CSV_FILES).selectExpr(
         "_metadata.file_path AS file",
@@ -47,19 +52,58 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS line",
         "value AS text",
     )
-    stays_open = ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text))
-    in_block = Window.partitionBy(_BLOCK).orderBy("line")
-    starts = (~F.col("before")[case] & ~text.isin("", "\r") for case in (0, 1))
-    return (
-        lines.withColumn("step", F.array(ends_in_quotes(text), stays_open))
-        .transform(_with_quote_states, in_block)
-        .withColumn("started", F.array(*(F.count_if(start).over(in_block) for start in starts)))
-    )
+    flags = {
+        "opens": ends_in_quotes(text),
+        "stays_open": ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text)),
+        "filled": ~text.isin("", "\r"),
+    }
+    return _chain_lines(lines.withColumns(flags))
+
+
+def _chain_lines(lines: DataFrame) -> DataFrame:
+    """Per case: is a quote open ``before`` and ``after`` a line, and how many records ``started``.
+
+    This is ``_with_quote_states`` for lines as the scan yields them: a block's lines come together
+    and in order, so they need no shuffle, sort or buffer. Each block's last line is a ``tail``, as
+    is the last of each batch.
+    """
+
+    def runs(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        moved = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK))
+        cuts = np.flatnonzero(moved.to_numpy(zero_copy_only=False)) + 1
+        return [batch[start:end] for start, end in pairwise([0, *cuts.tolist(), len(batch)])]
+
+    def chain(batches):
+        current = None
+        for run in (run for batch in batches if len(batch) for run in runs(batch)):
+            if (block := [run[name][0].as_py() for name in _BLOCK]) != current:
+                current, inside, begun = block, [False, True], [0, 0]
+            opens, stays_open, filled = (
+                run[name].to_numpy(zero_copy_only=False)
+                for name in ("opens", "stays_open", "filled")
+            )
+            index, flipped = np.arange(len(run)), np.cumsum(opens & ~stays_open) % 2 == 1
+            last_set = np.maximum.accumulate(np.where(opens == stays_open, index, -1))
+            set_to = (opens != flipped)[last_set]
+            run = run.append_column("tail", pa.array(index == index[-1]))
+            for case in (0, 1):
+                after = np.where(last_set < 0, inside[case], set_to) != flipped
+                before = np.append(inside[case], after[:-1])
+                started = begun[case] + np.cumsum(~before & filled)
+                inside[case], begun[case] = after[-1], started[-1]
+                for name, values in {"before": before, "after": after, "started": started}.items():
+                    run = run.append_column(f"{name}_{case}", pa.array(values))
+            yield run
+
+    kept = (f"{name} {kind}" for name, kind in lines.dtypes)
+    cases = (f"before_{n} boolean, after_{n} boolean, started_{n} bigint" for n in (0, 1))
+    return lines.mapInArrow(chain, ", ".join([*kept, "tail boolean", *cases]))
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
     """Each block's true ``entry`` case, and the records that began before it."""
-    last = F.max_by(F.struct(F.col("after").alias("step"), "started"), "line").alias("last")
+    step, started = F.array("after_0", "after_1"), F.array("started_0", "started_1")
+    last = F.max_by(F.struct(step.alias("step"), started.alias("started")), "line").alias("last")
     in_file, in_all = Window.partitionBy("file").orderBy("block"), Window.orderBy(_BLOCK)
     entry = F.col("before")[0].cast("int")
     records = F.col("started")[entry]
@@ -69,7 +113,8 @@ def _blocks(lines: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(count).over(window.rowsBetween(*_EARLIER)), F.lit(0))
 
     return (
-        lines.groupBy(_BLOCK)
+        lines.where("tail")
+        .groupBy(_BLOCK)
         .agg(last)
         .select(*_BLOCK, "last.*")
         .transform(_with_quote_states, in_file)
@@ -86,14 +131,16 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame) -> DataFrame:
     """Only the records of several lines are shuffled, to be put together."""
-    entry, text = F.col("entry"), F.col("text")
-    started = F.col("started")[entry]
+    text = F.col("text")
+    before, after, started = (
+        F.expr(f"if(entry = 0, {name}_0, {name}_1)") for name in ("before", "after", "started")
+    )
     row_id = F.col("in_all") + started - (F.col("in_file") == 0).cast("int")
     lines = lines.withColumn("row_id", F.when(F.col("in_file") + started > 1, row_id))
-    key, is_part = ["file", "saved_at", "row_id"], F.col("before")[entry] | F.col("after")[entry]
+    key, is_part = ["file", "saved_at", "row_id"], before | after
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     but_last = F.left(text, F.length(text) - 1)
-    whole = lines.where(~is_part & ~text.isin("", "\r")).select(*key, text)
+    whole = lines.where(~is_part & F.col("filled")).select(*key, text)
     return (
         whole.union(lines.where(is_part).groupBy(key).agg(F.array_join(in_order.text, "\n")))
         .withColumn("text", F.when(text.endswith("\r"), but_last).otherwise(text))

@@ -32,7 +32,9 @@ def read_ledger(
     so that such rows are dropped instead of quarantined or loaded.
     """
     if fmt == "csv":
-        ledger = sheets.as_ledger(read_records(spark, source, scratch or Scratch(spark)))
+        with Scratch(spark) as own:
+            cells = sheets.as_ledger(read_records(spark, source, own))
+            ledger = (scratch or Scratch(spark)).stage(cells)
     else:
         sheet = spark.read.table(source) if fmt == "table" else spark.read.load(source, fmt)
         ledger = resolve_headers(sheet)

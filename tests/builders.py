@@ -36,6 +36,11 @@ def sale(row_id: int, **cells) -> dict:
     return {"row_id": row_id, "entered_at": datetime(2025, 1, 3), **SALE, **cells}
 
 
+def noise(seed: int, size: int = 4000) -> str:
+    """Made-up text that hardly compresses, so that it shows in any shuffle it passes through."""
+    return random.Random(seed).randbytes(size // 2).hex()
+
+
 def edit(edit_id: int, row_id: int, day: int = 1, deleted: bool = False, **cells) -> dict:
     when = datetime(2025, 2, day)
     return {**sale(row_id, **cells), "edit_id": edit_id, "edited_at": when, "is_deleted": deleted}

@@ -3,12 +3,15 @@
 import io
 import math
 import os
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from depotmart.session import configured
 
 
 def data_dir(name: str) -> str:
@@ -34,6 +37,24 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def shuffling_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Plan the block as for tables too large to broadcast, and limit its shuffle files' bytes."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in manager.localDirsString()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, written = shuffle_files(), 0
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+    for path in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            written += path.stat().st_size
+    assert written <= limit, f"{written} bytes were shuffled"
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, same value types and same rows in any order; floats agree to nine digits."""
     tables = [t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected)]

@@ -13,8 +13,8 @@ from depotmart.plans.load import load_star
 from depotmart.session import configured
 from depotmart.sources.ledger_source import read_ledger
 from depotmart.sources.sheet_folder import read_exports
-from tests.builders import HEADER, record, sheet
-from tests.support import rows_of
+from tests.builders import HEADER, noise, record, sheet
+from tests.support import rows_of, shuffling_at_most
 
 FULL_HEADER = f"{HEADER},No Nota,Catatan"
 
@@ -70,3 +70,25 @@ def test_each_record_is_a_fact_a_repeat_or_quarantined(spark, tmp_path, warehous
 def test_a_file_without_records_is_refused(spark, tmp_path, warehouse, text):
     with pytest.raises(EmptyInputError):
         load_star(read(spark, tmp_path / "ledger.csv", text), warehouse)
+
+
+def test_records_of_one_line_are_never_shuffled(spark, tmp_path):
+    notes = [noise(number) for number in range(500)]
+    text = sheet(*(f"{record()},,{note}" for note in notes), header=FULL_HEADER)
+    with shuffling_at_most(spark, len(text) // 20):
+        found = rows_of(read(spark, tmp_path / "ledger.csv", text), "row_id", "catatan")
+    assert found == list(enumerate(notes, start=1))
+
+
+def test_an_open_quote_carries_over_batches_but_not_into_the_next_file(spark, tmp_path):
+    notes = ["a\n\nb\nc\nd", "e", "f,\ng"]
+    for name in "12":
+        text = sheet(*(f'{record()},,"{note}"' for note in notes), header=FULL_HEADER)
+        (tmp_path / f"{name}.csv").write_text(text)
+    one_task = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 2,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with configured(spark, one_task):
+        ledger = read_ledger(spark, str(tmp_path), "csv")
+    assert rows_of(ledger, "row_id", "catatan") == list(enumerate(notes * 2, start=1))
