@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from depotmart.functions.parsing import parse_day_first_date
 from depotmart.functions.text import normalize_text
 from depotmart.operators.headers import require_columns
+from depotmart.operators.sieve import sift_repeats
 from depotmart.operators.skew import lookup
 from depotmart.tables import CELLS, FACTS, LEDGER
 
@@ -96,7 +97,7 @@ def fact_changes(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     """
     fact = F.struct(*FACTS.columns)
     shared_id = F.count("*").over(Window.partitionBy("id_transaksi")) > 1
-    conflict = F.raise_error(F.concat(F.lit("two facts share the id "), "id_transaksi"))
+    conflict = _shared_id_error()
     old = old_facts.select("id_transaksi", fact.alias("old"))
     new = new_facts.select("id_transaksi", F.when(shared_id, conflict).otherwise(fact).alias("new"))
     kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
@@ -107,6 +108,12 @@ def fact_changes(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     )
 
 
+def refuse_shared_ids(facts: DataFrame) -> None:
+    """Fail as ``fact_changes`` does if two staged facts share an id."""
+    suspects = sift_repeats(facts, FACTS.key).suspects
+    suspects.groupBy(*FACTS.key).count().where("count > 1").select(_shared_id_error()).collect()
+
+
 def summarize_changes(changes: DataFrame) -> DataFrame:
     """Gallons and revenue on both sides of each change."""
     return changes.selectExpr(
@@ -117,3 +124,7 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
         "old.total_pendapatan AS old_revenue",
         "new.total_pendapatan AS new_revenue",
     )
+
+
+def _shared_id_error() -> Column:
+    return F.raise_error(F.concat(F.lit("two facts share the id "), "id_transaksi"))

@@ -20,6 +20,7 @@ from depotmart.functions.parsing import (
 )
 from depotmart.functions.text import blank_to_default, normalize_text
 from depotmart.operators.frames import computed_once, named
+from depotmart.operators.sieve import sift_repeats
 from depotmart.operators.skew import lookup
 from depotmart.tables import LABELS, MONEY, QUANTITIES, REQUIRED, SALE_KEYS
 
@@ -43,19 +44,25 @@ def drop_null_keys(ledger: DataFrame) -> DataFrame:
     return ledger.where(has_keys())
 
 
-def dedup_rows(rows: DataFrame, order: str = "row_id") -> DataFrame:
-    """Collapse rows equal in all but ``order`` into the first one, counting them in ``copies``."""
+def dedup_rows(rows: DataFrame, order: str = "row_id", *, rescan: bool = False) -> DataFrame:
+    """Collapse rows equal in all but ``order`` into the first one, counting them in ``copies``.
+
+    With ``rescan``, the rows are read three times, and only likely repeats are shuffled whole.
+    """
     cells = [name for name in rows.columns if name != order]
+    if rescan:
+        suspects, single = sift_repeats(rows, cells)
+        return dedup_rows(suspects, order).unionByName(single.withColumn("copies", F.lit(1)))
     distinct = rows.groupBy(*cells).agg(F.min(order).alias(order), F.count("*").alias("copies"))
     return distinct.select(order, *cells, "copies")
 
 
-def validate(ledger: DataFrame) -> DataFrame:
+def validate(ledger: DataFrame, *, rescan: bool = False) -> DataFrame:
     """Raw rows that have their keys, without exact repeats.
 
     Repeats are found before any cleaning, so ``Budi`` and ``budi`` are two sales.
     """
-    return dedup_rows(drop_null_keys(ledger).drop("entered_at"))
+    return dedup_rows(drop_null_keys(ledger).drop("entered_at"), rescan=rescan)
 
 
 def read_cells(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The walk-in customer alone holds a large share of a ledger, so no step may give a customer, or a
 customer's day, to a single task. Every group is therefore cut into blocks of bounded size, whatever
-the size of the group or of the table. Numbering and lagging read their rows twice, the second time
-only the key columns, and so should be given staged rows.
+the size of the group or of the table. Numbering and lagging read the key columns of their rows
+more than once, and so should be given staged rows.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotmart.operators.sieve import key_hash, sift
+
 ROW_BLOCK_BITS = 20
 
 
@@ -25,11 +27,14 @@ def occurrence_number(
     """Add ``name``: the zero-based position of each row in its group, by ``block`` then ``order``.
 
     Each block of a group is numbered on its own and shifted by the sizes of the blocks before it,
-    so only one count per block meets in a task. Neither ``by`` nor ``block`` may be null.
+    so only one count per block meets in a task. Groups that surely lie in one block are not
+    counted. Neither ``by`` nor ``block`` may be null.
     """
     split, part = rows.withColumn("_block", block), [*by, "_block"]
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = split.groupBy(part).count()
+    group, spans_blocks = key_hash(rows, by), F.min("_block") < F.max("_block")
+    spanning = split.groupBy(group.alias("hash")).agg(spans_blocks.alias("spans")).where("spans")
+    offsets = sift(split, group, spanning).suspects.groupBy(part).count()
     offsets = offsets.select(*part, F.sum("count").over(earlier).alias("_offset"))
     return (
         split.withColumn(name, F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1)

@@ -15,6 +15,9 @@ from depotmart.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
+# Hex keys make up most of a fact. Snappy leaves them as they are, and this halves them.
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -46,11 +49,14 @@ class Scratch:
 
     Unlike a checkpoint, a staged table lets each later step read only the columns it needs, and
     tells the optimiser its true size. The folder is new, in ``parent`` or else in the shared
-    folder.
+    folder. Without a ``compression``, the session's is used.
     """
 
-    def __init__(self, spark: SparkSession, parent: str | None = None):
+    def __init__(
+        self, spark: SparkSession, parent: str | None = None, *, compression: str | None = None
+    ):
         self.spark = spark
+        self._compression = compression
         self._folder = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "scratch")
         self._numbers = count()
 
@@ -67,7 +73,7 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def stage_all(self, *frames: DataFrame) -> list[DataFrame]:

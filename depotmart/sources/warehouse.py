@@ -9,18 +9,23 @@ import logging
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotmart.errors import PendingMergeError, SettingError
+from depotmart.session import configured
 from depotmart.sources import files
-from depotmart.sources.scratch import Scratch, new_folder
+from depotmart.sources.scratch import COMPRESSION, Scratch, new_folder
 from depotmart.tables import STAR_TABLES, Star, Table
 
 PERIOD = "periode"
 SLOT = "slot"
 BATCH = "batch_id"
 
+# A period is large if it has this many rows and a share that at most so many periods can have.
+_LARGE_PERIOD_ROWS = 1000
+_MOST_LARGE_PERIODS = 128
+
 log = logging.getLogger(__name__)
 
 
@@ -29,6 +34,8 @@ class Warehouse:
 
     With a ``database``, every table that is written is also listed there in Spark's catalog, so
     that SQL users and dashboards can query it by name.
+
+    Rows for a table with periods are read more than once, so stage those that are costly to make.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -66,7 +73,7 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(table, rows).parquet(self.path(table), mode="overwrite")
+        self._write(table, rows, self.path(table), "overwrite")
         self._list_in_catalog(table)
         log.info("replaced %s", self.path(table))
 
@@ -74,7 +81,7 @@ class Warehouse:
         """Add rows to the table."""
         # Under the default attempt id, the commit would also publish what a killed job left behind.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**30) + 1}
-        self._writer(table, rows).options(**own_attempt).parquet(self.path(table), mode="append")
+        self._write(table, rows, self.path(table), "append", **own_attempt)
         self._list_in_catalog(table)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
@@ -106,13 +113,20 @@ class Warehouse:
             stored = _near(self._scan(table, self.path(table)), table, near)
             periods = _periods(stored.join(keys, same_key, "left_semi"), PERIOD)
             if periods:
-                kept = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
-                kept = kept.join(keys, same_key, "left_anti")
+                old = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
+                kept = old.join(keys, same_key, "left_anti")
                 rewritten = F.expr(table.period).isin(periods)
-                self._replace_periods(table, periods, kept.unionByName(rows.where(rewritten)))
+                new = rows.where(rewritten)
+                self._replace_periods(table, periods, kept.unionByName(new), old.unionByName(new))
                 rows = rows.where(~rewritten)
         self.append(table, rows)
 
+    def replace_periods(self, table: Table, rows: DataFrame) -> None:
+        """Make staged ``rows`` the whole content of the periods they fall in; the others stay."""
+        self.recover(table)
+        self._replace_periods(table, _periods(rows, table.period), rows)
+        self._list_in_catalog(table)
+
     def recover(self, table: Table) -> None:
         """Finish swapping in the periods of a merge that was cut short, if there is one."""
         note = files.read_note(self.spark, self._pending_note(table))
@@ -120,8 +134,8 @@ class Warehouse:
             return
         pending = json.loads(note)
         staged = f"{self.root}/{pending['path']}"
-        writer = self._scan(table, staged).write.partitionBy(PERIOD)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+        rows = self._scan(table, staged)
+        _write_periods(rows, self.path(table), "overwrite", partitionOverwriteMode="dynamic")
         for period in map(int, pending["periods"]):
             # A dynamic overwrite skips periods that have no rows left.
             if not files.exists(self.spark, f"{staged}/{PERIOD}={period}"):
@@ -131,7 +145,7 @@ class Warehouse:
 
     def write_batch(self, table: Table, batch_id: int, rows: DataFrame) -> None:
         """Store one micro-batch of a log; a replay of that batch replaces it."""
-        self._writer(table, rows).parquet(f"{self.path(table)}/{BATCH}={batch_id}", "overwrite")
+        self._write(table, rows, f"{self.path(table)}/{BATCH}={batch_id}", "overwrite")
 
     def read_batches(
         self, table: Table, *, before: int | None = None, near: DataFrame | None = None
@@ -147,12 +161,14 @@ class Warehouse:
             rows = rows.where(F.col(BATCH) < before)
         return _near(rows, table, near).drop(PERIOD, SLOT)
 
-    def _replace_periods(self, table: Table, periods: Sequence[int], rows: DataFrame) -> None:
+    def _replace_periods(
+        self, table: Table, periods: Sequence[int], rows: DataFrame, like: DataFrame | None = None
+    ) -> None:
         # Spark swaps partitions one at a time, so the new content is kept until all are in place.
         # For a moment it is the only copy, so it lies in the warehouse and not in scratch space.
         scratch = Scratch(self.spark, f"{self.root}/_merges")
         staged = scratch.new_path()
-        self._writer(table, rows).parquet(staged)
+        self._write(table, rows, staged, "error", like)
         pending = {"path": staged.removeprefix(f"{self.root}/"), "periods": periods}
         files.write_note(self.spark, self._pending_note(table), json.dumps(pending))
         self.recover(table)
@@ -195,16 +211,47 @@ class Warehouse:
         schema = ", ".join([table.ddl, *(f"{name} bigint" for name in partitions)])
         return self.spark.read.schema(schema).parquet(path)
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives evenly sized files: it splits a large period and packs small ones.
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        path: str,
+        mode: str,
+        like: DataFrame | None = None,
+        **options: object,
+    ) -> None:
+        """``like`` is about as large as ``rows`` in every period, and cheaper to count."""
         rows = table.conform(rows)
+        if table.period:
+            rows = _gather_small_periods(table, rows, rows if like is None else like)
+            _write_periods(rows, path, mode, partitionOverwriteMode="static", **options)
+            return
         if table.slot:
             rows = rows.withColumn(SLOT, F.expr(table.slot))
-            return rows.hint("rebalance", SLOT).sortWithinPartitions(SLOT).write
-        if not table.period:
-            return rows.hint("rebalance").write
-        rows = rows.withColumn(PERIOD, F.expr(table.period)).hint("rebalance", PERIOD)
-        return rows.write.partitionBy(PERIOD).option("partitionOverwriteMode", "static")
+            rows = rows.hint("rebalance", SLOT).sortWithinPartitions(SLOT)
+        else:
+            rows = rows.hint("rebalance")
+        rows.write.options(**options).parquet(path, mode, compression=COMPRESSION)
+
+
+def _gather_small_periods(table: Table, rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Add the period, and shuffle only the periods that would leave a tiny file in every task."""
+    period = F.expr(table.period)
+    sizes = dict(like.groupBy(period).count().collect())
+    least = max(_LARGE_PERIOD_ROWS, sum(sizes.values()) / _MOST_LARGE_PERIODS)
+    large = [number for number, size in sizes.items() if size >= least and number is not None]
+    rows = rows.withColumn(PERIOD, period)
+    if not large:
+        return rows.hint("rebalance", PERIOD)
+    is_large = F.coalesce(F.col(PERIOD).isin(large), F.lit(False))
+    return rows.where(is_large).union(rows.where(~is_large).hint("rebalance", PERIOD))
+
+
+def _write_periods(rows: DataFrame, path: str, mode: str, **options: object) -> None:
+    """Each task keeps one file open per period, instead of sorting and spilling its rows."""
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": _MOST_LARGE_PERIODS + 1}
+    with configured(rows.sparkSession, open_files):
+        rows.write.options(**options).parquet(path, mode, PERIOD, COMPRESSION)
 
 
 def _near(stored: DataFrame, table: Table, near: DataFrame | None) -> DataFrame:

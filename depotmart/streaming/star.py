@@ -11,11 +11,14 @@ from depotmart.functions.keys import DEFAULT_KEY_DIGITS, row_digest
 from depotmart.operators import edits, ledger, star
 from depotmart.plans.corrections import merge_fact_changes, write_dimensions
 from depotmart.session import run_together
-from depotmart.sources.scratch import Scratch
+from depotmart.sources.scratch import COMPRESSION, Scratch
 from depotmart.sources.warehouse import BATCH, Warehouse
 from depotmart.streaming.runner import has_started, start
 from depotmart.tables import CELLS, FACTS, QUARANTINE_LOG, REQUIRED, SALE_KEYS, SALES_LOG
 
+# A batch is large if it adds more than this share to the sales logged for its months.
+LARGE_BATCH_SHARE = 0.1
+
 
 def keep_star(
     rows: DataFrame,
@@ -39,20 +42,38 @@ def load_batch(rows: DataFrame, batch_id: int, target: Warehouse, key_digits: in
     A late row can take an earlier place in its day and so shift the ids of stored facts. Those days
     are numbered from the log with and without the batch, and the difference is merged. The log of
     earlier batches never changes, so a replay finds the same difference.
+
+    The difference that a large batch makes outweighs the months it falls in, which a merge rewrites
+    anyway. So for such a batch those months are numbered once, from the log, and replaced whole.
     """
-    with Scratch(target.spark) as scratch:
-        distinct = ledger.validate(rows).withColumn("digest", row_digest(CELLS))
-        typed = scratch.stage(ledger.read_cells(distinct.select(SALES_LOG.columns)))
+    with Scratch(target.spark, compression=COMPRESSION) as scratch:
+        distinct = ledger.validate(rows, rescan=True).withColumn("digest", row_digest(CELLS))
+        cells = ledger.read_cells(distinct.select(SALES_LOG.columns))
+        typed, counts = scratch.stage_counting(cells, sales=F.count_if(ledger.is_readable()))
         arrived = SALES_LOG.conform(typed.where(ledger.is_readable()))
-        earlier = target.read_batches(SALES_LOG, before=batch_id, near=arrived)
-        changes, *_ = run_together(
+        earlier = target.read_batches(SALES_LOG, before=batch_id, near=arrived).drop(BATCH)
+        if counts["sales"] > LARGE_BATCH_SHARE * earlier.count():
+            stage, publish = _stage_months, partial(target.replace_periods, FACTS)
+        else:
+            stage, publish = _stage_changes, partial(merge_fact_changes, target=target)
+        staged, *_ = run_together(
             target.spark,
-            lambda: _stage_changes(earlier.drop(BATCH), arrived, scratch, key_digits),
+            lambda: stage(earlier, arrived, scratch, key_digits),
             lambda: target.write_batch(SALES_LOG, batch_id, arrived),
             lambda: target.write_batch(QUARANTINE_LOG, batch_id, ledger.unreadable_of(typed)),
             lambda: write_dimensions(arrived, target.insert_missing, key_digits),
         )
-        merge_fact_changes(changes, target)
+        publish(staged)
+
+
+def _stage_months(
+    earlier: DataFrame, arrived: DataFrame, scratch: Scratch, key_digits: int
+) -> DataFrame:
+    first_copies = ledger.dedup_rows(earlier.unionByName(arrived), rescan=True)
+    sales = scratch.stage(first_copies.select("row_id", *REQUIRED))
+    facts = scratch.stage(star.fact_sales(star.number_sales(sales), key_digits))
+    edits.refuse_shared_ids(facts)
+    return facts
 
 
 def _stage_changes(

@@ -18,8 +18,8 @@ from depotmart.sources.dataset import Dataset
 from depotmart.sources.warehouse import Warehouse
 from depotmart.streaming import edits, features, ledger, sheets, star
 from depotmart.streaming.runner import checkpoint_of, watch
-from tests.builders import drop_export, edit, edits_of, ledger_of, record, sale, sheet
-from tests.support import assert_same_table, plan_of, rows_of
+from tests.builders import drop_export, edit, edits_of, ledger_of, noise, record, sale, sheet
+from tests.support import assert_same_table, plan_of, rows_of, shuffling_at_most
 
 
 @pytest.fixture
@@ -124,6 +124,22 @@ def test_star(spark, data, deliver, warehouse, tmp_path):
     assert reloaded.read(tables.LEDGER_QUARANTINE).subtract(set_aside).isEmpty()
 
 
+def test_large_and_small_batches_give_the_star_without_shuffling_notes(spark, warehouse, tmp_path):
+    def row(row_id, seed):
+        return sale(row_id, tanggal=f"3/{seed % 2 + 1}/25", catatan=noise(seed, 20_000))
+
+    first = [sale(5, tanggal="3/3/25"), *(row(500 + seed, seed) for seed in range(100))]
+    large = [row(100 + seed, seed) for seed in range(98, 200)]
+    small = [sale(1, jenis_layanan="Antar"), row(2, 50)]
+    batches = [ledger_of(spark, *rows) for rows in (first, large, small)]
+    with shuffling_at_most(spark, 1_000_000):
+        for batch_id, batch in enumerate(batches):
+            star.load_batch(batch, batch_id, warehouse, key_digits=8)
+    reloaded = Warehouse(spark, tmp_path / "reloaded")
+    load_star(ledger_of(spark, *first, *large, *small), reloaded)
+    assert_same_table(warehouse.read(tables.FACTS), reloaded.read(tables.FACTS))
+
+
 def test_the_star_stream_stops_when_two_facts_would_share_an_id(spark, warehouse, tmp_path):
     def arrive(row):
         inbox = str(tmp_path / "inbox")

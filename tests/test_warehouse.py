@@ -12,8 +12,8 @@ from depotmart.sources.dataset import read_mart
 from depotmart.sources.scratch import shared_folder
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import FACTS
-from tests.builders import fact, frame
-from tests.support import rows_of
+from tests.builders import fact, frame, noise
+from tests.support import rows_of, shuffling_at_most
 
 JANUARY, FEBRUARY, MARCH = 20250105, 20250205, 20250305
 
@@ -79,6 +79,15 @@ def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, fi
     assert stored(filled).count(("e", MARCH, 1)) == 1
 
 
+def test_only_small_months_are_shuffled_to_be_written(spark, warehouse):
+    facts = [fact(noise(n, 400), MARCH if n % 100 == 0 else JANUARY) for n in range(2000)]
+    rows = frame(spark, FACTS, *facts, fact("undated", None)).repartition(4).checkpoint()
+    with shuffling_at_most(spark, 80_000):
+        warehouse.overwrite(FACTS, rows)
+    assert rows_of(warehouse.read(FACTS)) == rows_of(rows)
+    assert len(list(month_folder(warehouse, MARCH).glob("part-*"))) == 1
+
+
 def test_overwrite_keeps_no_old_month_whatever_the_session_prefers(spark, filled):
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         filled.overwrite(FACTS, frame(spark, FACTS, fact("z", MARCH)))
