@@ -11,6 +11,7 @@ from depotmart.errors import ChecksFailedError, EmptyInputError
 from depotmart.functions.numeric import total
 from depotmart.operators import ledger
 from depotmart.operators.frames import named, union_all
+from depotmart.operators.sieve import sift_repeats
 from depotmart.tables import DIMENSIONS, FACTS, Star
 
 
@@ -43,8 +44,9 @@ def check_no_nulls(name: str, rows: DataFrame) -> DataFrame:
 
 
 def check_unique(name: str, rows: DataFrame, key: str) -> DataFrame:
-    """One violation per row beyond the first of its key."""
-    return _report(name, rows.groupBy(key).count(), total(F.col("count") - 1))
+    """One violation per row beyond the first of its key. Only likely repeats are compared."""
+    suspects = sift_repeats(rows.select(key), [key]).suspects
+    return _report(name, suspects.groupBy(key).count(), total(F.col("count") - 1))
 
 
 def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

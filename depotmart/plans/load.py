@@ -20,7 +20,7 @@ from depotmart.operators import ledger, quality, sheets, star
 from depotmart.operators.headers import require_columns
 from depotmart.session import run_together
 from depotmart.sources.catalog import Target
-from depotmart.sources.scratch import Scratch
+from depotmart.sources.scratch import COMPRESSION, Scratch
 from depotmart.tables import REQUIRED, STAR_TABLES, Star
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def load_star(
     raw: DataFrame, target: Target, key_digits: int = DEFAULT_KEY_DIGITS
 ) -> dict[str, int]:
     """Replace the star with that of a ledger, quarantining unreadable rows. Returns row counts."""
-    with Scratch(target.spark) as scratch:
+    with Scratch(target.spark, compression=COMPRESSION) as scratch:
         typed, counts = stage_ledger(raw, scratch)
         if not counts["extracted"]:
             raise EmptyInputError("found no ledger rows")
@@ -55,7 +55,7 @@ def load_star_strictly(
 
     The table ``load_checks`` receives the outcome of every check. A refused load writes no other.
     """
-    with Scratch(target.spark) as scratch:
+    with Scratch(target.spark, compression=COMPRESSION) as scratch:
         typed, counts = stage_ledger(raw, scratch)
         built = _build(ledger.sales_of(typed), star.number_sales, scratch, key_digits)
         checks = [quality.check_readable(typed), *quality.key_checks(built.star)]
@@ -76,7 +76,7 @@ def load_star_from_sheets(
     A file is taken or left as a whole; those left are listed in ``refused_sheets`` with the reason.
     That list is published with the star, or alone to explain why no file could be taken.
     """
-    with Scratch(target.spark) as scratch:
+    with Scratch(target.spark, compression=COMPRESSION) as scratch:
         typed = scratch.stage(sheets.typed_records(exports))
         is_taken = F.col("verdict") == "ok"
         verdicts = sheets.mark_superseded(sheets.inspect(typed))
@@ -97,7 +97,7 @@ def load_star_from_sheets(
 def stage_ledger(raw: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
     """Validate and type a ledger into scratch space, counting its rows before and after."""
     require_columns(raw, ["row_id", *REQUIRED])
-    cells = ledger.read_cells(ledger.validate(raw).select("row_id", *REQUIRED))
+    cells = ledger.read_cells(ledger.validate(raw, rescan=True).select("row_id", *REQUIRED))
     steps = raw.count, partial(scratch.stage_counting, cells)
     extracted, (typed, validated) = run_together(scratch.spark, *steps)
     return typed, {"extracted": extracted, "validated": validated["rows"]}

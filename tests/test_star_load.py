@@ -14,8 +14,8 @@ from depotmart.queries.star import star_load
 from depotmart.sources.scratch import shared_folder
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import CUSTOMERS, DATES, FACTS, SERVICES
-from tests.builders import ledger_of, sale, small_ledger
-from tests.support import assert_same_table, rows_of
+from tests.builders import ledger_of, noise, sale, small_ledger
+from tests.support import assert_same_table, rows_of, shuffling_at_most
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +116,20 @@ def test_a_refused_job_writes_nothing_but_its_report(spark, warehouse, monkeypat
     assert events == ["checked", *report]
 
 
+def test_a_load_shuffles_the_raw_cells_of_repeats_only(spark, warehouse):
+    raw = ledger_of(spark, *(sale(number, catatan=noise(number % 500)) for number in range(510)))
+    with shuffling_at_most(spark, 400_000):
+        counts = load_star(raw, warehouse)
+    assert (counts["extracted"], counts["validated"], counts[FACTS.name]) == (510, 500, 500)
+
+
+def test_the_uniqueness_check_shuffles_repeated_keys_only(spark):
+    keys = [(noise(number % 500),) for number in range(503)] + [(None,)] * 2
+    rows = spark.createDataFrame(keys, "key string")
+    with shuffling_at_most(spark, 200_000):
+        assert quality.violations([quality.check_unique("twice", rows, "key")]) == {"twice": 4}
+
+
 def test_a_ledger_without_a_readable_row_gives_an_empty_star(spark, warehouse):
     for row, validated in ((sale(1, jumlah_galon="dua"), 1), (sale(1, tanggal=None), 0)):
         counts = load_star(ledger_of(spark, row), warehouse)
