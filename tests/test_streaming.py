@@ -15,6 +15,7 @@ from depotmart.operators.ledger import clean, validate
 from depotmart.plans.load import load_star
 from depotmart.session import configured
 from depotmart.sources.dataset import Dataset
+from depotmart.sources.sheet_folder import watch_exports
 from depotmart.sources.warehouse import Warehouse
 from depotmart.streaming import edits, features, ledger, sheets, star
 from depotmart.streaming.runner import checkpoint_of, watch
@@ -159,6 +160,19 @@ def test_the_star_stream_refuses_a_star_it_did_not_build(spark, data, warehouse,
         star.keep_star(watch(spark, str(tmp_path), tables.LEDGER), warehouse)
 
 
+def test_many_small_exports_need_no_listing_job_and_few_tasks(spark, tmp_path):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    for number in range(128 * cores):
+        drop_export(tmp_path / "inbox", number, "a", sheet(record()))
+    writer = watch_exports(spark, str(tmp_path / "inbox")).writeStream
+    writer = writer.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    stream = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    stream.awaitTermination()
+    assert len(tasks) == 1 and tasks[0] <= 2 * cores
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(str(stream.runId))
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_sheets(warehouse, tmp_path):
     def land(*exports):
         for export in exports:
