@@ -7,7 +7,7 @@ from depotmart.functions.parsing import parse_day_first_date
 from depotmart.functions.text import normalize_text
 from depotmart.operators.headers import require_columns
 from depotmart.operators.sieve import sift_repeats
-from depotmart.operators.skew import lookup
+from depotmart.operators.skew import lookup, split_by_keys
 from depotmart.tables import CELLS, FACTS, LEDGER
 
 
@@ -30,7 +30,7 @@ def edited_ids(edits: DataFrame) -> DataFrame:
 
 def apply_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """The raw ledger after its edits: rows replaced, inserted or removed by their winning edit."""
-    untouched = ledger.join(edited_ids(edits), "row_id", "left_anti")
+    _, untouched = _split_by_edits(ledger, edits)
     written = latest_edits(edits).where("NOT is_deleted")
     return untouched.select("row_id", *CELLS).union(written.select("row_id", *CELLS))
 
@@ -80,13 +80,21 @@ def raw_id_scope() -> Column:
 def edited_scopes(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """Each ``scope`` that an edit takes a row out of or puts one into."""
     scope = raw_id_scope().alias("scope")
-    replaced = ledger.join(edited_ids(edits), "row_id", "left_semi")
+    replaced, _ = _split_by_edits(ledger, edits)
     return replaced.select(scope).union(edits.select(scope)).distinct()
 
 
-def within_scopes(rows: DataFrame, scope: Column, scopes: DataFrame) -> DataFrame:
-    """The rows whose ``scope`` is among ``scopes``."""
+def within_scopes(
+    rows: DataFrame, scope: Column, scopes: DataFrame, *, sifted: bool = False
+) -> DataFrame:
+    """The rows whose ``scope`` is among ``scopes``, which has each once.
+
+    ``sifted`` spends one more shuffle of the scopes to keep most other rows out of the join.
+    """
     scoped = rows.withColumn("scope", scope)
+    if sifted:
+        within, _ = split_by_keys(scoped, scopes, ["scope"])
+        return within.drop("scope")
     return lookup(scoped, scopes, ["scope"], how="left_semi").drop("scope")
 
 
@@ -126,5 +134,9 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_edits(ledger: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_by_keys(ledger, edited_ids(edits).dropna(), ["row_id"])
+
+
 def _shared_id_error() -> Column:
     return F.raise_error(F.concat(F.lit("two facts share the id "), "id_transaksi"))

@@ -27,9 +27,15 @@ class Sifted(NamedTuple):
 
 
 def key_hash(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """64 bits that are equal wherever the ``columns`` are, and now and then where they are not."""
-    kinds = rows.select(*columns).dtypes
-    hashed = (name for name, kind in kinds if not any(part in kind for part in _UNHASHED))
+    """64 bits that are equal wherever the ``columns`` are, and now and then where they are not.
+
+    Values are hashed as the types they have in ``rows``, also in a frame that has narrower ones.
+    """
+    hashed = (
+        F.col(field.name).cast(field.dataType)
+        for field in rows.select(*columns).schema
+        if not any(part in field.dataType.simpleString() for part in _UNHASHED)
+    )
     return F.xxhash64(F.lit(0), *hashed)
 
 

@@ -72,3 +72,20 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "l
     theirs = {key: f"_member_{key}" for key in on}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(members.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are among ``keys``, which has each key once, and the rows that are not.
+
+    As in ``lookup``, null keys match. Only the rows that a sieve of the keys suspects are joined,
+    so the others stay where they lie even if the keys are too many to broadcast.
+    """
+    common = rows.select(*on).union(keys.select(*on))
+    hashed = key_hash(common, on)
+    suspects, cleared = sift(rows, hashed, keys.select(hashed.alias("hash")))
+    # Catalyst would push a semi or anti join below the sieve, and shuffle every row after all.
+    marked = lookup(suspects, keys.select(*on, F.lit(True).alias("_found")), on)
+    others = marked.where("_found IS NULL").drop("_found")
+    return marked.where("_found").drop("_found"), cleared.unionByName(others)

@@ -9,7 +9,7 @@ from depotmart.functions.keys import DEFAULT_KEY_DIGITS
 from depotmart.operators import edits as edit_ops
 from depotmart.operators import ledger, star
 from depotmart.session import run_together
-from depotmart.sources.scratch import Scratch
+from depotmart.sources.scratch import COMPRESSION, Scratch
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import CELLS, DIMENSIONS, EDITED_LEDGER, FACT_CHANGES, FACTS, LABELS, Table
 
@@ -52,9 +52,10 @@ def correct_star(
     difference is written to ``fact_changes`` for consumers downstream, then merged into the facts.
     """
     raw = raw.select("row_id", *CELLS)
-    with Scratch(target.spark) as scratch:
+    with Scratch(target.spark, compression=COMPRESSION) as scratch:
         scopes = scratch.stage(edit_ops.edited_scopes(raw, edits))
-        before = scratch.stage(edit_ops.within_scopes(raw, edit_ops.raw_id_scope(), scopes))
+        touched = edit_ops.within_scopes(raw, edit_ops.raw_id_scope(), scopes, sifted=True)
+        before = scratch.stage(touched)
         # Only the whole ledger shows whether a member has lost its last sale.
         remaining = ledger.readable_rows(edit_ops.apply_edits(raw, edits))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotmart.errors import PendingMergeError, SettingError
+from depotmart.operators.skew import split_by_keys
 from depotmart.session import configured
 from depotmart.sources import files
 from depotmart.sources.scratch import COMPRESSION, Scratch, new_folder
@@ -114,7 +115,7 @@ class Warehouse:
             periods = _periods(stored.join(keys, same_key, "left_semi"), PERIOD)
             if periods:
                 old = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
-                kept = old.join(keys, same_key, "left_anti")
+                _, kept = split_by_keys(old, changed.select(*table.key).distinct(), table.key)
                 rewritten = F.expr(table.period).isin(periods)
                 new = rows.where(rewritten)
                 self._replace_periods(table, periods, kept.unionByName(new), old.unionByName(new))

@@ -1,6 +1,7 @@
 """Jobs that change stored tables in place end where a full computation would."""
 
 from depotmart import tables
+from depotmart.operators.edits import apply_edits
 from depotmart.plans import corrections
 from depotmart.plans.load import load_star, publish_star
 from depotmart.plans.mart import merge_ledger, repair_facts
@@ -8,8 +9,8 @@ from depotmart.queries.ledger_sql import LEDGER_APPLY_EDITS
 from depotmart.sources.dataset import Dataset
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import FACTS
-from tests.builders import edit, edits_of, fact, frame, ledger_of, sale
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.builders import edit, edits_of, fact, frame, ledger_of, noise, sale
+from tests.support import assert_same_table, rows_of, run_sql, shuffling_at_most
 
 
 def test_edits_may_arrive_in_parts_out_of_order_and_again(spark, warehouse, awkward_dir):
@@ -85,3 +86,19 @@ def test_repair_accounts_for_every_fact_and_is_final(spark, warehouse, awkward_d
     repair_facts(mart._replace(facts=repaired), warehouse)
     assert_same_table(warehouse.read(FACTS), once)
     assert warehouse.read(tables.FACT_QUARANTINE).isEmpty()
+
+
+def test_a_correction_shuffles_only_the_ledger_rows_near_its_edits(spark, warehouse):
+    rows = (sale(n, nama_pelanggan=f"c{n // 2}", catatan=noise(n)) for n in range(500))
+    raw, edits = ledger_of(spark, *rows), edits_of(spark, edit(1, 6, deleted=True))
+    load_star(raw, warehouse)
+    with shuffling_at_most(spark, 400_000):
+        corrections.correct_star(raw, edits, warehouse)
+    assert rows_of(warehouse.read(tables.FACT_CHANGES), "change_kind") == [("delete",)]
+    assert warehouse.read(FACTS).count() == 499
+
+
+def test_edits_find_rows_whose_ids_have_a_narrower_type(spark):
+    raw = ledger_of(spark, sale(1), sale(2))
+    raw = raw.withColumn("row_id", raw.row_id.cast("int"))
+    assert rows_of(apply_edits(raw, edits_of(spark, edit(1, 2, deleted=True))), "row_id") == [(1,)]
