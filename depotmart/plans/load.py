@@ -85,7 +85,8 @@ def load_star_from_sheets(
             target.overwrite(tables.REFUSED_SHEETS, verdicts)
             raise EmptyInputError("found no sheet export that can be loaded")
 
-        sales = typed.join(verdicts.where(is_taken), "file_id", "left_semi")
+        taken = typed.join(verdicts.where(is_taken), "file_id", "left_semi")
+        sales = scratch.stage(taken.select(*sheets.RECORD_ORDER, *REQUIRED))
         number = partial(star.number_sales, order=sheets.RECORD_ORDER, block=sheets.file_block())
         built = _build(sales, number, scratch, key_digits)
         quality.enforce(quality.key_checks(built.star), missing_value=built.missing_values)

@@ -15,7 +15,7 @@ from depotmart.plans.load import load_star_from_sheets
 from depotmart.sources.ledger_source import read_ledger
 from depotmart.sources.sheet_folder import read_exports
 from tests.builders import HEADER, drop_export, record, sheet
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 RECORDS = st.lists(st.lists(st.text('a ,"\r\n\\\xe9', max_size=4), min_size=1, max_size=12))
 
@@ -128,3 +128,13 @@ def test_a_json_ledger_with_sheet_headers(spark, tmp_path):
     (tmp_path / "ledger.json").write_text(json.dumps(row))
     sales = ledger.clean(read_ledger(spark, str(tmp_path), "json"))
     assert rows_of(sales, "tanggal", "total_laba") == [(date(2025, 1, 3), 6000)]
+
+
+def test_many_small_exports_are_read_by_few_tasks_and_named_outside_the_plan(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(256 * cores):
+        drop_export(tmp_path, number, "a", sheet(record()) if number else "")
+    exports = read_exports(spark, str(tmp_path))
+    assert exports.sparkSession is spark and "LocalTableScan" not in plan_of(exports)
+    assert exports.rdd.getNumPartitions() <= 4 * cores
+    assert rows_of(exports, "file_id") == [(number,) for number in range(256 * cores)]
