@@ -9,7 +9,7 @@ from depotmart.functions.keys import DEFAULT_KEY_DIGITS, date_key
 from depotmart.operators import ledger, mart, quality, star
 from depotmart.plans.corrections import write_dimensions
 from depotmart.plans.load import publish_quarantine, stage_ledger
-from depotmart.sources.scratch import Scratch, cut_lineage
+from depotmart.sources.scratch import COMPRESSION, Scratch, cut_lineage
 from depotmart.sources.warehouse import Warehouse
 from depotmart.tables import DIMENSIONS, FACT_QUARANTINE, FACTS, Star, Table
 
@@ -35,7 +35,7 @@ def merge_ledger(raw: DataFrame, target: Warehouse, key_digits: int = DEFAULT_KE
     checked, and then new members go in first. Running it again, or after a failure, doubles
     nothing.
     """
-    with Scratch(target.spark) as scratch:
+    with Scratch(target.spark, compression=COMPRESSION) as scratch:
         typed, _ = stage_ledger(raw, scratch)
         sales = ledger.sales_of(typed)
 

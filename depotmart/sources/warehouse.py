@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotmart.errors import PendingMergeError, SettingError
-from depotmart.operators.skew import split_by_keys
+from depotmart.operators.sieve import key_hash
+from depotmart.operators.skew import lookup, split_by_keys
 from depotmart.session import configured
 from depotmart.sources import files
 from depotmart.sources.scratch import COMPRESSION, Scratch, new_folder
@@ -108,11 +109,12 @@ class Warehouse:
         rows = table.conform(rows)
         if self.exists(table):
             changed = rows if removed is None else rows.union(table.conform(removed))
-            keys = changed.select(F.struct(*table.key).alias("_key")).distinct()
-            # Joined as one null-safe key, which lets adaptive execution split it if it is hot.
-            same_key = F.struct(*table.key).eqNullSafe(F.col("_key"))
             stored = _near(self._scan(table, self.path(table)), table, near)
-            periods = _periods(stored.join(keys, same_key, "left_semi"), PERIOD)
+            # Hashes are enough here: a chance match only rewrites a period with the rows it had.
+            hashed = key_hash(changed, table.key).alias("_hash")
+            hashes = changed.select(hashed).distinct()
+            matched = lookup(stored.select(hashed, PERIOD), hashes, ["_hash"], "left_semi")
+            periods = _periods(matched, PERIOD)
             if periods:
                 old = stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD)
                 _, kept = split_by_keys(old, changed.select(*table.key).distinct(), table.key)

@@ -79,6 +79,16 @@ def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, fi
     assert stored(filled).count(("e", MARCH, 1)) == 1
 
 
+def test_a_merge_shuffles_neither_the_keys_nor_the_rows_that_it_keeps(spark, warehouse):
+    keys = [noise(number, 1000) for number in range(2000)]
+    warehouse.overwrite(FACTS, frame(spark, FACTS, *(fact(key, JANUARY) for key in keys)))
+    rows = frame(spark, FACTS, fact(keys[0], MARCH, 7))
+    with shuffling_at_most(spark, 200_000):
+        warehouse.merge(FACTS, rows)
+    kept = ((key, JANUARY, 1) for key in keys[1:])
+    assert stored(warehouse) == sorted([(keys[0], MARCH, 7), *kept])
+
+
 def test_only_small_months_are_shuffled_to_be_written(spark, warehouse):
     facts = [fact(noise(n, 400), MARCH if n % 100 == 0 else JANUARY) for n in range(2000)]
     rows = frame(spark, FACTS, *facts, fact("undated", None)).repartition(4).checkpoint()
