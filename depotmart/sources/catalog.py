@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from depotmart.errors import PublishError
+from depotmart.sources.scratch import COMPRESSION
 from depotmart.sources.warehouse import Warehouse
-from depotmart.tables import Table
+from depotmart.tables import FACTS, Table
 
 CATALOG_PREFIX = "catalog:"
 
@@ -37,7 +38,9 @@ class Catalog:
         name = self.name(table)
         try:
             self._create_database()
-            table.conform(rows).hint("rebalance").write.saveAsTable(name, mode="overwrite")
+            # Facts come from stored files, whose splits are already even.
+            even = table.conform(rows) if table is FACTS else table.conform(rows).hint("rebalance")
+            even.write.saveAsTable(name, mode="overwrite", compression=COMPRESSION)
         except Exception as error:
             raise PublishError([name]) from error
         log.info("replaced %s with %d rows", name, self.spark.table(name).count())

@@ -143,3 +143,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_facts_reach_a_catalog_without_a_shuffle(spark, tmp_path):
+    rows = frame(spark, FACTS, *(fact(noise(number), JANUARY) for number in range(200)))
+    catalog = Catalog(spark, "unshuffled", str(tmp_path / "database"))
+    with shuffling_at_most(spark, 10_000):
+        catalog.overwrite(FACTS, rows)
+    assert rows_of(catalog.read(FACTS)) == rows_of(rows)
